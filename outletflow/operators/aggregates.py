@@ -9,18 +9,25 @@ from outletflow.functions.measures import counted, product_code
 
 # Output measure name -> input column, for each fact table.
 SALES_MEASURES = {"total_quantity": "quantity_sold", "total_value": "total_value"}
+# The same measures in a code cube, where they are already summed.
+CUBE_MEASURES = {"total_quantity": "total_quantity", "total_value": "total_value"}
 DISPATCH_MEASURES = {"total_quantity": "total_quantity"}
 MEASURE_COLUMNS = ["sku_unique_count", "total_quantity", "total_value"]
 
 
-def measure_sums(lines: DataFrame, measures: dict[str, str]) -> list[Column]:
+def measure_sums(lines: DataFrame, measures: dict[str, str],
+                 presummed: bool = False) -> list[Column]:
     """One ``sum`` per measure over the counted per-line integers. A sum is
-    NULL when no line of the group has a counted value."""
+    NULL when no line of the group has a counted value. With ``presummed``
+    the inputs are already partial sums (for example a stored cube) and are
+    added as they are."""
+    if presummed:
+        return [F.sum(src).alias(out) for out, src in measures.items()]
     return [F.sum(counted(lines, src)).alias(out) for out, src in measures.items()]
 
 
 def per_outlet_measures(lines: DataFrame, keys: list[str], measures: dict[str, str],
-                        count_codes: bool = True) -> DataFrame:
+                        count_codes: bool = True, presummed: bool = False) -> DataFrame:
     """Group lines by ``partner_id`` and ``keys``.
 
     ``sku_unique_count`` is the number of distinct non-NULL product codes and
@@ -28,7 +35,7 @@ def per_outlet_measures(lines: DataFrame, keys: list[str], measures: dict[str, s
     lets partial aggregation run before any shuffle, so an outlet holding a
     large share of the lines costs no more than any other.
     """
-    aggs = measure_sums(lines, measures)
+    aggs = measure_sums(lines, measures, presummed)
     if count_codes:
         aggs = [F.count_distinct(product_code()).alias("sku_unique_count"), *aggs]
     return lines.groupBy("partner_id", *keys).agg(*aggs)
@@ -44,3 +51,27 @@ def rollup_sum(summary: DataFrame, keys: list[str],
         .groupBy(*keys)
         .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
     )
+
+
+def code_cube(sales: DataFrame) -> DataFrame:
+    """Sales lines reduced to one row per (outlet id, year, month, sku,
+    partner_sku) with line count and partial sums of the counted measures.
+
+    Every either-code report is a function of this cube, and cubes of
+    disjoint sets of lines merge by adding, so it is the state an
+    incremental refresh keeps."""
+    return sales.groupBy("partner_id", "year", "month", "sku", "partner_sku").agg(
+        F.count(F.lit(1)).alias("lines"), *measure_sums(sales, SALES_MEASURES)
+    )
+
+
+def merge_cubes(*cubes: DataFrame) -> DataFrame:
+    """Cubes of disjoint sets of lines added together."""
+    merged = cubes[0]
+    for cube in cubes[1:]:
+        merged = merged.unionByName(cube)
+    return merged.groupBy("partner_id", "year", "month", "sku", "partner_sku").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("total_value").alias("total_value"),
+    )

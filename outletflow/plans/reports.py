@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from outletflow.functions.measures import product_code
 from outletflow.functions.text import parse_day_month_year
 from outletflow.operators.aggregates import (
+    CUBE_MEASURES,
     DISPATCH_MEASURES,
     MEASURE_COLUMNS,
     SALES_MEASURES,
@@ -133,10 +134,11 @@ def outlet_monthly_sales(sales: DataFrame, outlets: DataFrame, partner_id: int)
     return sales_by_outlet_month(_one_outlet(sales, partner_id), outlets)
 
 
-def outlet_hierarchy_sales(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
-                           partner_id: int) -> DataFrame:
-    """One outlet's sales per product division, matching the seller's code."""
-    matched = match_classified(_one_outlet(sales, partner_id), catalog, "sku")
+def hierarchy_sales_by_own_code(sales: DataFrame, outlets: DataFrame,
+                                catalog: DataFrame) -> DataFrame:
+    """Sales per outlet listing and product division, matching the seller's
+    code and keeping products placed in the hierarchy."""
+    matched = match_classified(sales, catalog, "sku")
     per_outlet = per_outlet_measures(matched, ["sub_division", "division"], SALES_MEASURES)
     outlet_columns = {"name": "partner_name_location", "location": "location"}
     return attach_outlets(per_outlet, outlets, outlet_columns, SALES_SUMS).select(
@@ -144,11 +146,11 @@ def outlet_hierarchy_sales(sales: DataFrame, outlets: DataFrame, catalog: DataFr
     )
 
 
-def outlet_monthly_hierarchy_sales(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
-                                   partner_id: int) -> DataFrame:
-    """One outlet's sales per sales month and product division, matching the
-    seller's code."""
-    matched = match_classified(_one_outlet(sales, partner_id), catalog, "sku")
+def monthly_hierarchy_sales_by_own_code(sales: DataFrame, outlets: DataFrame,
+                                        catalog: DataFrame) -> DataFrame:
+    """Sales per outlet listing, sales month and product division, matching
+    the seller's code and keeping products placed in the hierarchy."""
+    matched = match_classified(sales, catalog, "sku")
     per_outlet = per_outlet_measures(
         matched, ["year", "month", "sub_division", "division"], SALES_MEASURES
     )
@@ -157,6 +159,19 @@ def outlet_monthly_hierarchy_sales(sales: DataFrame, outlets: DataFrame, catalog
     ).select("id", "name", "year", "month", "sub_division", "division", *MEASURE_COLUMNS)
 
 
+def outlet_hierarchy_sales(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
+                           partner_id: int) -> DataFrame:
+    """One outlet's sales per product division, matching the seller's code."""
+    return hierarchy_sales_by_own_code(_one_outlet(sales, partner_id), outlets, catalog)
+
+
+def outlet_monthly_hierarchy_sales(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
+                                   partner_id: int) -> DataFrame:
+    """One outlet's sales per sales month and product division, matching the
+    seller's code."""
+    return monthly_hierarchy_sales_by_own_code(_one_outlet(sales, partner_id), outlets, catalog)
+
+
 def sales_extract(sales: DataFrame) -> DataFrame:
     """Every sales line, every column, unchanged."""
     return sales
@@ -168,26 +183,35 @@ def either_code_matches(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return match_either_code(sales, catalog)
 
 
-def division_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame) -> DataFrame:
+def division_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
+                     presummed: bool = False) -> DataFrame:
     """Per outlet listing, partner tag, sales month and division: distinct
-    products, units and value, matching products on either code."""
+    products, units and value, matching products on either code.
+
+    ``sales`` holds raw lines, or with ``presummed`` a code cube
+    (operators.aggregates.code_cube) whose measures are already summed."""
+    measures = CUBE_MEASURES if presummed else SALES_MEASURES
     matched = match_either_code(sales, catalog)
-    per_outlet = per_outlet_measures(matched, ["year", "month", "division"], SALES_MEASURES)
+    per_outlet = per_outlet_measures(matched, ["year", "month", "division"], measures,
+                                     presummed=presummed)
     outlet_columns = {"partner_tag": "partner", "name": "partner_name_location"}
     return attach_outlets(per_outlet, outlets, outlet_columns, SALES_SUMS).select(
         "id", "partner_tag", "name", "year", "month", "division", *MEASURE_COLUMNS
     )
 
 
-def sku_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame) -> DataFrame:
+def sku_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
+                presummed: bool = False) -> DataFrame:
     """Per outlet listing, sales month and both product codes: division,
     units and value, matching products on either code. The product code is
     fixed by the two codes in the key, so the distinct count is 1 when a code
-    is present and 0 otherwise; no distinct aggregation is needed."""
+    is present and 0 otherwise; no distinct aggregation is needed. Accepts a
+    code cube with ``presummed`` as division_summary does."""
+    measures = CUBE_MEASURES if presummed else SALES_MEASURES
     matched = match_either_code(sales, catalog)
     per_outlet = per_outlet_measures(
-        matched, ["year", "month", "partner_sku", "sku", "division"], SALES_MEASURES,
-        count_codes=False,
+        matched, ["year", "month", "partner_sku", "sku", "division"], measures,
+        count_codes=False, presummed=presummed,
     ).withColumn(
         "sku_unique_count", product_code().isNotNull().cast("bigint")
     )
