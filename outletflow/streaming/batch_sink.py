@@ -1,0 +1,44 @@
+"""A sink of per-micro-batch partial aggregates that tolerates replays.
+
+Each micro-batch's partial aggregate is written to
+``<path>/batch=<id>/attempt=<token>/`` with a fresh token, so nothing is
+ever overwritten. If the stream stops after a write but before committing
+the batch, the batch is replayed from the same offsets and writes a second,
+identical attempt; readers use exactly one attempt per batch (the smallest
+token), so a line is never counted twice. A write that failed part way
+leaves only Spark's hidden temporary files, which readers ignore.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchDeltaSink:
+    """``to_delta`` turns one micro-batch of lines into its partial
+    aggregate; ``read`` returns every batch's aggregate once."""
+
+    def __init__(self, path: str, to_delta: Callable[[DataFrame], DataFrame]):
+        self.path = path.rstrip("/")
+        self.to_delta = to_delta
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        self.to_delta(batch).write.mode("errorifexists").parquet(
+            f"{self.path}/batch={batch_id}/attempt={attempt}"
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """All written batches, one attempt each; None before the first."""
+        try:
+            written = spark.read.parquet(self.path)
+        except Exception as err:  # nothing written yet
+            if "PATH_NOT_FOUND" in str(err) or "Unable to infer schema" in str(err):
+                return None
+            raise
+        chosen = written.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        return written.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
