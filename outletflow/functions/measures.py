@@ -5,6 +5,10 @@ trimmed of white space, spells a 32-bit signed integer: an optional sign and
 digits, leading zeros allowed. Anything else (``12.5``, ``1,250``, ``N/A``,
 an empty string, ``4 pcs``, values past the 32-bit range) is not counted and
 adds nothing to a sum; it is never silently rounded or truncated.
+
+Spark's ANSI cast from text to ``int`` has exactly these rules (it trims
+spaces, tabs, line breaks and the other characters up to U+0020), so
+``try_cast`` does the parsing in generated code, with no regular expression.
 """
 
 from __future__ import annotations
@@ -16,10 +20,6 @@ from pyspark.sql import types as T
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-# Optional white space, an optional sign and digits, optional white space.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-
-
 def _in_int32(value: Column) -> Column:
     return F.when(value.between(INT32_MIN, INT32_MAX), value)
 
@@ -33,10 +33,7 @@ def counted_int(col: str | Column, data_type: T.DataType | None = None) -> Colum
     """
     c = F.col(col) if isinstance(col, str) else col
     if data_type is None or isinstance(data_type, T.StringType):
-        digits = F.regexp_extract(c, INTEGER_TEXT, 1)
-        # regexp_extract gives '' when there is no match; try_cast maps that
-        # (and digit strings past the long range) to NULL.
-        return _in_int32(F.when(c.rlike(INTEGER_TEXT), digits.try_cast("bigint")))
+        return c.try_cast("int").cast("bigint")
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return _in_int32(c.cast("bigint"))
     if isinstance(data_type, T.DecimalType):

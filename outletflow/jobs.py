@@ -17,17 +17,17 @@ from outletflow.schemas import Tables
 
 
 def either_code_matches(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, spread=True)
     return reports.either_code_matches(t.sales, t.catalog)
 
 
 def division_summary(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, spread=True)
     return reports.division_summary(t.sales, t.outlets, t.catalog)
 
 
 def sku_summary(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+    t = Tables(spark, folder, spread=True)
     return reports.sku_summary(t.sales, t.outlets, t.catalog)
 
 

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outletflow.operators.lineage import cut_lineage
+
 MAX_ROUNDS = 100
 
 
@@ -54,15 +56,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    stats = edges.groupBy("b").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.max("n"), F.lit(0)).alias("max_parents")
-    ).first()
-    if stats["max_parents"] > 1:
-        return False
-    centres_that_are_leaves = edges.select(F.col("a").alias("node")).join(
-        edges.select(F.col("b").alias("node")), "node", "left_semi"
+    # One pass: a node that is a leaf of two centres, or both a centre and a
+    # leaf, means another round is needed.
+    roles = edges.select(
+        F.col("a").alias("node"), F.lit(1).alias("as_centre"), F.lit(0).alias("as_leaf")
+    ).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("as_centre"), F.lit(1).alias("as_leaf"))
+    )
+    per_node = roles.groupBy("node").agg(
+        F.max("as_centre").alias("as_centre"), F.sum("as_leaf").alias("as_leaf")
+    )
+    unsettled = per_node.where(
+        (F.col("as_leaf") > 1) | ((F.col("as_centre") == 1) & (F.col("as_leaf") > 0))
     )
-    return centres_that_are_leaves.limit(1).count() == 0
+    return unsettled.limit(1).count() == 0
 
 
 def component_roots(edges: DataFrame, checkpoint: bool = True,
@@ -73,7 +80,7 @@ def component_roots(edges: DataFrame, checkpoint: bool = True,
     for _ in range(max_rounds):
         current = _small_star(_large_star(current))
         if checkpoint:
-            current = current.checkpoint(eager=True)
+            current = cut_lineage(current)
         if _is_star_forest(current):
             break
     else:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outletflow.operators.components import label_components
+from outletflow.operators.lineage import cut_lineage
 
 
 def product_code_groups(sales: DataFrame, dispatches: DataFrame, catalog: DataFrame,
@@ -24,6 +25,9 @@ def product_code_groups(sales: DataFrame, dispatches: DataFrame, catalog: DataFr
         .unionByName(dispatches.select(F.col("sku").alias("src"), F.col("partner_sku").alias("dst")))
         .distinct()
     )
+    if checkpoint:
+        # The fact tables are scanned once; every later step reads the pairs.
+        pairs = cut_lineage(pairs)
     catalog_codes = catalog.where(F.col("sku").isNotNull()).select(
         F.col("sku").alias("node")
     ).distinct().withColumn("catalogued", F.lit(1))

@@ -2,8 +2,8 @@
 WITH lines AS (
   SELECT *,
          coalesce(sku, partner_sku) AS code,
-         TRY_CAST(regexp_extract(quantity_sold, '^[ \t\n\r\f\v]*([+-]?[0-9]+)[ \t\n\r\f\v]*$', 1) AS INTEGER) AS q,
-         TRY_CAST(regexp_extract(total_value, '^[ \t\n\r\f\v]*([+-]?[0-9]+)[ \t\n\r\f\v]*$', 1) AS INTEGER) AS v
+         TRY_CAST(regexp_extract(quantity_sold, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) AS q,
+         TRY_CAST(regexp_extract(total_value, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) AS v
   FROM outlet_sales
 ),
 division_summary AS (

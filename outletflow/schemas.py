@@ -99,12 +99,29 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return check_columns(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer input splits than the session has task
+    slots (say, one Parquet file with a single row group) over every slot, so
+    the per-line work before the first shuffle runs in parallel. A large
+    input already has many more splits than slots and is returned unchanged,
+    so no shuffle is added where the data is big."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
-    """Lazily read input tables of one folder. Reads nothing until asked."""
+    """Lazily read input tables of one folder. Reads nothing until asked.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``spread`` the two fact tables are spread over all task slots when
+    their files offer fewer splits than that (see spread_small_scan); worth
+    it for jobs with heavy per-line work before their first shuffle."""
+
+    def __init__(self, spark: SparkSession, folder: str, spread: bool = False):
         self.spark = spark
         self.folder = folder
+        self.spread = spread
 
     @property
     def outlets(self) -> DataFrame:
@@ -114,10 +131,14 @@ class Tables:
     def catalog(self) -> DataFrame:
         return read_table(self.spark, self.folder, PRODUCT_CATALOG)
 
+    def _fact(self, table: str) -> DataFrame:
+        df = read_table(self.spark, self.folder, table)
+        return spread_small_scan(df) if self.spread else df
+
     @property
     def sales(self) -> DataFrame:
-        return read_table(self.spark, self.folder, OUTLET_SALES)
+        return self._fact(OUTLET_SALES)
 
     @property
     def dispatches(self) -> DataFrame:
-        return read_table(self.spark, self.folder, DISPATCH_LINES)
+        return self._fact(DISPATCH_LINES)
