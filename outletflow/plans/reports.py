@@ -218,3 +218,33 @@ def sku_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
     return attach_outlets(
         per_outlet, outlets, {"name": "partner_name_location"}, SALES_SUMS
     ).select("id", "name", "year", "month", "partner_sku", "sku", "division", *MEASURE_COLUMNS)
+
+
+# Presentation order of each report: (column, descending) pairs, as the
+# dashboard lists them. NULLs sort last ascending and first descending, as in
+# PostgreSQL. Ties are broken by the remaining columns, ascending.
+_BY_VALUE = [("total_value", True), ("total_quantity", True), ("sku_unique_count", True)]
+REPORT_ORDER: dict[str, list[tuple[str, bool]]] = {
+    "dispatch_totals": [("total_quantity", True), ("sku_unique_count", True), ("id", False)],
+    "recent_dispatch_totals": [("total_quantity", True), ("sku_unique_count", True), ("id", False)],
+    "sales_by_location": _BY_VALUE,
+    "sales_by_outlet": [*_BY_VALUE, ("id", False)],
+    "sales_by_outlet_month": [("year", False), ("month", False), *_BY_VALUE, ("id", False)],
+    "outlet_monthly_sales": [("year", False), ("month", False), *_BY_VALUE, ("id", False)],
+    "sales_by_outlet_hierarchy": [*_BY_VALUE, ("id", False)],
+    "outlet_hierarchy_sales": [*_BY_VALUE, ("id", False)],
+    "outlet_monthly_hierarchy_sales": [("year", False), ("month", False)],
+    "division_summary": [("year", False), ("month", False)],
+    "sku_summary": [("total_quantity", True), ("total_value", True)],
+}
+
+
+def in_report_order(df: DataFrame, report: str) -> DataFrame:
+    """``df`` sorted for display as ``report`` is listed (month names sort
+    as text, April first). A global sort is a full shuffle, so apply it only
+    to results that are shown, not to tables that are stored."""
+    spec = REPORT_ORDER[report]
+    named = {c for c, _ in spec}
+    order = [F.col(c).desc_nulls_first() if desc else F.col(c).asc_nulls_last() for c, desc in spec]
+    order += [F.col(c).asc_nulls_last() for c in df.columns if c not in named]
+    return df.orderBy(*order)

@@ -202,3 +202,14 @@ def test_sorted_pages_concatenate_to_the_sorted_whole(t):
     assert len(pages) == tag_month.count()
     values = [r[5] for r in pages]
     assert values == sorted(values, reverse=True)
+
+
+def test_report_order_puts_nulls_like_the_database(t):
+    sales, outlets, catalog, dispatches = t
+    monthly = reports.in_report_order(reports.outlet_monthly_sales(sales, outlets, 6),
+                                      "outlet_monthly_sales")
+    assert [(r["year"], r["month"]) for r in monthly.collect()] == [
+        (2023, "December"), (2024, "April"), (2024, "January")]
+    by_location = reports.in_report_order(reports.sales_by_location(sales, outlets),
+                                          "sales_by_location")
+    assert [r["location"] for r in by_location.collect()] == ["North", None, "South"]
