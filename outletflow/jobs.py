@@ -12,7 +12,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outletflow.plans import code_groups, drilldown, params, quality, reconcile, reports, summaries
+from outletflow.plans import (
+    code_groups,
+    drilldown,
+    params,
+    quality,
+    reconcile,
+    reports,
+    summaries,
+    trends,
+)
 from outletflow.schemas import Tables
 
 
@@ -273,3 +282,12 @@ def product_code_groups(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_folder(spark)
     t = Tables(spark, folder)
     return code_groups.product_code_groups(t.sales, t.dispatches, t.catalog)
+
+
+def sales_trend_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_trend_by_tag_month(rollup_tag_month(spark, folder))
+
+
+def top_products_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return trends.top_products_by_tag_month(t.sales, t.outlets)
