@@ -54,6 +54,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        # Set directly on the context instead (SparkContext.setCheckpointDir).
+        folder = spark.sparkContext.getCheckpointDir()
+        if folder:
+            return folder
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an HDFS or object-store path) before running this job"
