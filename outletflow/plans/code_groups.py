@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from outletflow.operators.components import label_components
 from outletflow.operators.lineage import cut_lineage
+from outletflow.session import checkpoint_folder
 
 
 def product_code_groups(sales: DataFrame, dispatches: DataFrame, catalog: DataFrame,
@@ -26,6 +27,7 @@ def product_code_groups(sales: DataFrame, dispatches: DataFrame, catalog: DataFr
         .distinct()
     )
     if checkpoint:
+        checkpoint_folder(sales.sparkSession)
         # The fact tables are scanned once; every later step reads the pairs.
         pairs = cut_lineage(pairs)
     catalog_codes = catalog.where(F.col("sku").isNotNull()).select(

@@ -213,3 +213,32 @@ def test_report_order_puts_nulls_like_the_database(t):
     by_location = reports.in_report_order(reports.sales_by_location(sales, outlets),
                                           "sales_by_location")
     assert [r["location"] for r in by_location.collect()] == ["North", None, "South"]
+
+
+def test_drill_down_parts_equal_the_slices(t):
+    sales, outlets, catalog, dispatches = t
+    clean = summaries.clean_partner_tags(reports.division_summary(sales, outlets, catalog))
+    filled = summaries.fill_missing(reports.sku_summary(sales, outlets, catalog))
+    outlet_month = summaries.rollup_outlet_month(clean)
+    tag_month = summaries.rollup_tag_month(clean)
+    tag_month_division = summaries.rollup_tag_month_division(clean)
+    selection = drilldown.Selection(2024, "January", "Alpha North", "Alpha")
+    result = drilldown.drill_down(filled, clean, outlet_month, tag_month, tag_month_division, selection)
+    expected = {
+        "outlet_divisions": drilldown.slice_outlet_divisions(clean, 2024, "January", "Alpha North"),
+        "outlet_totals": drilldown.slice_outlet_totals(outlet_month, 2024, "January", "Alpha North"),
+        "tag_totals": drilldown.slice_tag_totals(tag_month, 2024, "January", "Alpha"),
+        "tag_revenue": drilldown.revenue_by_tag(drilldown.slice_all_tags(tag_month, 2024, "January")),
+        "tag_division_revenue": drilldown.tag_revenue_by_division(
+            drilldown.slice_tag_divisions(tag_month_division, 2024, "January", "Alpha")),
+    }
+    for name, want in expected.items():
+        assert sorted(map(tuple, getattr(result, name).collect()), key=_order) == \
+            sorted(map(tuple, want.collect()), key=_order), name
+    assert result.outlet_divisions.count() == 2
+    assert rows(result.outlet_division_revenue, "division", "total_value") == [
+        ("Chains", 50), ("Rings", 250)]
+    union = result.as_labelled_union()
+    assert union.count() == sum(getattr(result, n).count() for n in (
+        "outlet_divisions", "outlet_totals", "tag_totals", "outlet_skus", "tag_revenue",
+        "tag_division_revenue", "outlet_division_revenue"))
