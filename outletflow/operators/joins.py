@@ -17,7 +17,7 @@ from outletflow.functions.measures import product_code
 # The product catalog stays near 50,000 listings whatever the sales volume, so
 # it is normally broadcast. The outlet master grows with the business and is
 # broadcast only while it stays under this many rows (a few tens of MB).
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
 def fits_in_rows(df: DataFrame, max_rows: int) -> bool:

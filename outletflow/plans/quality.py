@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from outletflow.functions.measures import well_formed
 from outletflow.functions.text import is_month_name, month_end_utc, parse_day_month_year
 from outletflow.operators.aggregates import SALES_MEASURES, measure_sums
-from outletflow.operators.joins import broadcast_if_bounded
+from outletflow.operators.joins import (
+    DEFAULT_MAX_BROADCAST_ROWS,
+    broadcast_if_bounded,
+    fits_in_rows,
+)
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -27,13 +31,41 @@ def known_outlet_ids(outlets: DataFrame) -> DataFrame:
     return broadcast_if_bounded(ids, outlets)
 
 
+def unknown_outlet_ids(lines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Distinct non-NULL outlet ids of ``lines`` missing from the master, as
+    ``(_unknown_id)``. Only the id column of the lines is read and it is
+    reduced to distinct ids before any shuffle."""
+    ids = lines.where(F.col("partner_id").isNotNull()).select(
+        F.col("partner_id").alias("_unknown_id")
+    ).distinct()
+    return ids.join(known_outlet_ids(outlets), F.col("_unknown_id") == F.col("_known_id"),
+                    "left_anti")
+
+
+def _unknown_outlet_flag(lines: DataFrame, outlets: DataFrame) -> tuple[DataFrame, Column]:
+    """``lines`` with a column telling whether the line's outlet id is
+    missing from the master.
+
+    A small master is broadcast and joined to the lines directly. Otherwise
+    the unknown ids are found from the lines' distinct ids and, when few
+    enough, broadcast back, so the fact table itself is never shuffled; a
+    stream (whose ids are not known in advance) always joins the master."""
+    if lines.isStreaming or fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS):
+        known = known_outlet_ids(outlets)
+        flagged = lines.join(known, F.col("partner_id") == F.col("_known_id"), "left")
+        return flagged, F.col("partner_id").isNotNull() & F.col("_known_id").isNull()
+    unknown = unknown_outlet_ids(lines, outlets)
+    unknown = F.broadcast(unknown) if fits_in_rows(unknown, DEFAULT_MAX_BROADCAST_ROWS) else unknown
+    flagged = lines.join(unknown, F.col("partner_id") == F.col("_unknown_id"), "left")
+    return flagged, F.col("_unknown_id").isNotNull()
+
+
 def _with_reasons(lines: DataFrame, outlets: DataFrame,
                   checks: list[tuple[str, Column]]) -> DataFrame:
-    known = known_outlet_ids(outlets)
-    flagged = lines.join(known, F.col("partner_id") == F.col("_known_id"), "left")
+    flagged, unknown = _unknown_outlet_flag(lines, outlets)
     all_checks = [
         ("no_outlet", F.col("partner_id").isNull()),
-        ("unknown_outlet", F.col("partner_id").isNotNull() & F.col("_known_id").isNull()),
+        ("unknown_outlet", unknown),
         *checks,
     ]
     reasons = F.array_compact(

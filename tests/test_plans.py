@@ -53,3 +53,23 @@ def test_large_catalog_is_joined_by_shuffle(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_validation_with_a_large_master_does_not_shuffle_the_lines(spark, monkeypatch):
+    from outletflow.plans import quality
+
+    t = Tables(spark, folder("odd"))
+    small = quality.sales_line_validation(t.sales, t.outlets)
+    outlets = t.outlets
+    real = quality.fits_in_rows
+
+    def pretend_master_is_large(df, max_rows):
+        return False if df is outlets else real(df, max_rows)
+
+    monkeypatch.setattr(quality, "fits_in_rows", pretend_master_is_large)
+    large = quality.sales_line_validation(t.sales, outlets)
+    assert sorted(map(tuple, large.collect()), key=repr) == sorted(map(tuple, small.collect()), key=repr)
+    plan = physical(large)
+    # The only shuffles read the outlet ids, never the full sales lines.
+    assert "RoundRobinPartitioning" not in plan
+    assert plan.count("Exchange hashpartitioning(partner_id") == 0
