@@ -23,6 +23,7 @@ from outletflow.plans import (
     trends,
 )
 from outletflow.schemas import Tables
+from outletflow.sources import jdbc
 
 
 def either_code_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,3 +292,31 @@ def sales_trend_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return trends.top_products_by_tag_month(t.sales, t.outlets)
+
+
+# A SQL report over the tables as registered views: lines, units and value
+# per outlet listing and sales month. Any query over these views can be run
+# the same way with outletflow.sources.jdbc.run_sql.
+MONTHLY_OUTLET_LINES_SQL = """
+SELECT s.partner_id,
+       o.partner_name_location AS name,
+       s.year,
+       s.month,
+       count(*) AS lines,
+       sum(try_cast(s.quantity_sold AS INT)) AS total_quantity,
+       sum(try_cast(s.total_value AS INT)) AS total_value
+FROM outlet_sales s
+LEFT JOIN outlets o ON s.partner_id = o.partner_id
+GROUP BY s.partner_id, o.partner_name_location, s.year, s.month
+"""
+
+
+def database_query_import(spark: SparkSession, folder: str,
+                          query: str = MONTHLY_OUTLET_LINES_SQL) -> DataFrame:
+    """Run a SQL query over the four tables, each registered as a view under
+    its name, and return the result as a DataFrame."""
+    t = Tables(spark, folder)
+    return jdbc.run_sql(spark, query, {
+        "outlet_sales": t.sales, "outlets": t.outlets,
+        "product_catalog": t.catalog, "dispatch_lines": t.dispatches,
+    })
