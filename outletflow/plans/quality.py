@@ -22,13 +22,15 @@ from outletflow.operators.joins import (
 MICROS_PER_DAY = 86_400_000_000
 
 
-def known_outlet_ids(outlets: DataFrame) -> DataFrame:
+def known_outlet_ids(outlets: DataFrame, bounded: bool | None = None) -> DataFrame:
     """Distinct outlet ids of the master as ``(_known_id)``, broadcast when
-    the master is small enough."""
+    the master is small enough (``bounded``, checked here when None)."""
     ids = outlets.where(F.col("partner_id").isNotNull()).select(
         F.col("partner_id").alias("_known_id")
     ).distinct()
-    return broadcast_if_bounded(ids, outlets)
+    if bounded is None:
+        return broadcast_if_bounded(ids, outlets)
+    return F.broadcast(ids) if bounded else ids
 
 
 def unknown_outlet_ids(lines: DataFrame, outlets: DataFrame) -> DataFrame:
@@ -38,8 +40,8 @@ def unknown_outlet_ids(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     ids = lines.where(F.col("partner_id").isNotNull()).select(
         F.col("partner_id").alias("_unknown_id")
     ).distinct()
-    return ids.join(known_outlet_ids(outlets), F.col("_unknown_id") == F.col("_known_id"),
-                    "left_anti")
+    return ids.join(known_outlet_ids(outlets, bounded=False),
+                    F.col("_unknown_id") == F.col("_known_id"), "left_anti")
 
 
 def _unknown_outlet_flag(lines: DataFrame, outlets: DataFrame) -> tuple[DataFrame, Column]:
@@ -50,8 +52,9 @@ def _unknown_outlet_flag(lines: DataFrame, outlets: DataFrame) -> tuple[DataFram
     the unknown ids are found from the lines' distinct ids and, when few
     enough, broadcast back, so the fact table itself is never shuffled; a
     stream (whose ids are not known in advance) always joins the master."""
-    if lines.isStreaming or fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS):
-        known = known_outlet_ids(outlets)
+    bounded = fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS)
+    if lines.isStreaming or bounded:
+        known = known_outlet_ids(outlets, bounded)
         flagged = lines.join(known, F.col("partner_id") == F.col("_known_id"), "left")
         return flagged, F.col("partner_id").isNotNull() & F.col("_known_id").isNull()
     unknown = unknown_outlet_ids(lines, outlets)
