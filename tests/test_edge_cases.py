@@ -242,3 +242,18 @@ def test_drill_down_parts_equal_the_slices(t):
     assert union.count() == sum(getattr(result, n).count() for n in (
         "outlet_divisions", "outlet_totals", "tag_totals", "outlet_skus", "tag_revenue",
         "tag_division_revenue", "outlet_division_revenue"))
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.01"])
+def test_location_outlet_and_month_reports_share_totals(spark, sample):
+    from tests.conftest import folder
+    from outletflow.schemas import Tables
+
+    tables = Tables(spark, folder(sample))
+    totals = []
+    for df in (reports.sales_by_location(tables.sales, tables.outlets),
+               reports.sales_by_outlet(tables.sales, tables.outlets),
+               reports.sales_by_outlet_month(tables.sales, tables.outlets)):
+        row = df.agg(F.sum("total_quantity"), F.sum("total_value")).first()
+        totals.append((row[0], row[1]))
+    assert totals[0] == totals[1] == totals[2]
