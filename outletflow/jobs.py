@@ -263,6 +263,11 @@ def sell_through_by_outlet_product(spark: SparkSession, folder: str) -> DataFram
     return reconcile.sell_through_by_outlet_product(t.dispatches, t.sales)
 
 
+def dispatch_to_sale_lag(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reconcile.dispatch_to_sale_lag(t.dispatches, t.sales)
+
+
 def distinct_skus_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reconcile.distinct_skus_by_tag_month(t.sales, t.outlets)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outletflow.functions.measures import counted, product_code
-from outletflow.functions.text import strip_white_space
+from outletflow.functions.text import month_number, parse_day_month_year, strip_white_space
 from outletflow.operators.joins import attach_outlets
 from outletflow.operators.sketches import distinct_sketch, estimate, merged_sketch
 
@@ -90,3 +90,38 @@ def approx_distinct_skus_by_tag_month(sales: DataFrame, outlets: DataFrame,
         .agg(estimate(merged_sketch("sku_sketch")).alias("approx_distinct_skus"),
              F.sum("lines").alias("lines"))
     )
+
+
+def dispatch_to_sale_lag(dispatches: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per outlet id and product code: the first delivery date, the first
+    sales month and the whole months between the two (negative when sales
+    were reported before the first recorded delivery). Deliveries without a
+    real day/month/year date and sales without a year or an exact month name
+    are left out; a side with no such line gives NULL. Both tables are
+    stacked and reduced in one aggregation, with no join."""
+    sent = dispatches.select(
+        "partner_id",
+        product_code().alias("product_code"),
+        parse_day_month_year("issue_date").alias("first_dispatch_date"),
+        F.lit(None).cast("date").alias("first_sale_month"),
+    )
+    sold = sales.select(
+        "partner_id",
+        product_code().alias("product_code"),
+        F.lit(None).cast("date").alias("first_dispatch_date"),
+        F.try_make_timestamp_ntz(
+            F.col("year"), month_number("month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+        ).cast("date").alias("first_sale_month"),
+    )
+    firsts = (
+        sent.unionByName(sold)
+        .groupBy("partner_id", "product_code")
+        .agg(F.min("first_dispatch_date").alias("first_dispatch_date"),
+             F.min("first_sale_month").alias("first_sale_month"))
+        .where(F.col("first_dispatch_date").isNotNull() | F.col("first_sale_month").isNotNull())
+    )
+    months = (
+        (F.year("first_sale_month") - F.year("first_dispatch_date")) * 12
+        + F.month("first_sale_month") - F.month("first_dispatch_date")
+    )
+    return firsts.withColumn("months_to_first_sale", months.cast("int"))
