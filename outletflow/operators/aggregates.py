@@ -15,19 +15,24 @@ DISPATCH_MEASURES = {"total_quantity": "total_quantity"}
 MEASURE_COLUMNS = ["sku_unique_count", "total_quantity", "total_value"]
 
 
-def measure_sums(lines: DataFrame, measures: dict[str, str],
-                 presummed: bool = False) -> list[Column]:
+def measure_sums(lines: DataFrame, measures: dict[str, str], presummed: bool = False,
+                 weight: str | None = None) -> list[Column]:
     """One ``sum`` per measure over the counted per-line integers. A sum is
     NULL when no line of the group has a counted value. With ``presummed``
     the inputs are already partial sums (for example a stored cube) and are
-    added as they are."""
-    if presummed:
-        return [F.sum(src).alias(out) for out, src in measures.items()]
-    return [F.sum(counted(lines, src)).alias(out) for out, src in measures.items()]
+    added as they are. ``weight`` names a column each value is multiplied
+    by first (the number of identical rows a line stands for)."""
+    values = {
+        out: (F.col(src) if presummed else counted(lines, src)) for out, src in measures.items()
+    }
+    if weight is not None:
+        values = {out: v * F.col(weight) for out, v in values.items()}
+    return [F.sum(v).alias(out) for out, v in values.items()]
 
 
 def per_outlet_measures(lines: DataFrame, keys: list[str], measures: dict[str, str],
-                        count_codes: bool = True, presummed: bool = False) -> DataFrame:
+                        count_codes: bool = True, presummed: bool = False,
+                        weight: str | None = None) -> DataFrame:
     """Group lines by ``partner_id`` and ``keys``.
 
     ``sku_unique_count`` is the number of distinct non-NULL product codes and
@@ -35,7 +40,7 @@ def per_outlet_measures(lines: DataFrame, keys: list[str], measures: dict[str, s
     lets partial aggregation run before any shuffle, so an outlet holding a
     large share of the lines costs no more than any other.
     """
-    aggs = measure_sums(lines, measures, presummed)
+    aggs = measure_sums(lines, measures, presummed, weight)
     if count_codes:
         aggs = [F.count_distinct(product_code()).alias("sku_unique_count"), *aggs]
     return lines.groupBy("partner_id", *keys).agg(*aggs)

@@ -123,19 +123,66 @@ def match_either_code(lines: DataFrame, catalog: DataFrame,
     return joined.select(*[F.col(c) for c in lines.columns], F.inline_outer(matches))
 
 
+def catalog_divisions_by_code(catalog: DataFrame) -> DataFrame:
+    """One row per catalog code with its distinct divisions and how many
+    listings carry each, as ``entries: array<struct<division, copies>>``.
+    The array holds one element per distinct division of a code, however
+    often the code is listed."""
+    return (
+        catalog.where(F.col("sku").isNotNull())
+        .groupBy("sku", "division")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("sku")
+        .agg(F.collect_list(F.struct("division", "copies")).alias("entries"))
+    )
+
+
+def match_either_code_division(lines: DataFrame, catalog: DataFrame,
+                               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """match_either_code reduced to what the division reports use: each line
+    with ``division`` and ``copies``, the number of catalog rows behind it.
+
+    Weighting a line's measures by ``copies`` gives the same totals as
+    repeating it once per catalog row, without that fan-out: a code listed
+    many times costs one row per distinct division. ``copies`` is 1 for a
+    line matching nothing (NULL division)."""
+    by_code = broadcast_if_bounded(catalog_divisions_by_code(catalog), catalog, max_rows)
+    on_partner_code = by_code.select(F.col("sku").alias("_code1"), F.col("entries").alias("_match1"))
+    on_own_code = by_code.select(F.col("sku").alias("_code2"), F.col("entries").alias("_match2"))
+    joined = (
+        lines.join(on_partner_code, F.col("partner_sku") == F.col("_code1"), "left")
+        .join(
+            on_own_code,
+            (F.col("sku") == F.col("_code2")) & ~F.col("sku").eqNullSafe(F.col("partner_sku")),
+            "left",
+        )
+    )
+    matches = F.flatten(F.array_compact(F.array(F.col("_match1"), F.col("_match2"))))
+    return joined.select(*[F.col(c) for c in lines.columns], F.inline_outer(matches)).withColumn(
+        "copies", F.coalesce(F.col("copies"), F.lit(1))
+    )
+
+
 def classified_catalog(catalog: DataFrame) -> DataFrame:
-    """Catalog rows that place a product in the hierarchy: division or
-    sub-division known."""
-    return catalog.where(
-        F.col("sku").isNotNull()
-        & (F.col("division").isNotNull() | F.col("sub_division").isNotNull())
-    ).select(F.col("sku").alias("_catalog_code"), "division", "sub_division")
+    """Catalog rows that place a product in the hierarchy (division or
+    sub-division known), one per distinct (sku, division, sub_division) with
+    ``copies``, the number of listings behind it."""
+    return (
+        catalog.where(
+            F.col("sku").isNotNull()
+            & (F.col("division").isNotNull() | F.col("sub_division").isNotNull())
+        )
+        .groupBy(F.col("sku").alias("_catalog_code"), "division", "sub_division")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
 
 
 def match_classified(lines: DataFrame, catalog: DataFrame, code_column: str,
                      max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Inner-join lines to every classified catalog row whose sku equals
-    ``code_column`` exactly; unmatched or unclassified lines drop out."""
+    """Inner-join lines to the classified catalog rows whose sku equals
+    ``code_column`` exactly; unmatched or unclassified lines drop out.
+    Identical catalog rows are joined once, with ``copies`` counting them;
+    weight a line's measures by it to count each listing."""
     entries = broadcast_if_bounded(classified_catalog(catalog), catalog, max_rows)
     return lines.join(entries, F.col(code_column) == F.col("_catalog_code"), "inner").drop(
         "_catalog_code"

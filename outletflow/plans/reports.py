@@ -32,6 +32,7 @@ from outletflow.operators.joins import (
     attach_outlets,
     match_classified,
     match_either_code,
+    match_either_code_division,
     not_in_catalog,
     without_catalog_code,
 )
@@ -118,7 +119,8 @@ def sales_by_outlet_hierarchy(sales: DataFrame, outlets: DataFrame,
     """Sales per outlet and product division, matching the outlet's code only
     and keeping products placed in the hierarchy."""
     matched = match_classified(sales, catalog, "partner_sku")
-    per_outlet = per_outlet_measures(matched, ["sub_division", "division"], SALES_MEASURES)
+    per_outlet = per_outlet_measures(matched, ["sub_division", "division"], SALES_MEASURES,
+                                     weight="copies")
     outlet_columns = {"name": "partner_name_location", "location": "location"}
     return attach_outlets(per_outlet, outlets, outlet_columns, SALES_SUMS).select(
         "id", "name", "location", "sub_division", "division", *MEASURE_COLUMNS
@@ -139,7 +141,8 @@ def hierarchy_sales_by_own_code(sales: DataFrame, outlets: DataFrame,
     """Sales per outlet listing and product division, matching the seller's
     code and keeping products placed in the hierarchy."""
     matched = match_classified(sales, catalog, "sku")
-    per_outlet = per_outlet_measures(matched, ["sub_division", "division"], SALES_MEASURES)
+    per_outlet = per_outlet_measures(matched, ["sub_division", "division"], SALES_MEASURES,
+                                     weight="copies")
     outlet_columns = {"name": "partner_name_location", "location": "location"}
     return attach_outlets(per_outlet, outlets, outlet_columns, SALES_SUMS).select(
         "id", "name", "location", "sub_division", "division", *MEASURE_COLUMNS
@@ -152,7 +155,7 @@ def monthly_hierarchy_sales_by_own_code(sales: DataFrame, outlets: DataFrame,
     the seller's code and keeping products placed in the hierarchy."""
     matched = match_classified(sales, catalog, "sku")
     per_outlet = per_outlet_measures(
-        matched, ["year", "month", "sub_division", "division"], SALES_MEASURES
+        matched, ["year", "month", "sub_division", "division"], SALES_MEASURES, weight="copies"
     )
     return attach_outlets(
         per_outlet, outlets, {"name": "partner_name_location"}, SALES_SUMS
@@ -191,9 +194,9 @@ def division_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
     ``sales`` holds raw lines, or with ``presummed`` a code cube
     (operators.aggregates.code_cube) whose measures are already summed."""
     measures = CUBE_MEASURES if presummed else SALES_MEASURES
-    matched = match_either_code(sales, catalog)
+    matched = match_either_code_division(sales, catalog)
     per_outlet = per_outlet_measures(matched, ["year", "month", "division"], measures,
-                                     presummed=presummed)
+                                     presummed=presummed, weight="copies")
     outlet_columns = {"partner_tag": "partner", "name": "partner_name_location"}
     return attach_outlets(per_outlet, outlets, outlet_columns, SALES_SUMS).select(
         "id", "partner_tag", "name", "year", "month", "division", *MEASURE_COLUMNS
@@ -208,10 +211,10 @@ def sku_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
     is present and 0 otherwise; no distinct aggregation is needed. Accepts a
     code cube with ``presummed`` as division_summary does."""
     measures = CUBE_MEASURES if presummed else SALES_MEASURES
-    matched = match_either_code(sales, catalog)
+    matched = match_either_code_division(sales, catalog)
     per_outlet = per_outlet_measures(
         matched, ["year", "month", "partner_sku", "sku", "division"], measures,
-        count_codes=False, presummed=presummed,
+        count_codes=False, presummed=presummed, weight="copies",
     ).withColumn(
         "sku_unique_count", product_code().isNotNull().cast("bigint")
     )

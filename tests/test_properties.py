@@ -70,3 +70,21 @@ def test_either_code_match_without_broadcast_agrees(spark, catalog, sales):
     broadcast = Counter(tuple(r) for r in match_either_code(sales_df, catalog_df).collect())
     shuffled = Counter(tuple(r) for r in match_either_code(sales_df, catalog_df, max_rows=0).collect())
     assert broadcast == shuffled
+
+
+@SETTINGS
+@given(catalog=st.lists(st.tuples(CODES, DIVISIONS, DIVISIONS), max_size=6).map(lambda c: c * 3),
+       sales=SALES)
+def test_weighted_division_match_equals_fan_out(spark, catalog, sales):
+    from pyspark.sql import functions as F
+
+    from outletflow.operators.joins import match_either_code_division
+
+    catalog_df = spark.createDataFrame(catalog, SCHEMAS[PRODUCT_CATALOG])
+    sales_df = _sales_df(spark, sales)
+    fanned = match_either_code(sales_df, catalog_df).groupBy("partner_id", "division").agg(
+        F.sum(F.col("total_value").cast("int")).alias("v"), F.count(F.lit(1)).alias("n"))
+    weighted = match_either_code_division(sales_df, catalog_df).groupBy("partner_id", "division").agg(
+        F.sum(F.col("total_value").cast("int") * F.col("copies")).alias("v"),
+        F.sum("copies").alias("n"))
+    assert Counter(tuple(r) for r in fanned.collect()) == Counter(tuple(r) for r in weighted.collect())
