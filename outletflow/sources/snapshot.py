@@ -1,19 +1,23 @@
 """Versioned snapshots of the dashboard's summaries.
 
-A snapshot root holds immutable version folders and a commit log::
+A snapshot root holds version folders and a commit log::
 
     <root>/v<version>-<token>/<table>/year=<year>/part-*.parquet
     <root>/_commits/part-*.parquet
 
 Each version holds the code cube (the merge state), the cleaned division
 summary, the filled product-code summary and the three rollups, all
-partitioned by year so a drill-down slice reads one partition. A version
-becomes visible only when one row describing it is appended to the commit
-log, after every table is written: readers never see a half-written
-snapshot, and a run that stops part way leaves an uncommitted folder that no
-reader looks at. Folders are never overwritten or deleted, and the processed
-load-time cut advances only with a commit, so a restarted refresh neither
-skips nor double-counts a line. One writer at a time is assumed.
+partitioned by year so a drill-down slice reads one partition. Each commit
+row lists, for every table, the folder that holds each year: a refresh
+rewrites only the years its new lines touch and lists the earlier version's
+folders for the others, so its cost follows the new lines, not the history.
+
+A version becomes visible only when its row is appended to the commit log,
+after every table is written: readers never see a half-written snapshot, and
+a run that stops part way leaves an uncommitted folder that no reader looks
+at. Folders are never overwritten or deleted, and the processed load-time
+cut advances only with a commit, so a restarted refresh neither skips nor
+double-counts a line. One writer at a time is assumed.
 
 Refreshes merge the cube of newly loaded lines into the saved cube and
 recompute only the (outlet id, year, month) groups the new lines touch; late
@@ -25,8 +29,9 @@ rebuild, since it can move any row.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +49,12 @@ OUTLET_MONTH = "rollup_outlet_month"
 TAG_MONTH = "rollup_tag_month"
 TAG_MONTH_DIVISION = "rollup_tag_month_division"
 SUMMARIES = (CLEAN, FILLED, OUTLET_MONTH, TAG_MONTH, TAG_MONTH_DIVISION)
+TABLES = (CUBE, *SUMMARIES)
 
+# The folder name Spark gives the partition of NULL years.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_PARTS = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -53,6 +63,10 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("fingerprint", T.StringType()),
         T.StructField("full_build", T.BooleanType()),
         T.StructField("committed_at", T.TimestampType()),
+        # table -> year partition ("year=2024") -> folder holding it
+        T.StructField("parts", _PARTS),
+        # table -> schema of its files (JSON), year excluded
+        T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -65,6 +79,8 @@ class Commit:
     folder: str
     cut: dt.datetime | None
     fingerprint: str
+    parts: dict[str, dict[str, str]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
 
 
 def _fingerprint(outlets: DataFrame, catalog: DataFrame) -> str:
@@ -79,6 +95,10 @@ def _fingerprint(outlets: DataFrame, catalog: DataFrame) -> str:
     return f"{o['n']}:{o['h']}/{c['n']}:{c['h']}"
 
 
+def _partition_name(year: int | None) -> str:
+    return f"year={NULL_PARTITION if year is None else year}"
+
+
 class SummarySnapshot:
     """The versioned summaries under ``root`` (a folder every executor can
     reach)."""
@@ -103,11 +123,28 @@ class SummarySnapshot:
         row = log.orderBy(F.col("version").desc()).limit(1).first()
         if row is None:
             return None
-        return Commit(row["version"], row["folder"], row["cut"], row["fingerprint"])
-
-    def _read_path(self, path: str) -> DataFrame:
-        # The year is stored as the partition folder; give it back its type.
-        return self.spark.read.parquet(path).withColumn("year", F.col("year").cast("int"))
+        return Commit(row["version"], row["folder"], row["cut"], row["fingerprint"],
+                      dict(row["parts"] or {}), dict(row["schemas"] or {}))
+
+    def _read_parts(self, commit: Commit, table: str,
+                    only: set[str] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(commit.schemas[table]))
+        frames = []
+        for name, path in sorted(commit.parts.get(table, {}).items()):
+            if only is not None and name not in only:
+                continue
+            value = name.split("=", 1)[1]
+            year = None if value == NULL_PARTITION else int(value)
+            frames.append(
+                self.spark.read.schema(schema).parquet(path)
+                .withColumn("year", F.lit(year).cast("int"))
+            )
+        if not frames:
+            return self.spark.createDataFrame([], schema.add("year", T.IntegerType()))
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
 
     def read(self, table: str, commit: Commit | None = None) -> DataFrame:
         """One table of the newest (or the given) committed version, with
@@ -115,43 +152,47 @@ class SummarySnapshot:
         commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self._read_path(f"{commit.folder}/{table}")
+        return self._read_parts(commit, table)
 
     # -- writing -----------------------------------------------------------
 
     def _new_folder(self, version: int) -> str:
         return f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, folder: str, table: str, df: DataFrame) -> DataFrame:
+    def _write(self, folder: str, table: str, df: DataFrame,
+               parts: dict[str, dict[str, str]], schemas: dict[str, str]) -> None:
+        """Write ``df`` partitioned by year and record its year folders."""
         path = f"{folder}/{table}"
         df.write.mode("errorifexists").partitionBy("year").parquet(path)
-        return self._read_path(path).select(*df.columns)
-
-    def _commit(self, version: int, folder: str, cut: dt.datetime | None,
-                fingerprint: str, full_build: bool) -> Commit:
+        data_schema = T.StructType([f for f in df.schema.fields if f.name != "year"])
+        schemas[table] = data_schema.json()
+        files = self.spark.read.schema(data_schema.add("year", T.StringType())).parquet(path).inputFiles()
+        written = {}
+        for f in files:
+            directory = f.rsplit("/", 1)[0]
+            written[directory.rsplit("/", 1)[1]] = directory
+        parts.setdefault(table, {}).update(written)
+
+    def _commit(self, version: int, folder: str, cut: dt.datetime | None, fingerprint: str,
+                full_build: bool, parts: dict[str, dict[str, str]],
+                schemas: dict[str, str]) -> Commit:
         row = [(version, folder, cut, fingerprint, full_build,
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parts, schemas)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commits_path()
         )
-        return Commit(version, folder, cut, fingerprint)
-
-    def _write_summaries(self, folder: str, cube: DataFrame, outlets: DataFrame,
-                         catalog: DataFrame, clean: DataFrame | None = None,
-                         filled: DataFrame | None = None) -> None:
-        if clean is None:
-            clean = summaries.clean_partner_tags(
-                reports.division_summary(cube, outlets, catalog, presummed=True)
-            )
-        if filled is None:
-            filled = summaries.fill_missing(
-                reports.sku_summary(cube, outlets, catalog, presummed=True)
-            )
-        clean = self._write(folder, CLEAN, clean)
-        self._write(folder, FILLED, filled)
-        self._write(folder, OUTLET_MONTH, summaries.rollup_outlet_month(clean))
-        self._write(folder, TAG_MONTH, summaries.rollup_tag_month(clean))
-        self._write(folder, TAG_MONTH_DIVISION, summaries.rollup_tag_month_division(clean))
+        return Commit(version, folder, cut, fingerprint, parts, schemas)
+
+    def _write_summaries(self, folder: str, clean: DataFrame, filled: DataFrame,
+                         parts: dict[str, dict[str, str]], schemas: dict[str, str]) -> None:
+        self._write(folder, CLEAN, clean, parts, schemas)
+        clean = self._read_parts(Commit(0, folder, None, "", parts, schemas), CLEAN,
+                                 only=set(parts[CLEAN]) if CLEAN in parts else set())
+        self._write(folder, FILLED, filled, parts, schemas)
+        self._write(folder, OUTLET_MONTH, summaries.rollup_outlet_month(clean), parts, schemas)
+        self._write(folder, TAG_MONTH, summaries.rollup_tag_month(clean), parts, schemas)
+        self._write(folder, TAG_MONTH_DIVISION, summaries.rollup_tag_month_division(clean),
+                    parts, schemas)
 
     def build(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
               cut: dt.datetime | None = None) -> Commit:
@@ -166,16 +207,25 @@ class SummarySnapshot:
         previous = self.latest()
         version = 1 if previous is None else previous.version + 1
         folder = self._new_folder(version)
-        cube = self._write(folder, CUBE, code_cube(lines))
-        self._write_summaries(folder, cube, outlets, catalog)
-        return self._commit(version, folder, cut, _fingerprint(outlets, catalog), True)
+        parts: dict[str, dict[str, str]] = {}
+        schemas: dict[str, str] = {}
+        self._write(folder, CUBE, code_cube(lines), parts, schemas)
+        cube = self._read_parts(Commit(0, folder, None, "", parts, schemas), CUBE)
+        clean = summaries.clean_partner_tags(
+            reports.division_summary(cube, outlets, catalog, presummed=True)
+        )
+        filled = summaries.fill_missing(reports.sku_summary(cube, outlets, catalog, presummed=True))
+        self._write_summaries(folder, clean, filled, parts, schemas)
+        return self._commit(version, folder, cut, _fingerprint(outlets, catalog), True,
+                            parts, schemas)
 
     def refresh(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
                 cut: dt.datetime) -> Commit:
         """Bring the summaries up to the lines loaded at or before ``cut``.
 
         Builds from scratch when there is no snapshot yet or the dimension
-        tables changed; does nothing when ``cut`` is not past the last one."""
+        tables changed; does nothing when ``cut`` is not past the last one.
+        Only the years holding newly loaded lines are read and rewritten."""
         previous = self.latest()
         if previous is None or previous.fingerprint != _fingerprint(outlets, catalog):
             return self.build(sales, outlets, catalog, cut)
@@ -184,12 +234,31 @@ class SummarySnapshot:
         new_lines = sales.where(F.col("loaded_at") <= F.lit(cut))
         if previous.cut is not None:
             new_lines = new_lines.where(F.col("loaded_at") > F.lit(previous.cut))
-        folder = self._new_folder(previous.version + 1)
+
+        version = previous.version + 1
+        folder = self._new_folder(version)
         # Written once: the new lines are scanned a single time however
         # often the delta is used below.
-        delta = self._write(folder, "delta_cube", code_cube(new_lines))
+        code_cube(new_lines).write.mode("errorifexists").parquet(f"{folder}/delta_cube")
+        delta = self.spark.read.parquet(f"{folder}/delta_cube")
+        # At most one value per sales year: a handful of rows.
+        touched_years = {_partition_name(r[0]) for r in delta.select("year").distinct().collect()}
         touched = broadcast_if_bounded(delta.select(*_GROUP).distinct(), delta)
-        cube = self._write(folder, CUBE, merge_cubes(self.read(CUBE, previous), delta))
+
+        # Year folders the new lines do not touch carry over unchanged.
+        parts = {
+            table: {name: path for name, path in previous.parts.get(table, {}).items()
+                    if name not in touched_years}
+            for table in TABLES
+        }
+        schemas = dict(previous.schemas)
+
+        cube_written: dict[str, dict[str, str]] = {}
+        self._write(folder, CUBE,
+                    merge_cubes(self._read_parts(previous, CUBE, touched_years), delta),
+                    cube_written, schemas)
+        parts[CUBE].update(cube_written.get(CUBE, {}))
+        cube = self._read_parts(Commit(0, folder, None, "", cube_written, schemas), CUBE)
 
         def same_group(df: DataFrame, id_column: Column) -> Column:
             return (id_column.eqNullSafe(touched["partner_id"])
@@ -197,8 +266,8 @@ class SummarySnapshot:
                     & df["month"].eqNullSafe(touched["month"]))
 
         touched_cube = cube.join(touched, same_group(cube, cube["partner_id"]), "left_semi")
-        old_clean = self.read(CLEAN, previous)
-        old_filled = self.read(FILLED, previous)
+        old_clean = self._read_parts(previous, CLEAN, touched_years)
+        old_filled = self._read_parts(previous, FILLED, touched_years)
         clean = old_clean.join(
             touched, same_group(old_clean, old_clean["id"]), "left_anti"
         ).unionByName(
@@ -221,5 +290,8 @@ class SummarySnapshot:
                 reports.sku_summary(touched_cube, outlets, catalog, presummed=True)
             )
         )
-        self._write_summaries(folder, cube, outlets, catalog, clean=clean, filled=filled)
-        return self._commit(previous.version + 1, folder, cut, previous.fingerprint, False)
+        written: dict[str, dict[str, str]] = {}
+        self._write_summaries(folder, clean, filled, written, schemas)
+        for table, years in written.items():
+            parts[table].update(years)
+        return self._commit(version, folder, cut, previous.fingerprint, False, parts, schemas)

@@ -104,8 +104,15 @@ def test_snapshot_refresh_survives_a_stop(spark, tmp_path):
     _assert_snapshot(snap, t, cuts[1])
     snap.refresh(t.sales, t.outlets, t.catalog, cuts[1])  # same cut: nothing to do
     assert snap.latest().version == 2
+    before = snap.latest()
     snap.refresh(t.sales, t.outlets, t.catalog, cuts[2])
     _assert_snapshot(snap, t, cuts[2])
+    after = snap.latest()
+    # Lines loaded in 2025 and 2026 belong to recent sales years only, so
+    # the 2021 partitions are shared with the earlier version.
+    for table in snapshot.TABLES:
+        assert after.parts[table]["year=2021"] == before.parts[table]["year=2021"]
+    assert after.parts[snapshot.CUBE]["year=2024"] != before.parts[snapshot.CUBE]["year=2024"]
 
 
 def test_snapshot_rebuilds_when_the_catalog_changes(spark, tmp_path):
