@@ -43,13 +43,14 @@ from outletflow.plans import reports, summaries
 from outletflow.schemas import OUTLET_SALES, OUTLETS, PRODUCT_CATALOG, check_columns
 
 CUBE = "code_cube"
+DIVISION = "division_summary"
 CLEAN = "division_summary_clean_tags"
 FILLED = "sku_summary_filled"
 OUTLET_MONTH = "rollup_outlet_month"
 TAG_MONTH = "rollup_tag_month"
 TAG_MONTH_DIVISION = "rollup_tag_month_division"
 SUMMARIES = (CLEAN, FILLED, OUTLET_MONTH, TAG_MONTH, TAG_MONTH_DIVISION)
-TABLES = (CUBE, *SUMMARIES)
+TABLES = (CUBE, DIVISION, *SUMMARIES)
 
 # The folder name Spark gives the partition of NULL years.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -67,6 +68,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("parts", _PARTS),
         # table -> schema of its files (JSON), year excluded
         T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
+        # last micro-batch applied, for snapshots kept by a stream
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -81,6 +84,7 @@ class Commit:
     fingerprint: str
     parts: dict[str, dict[str, str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
+    batch_id: int | None = None
 
 
 def _fingerprint(outlets: DataFrame, catalog: DataFrame) -> str:
@@ -124,7 +128,7 @@ class SummarySnapshot:
         if row is None:
             return None
         return Commit(row["version"], row["folder"], row["cut"], row["fingerprint"],
-                      dict(row["parts"] or {}), dict(row["schemas"] or {}))
+                      dict(row["parts"] or {}), dict(row["schemas"] or {}), row["batch_id"])
 
     def _read_parts(self, commit: Commit, table: str,
                     only: set[str] | None = None) -> DataFrame:
@@ -175,25 +179,112 @@ class SummarySnapshot:
 
     def _commit(self, version: int, folder: str, cut: dt.datetime | None, fingerprint: str,
                 full_build: bool, parts: dict[str, dict[str, str]],
-                schemas: dict[str, str]) -> Commit:
+                schemas: dict[str, str], batch_id: int | None = None) -> Commit:
         row = [(version, folder, cut, fingerprint, full_build,
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parts, schemas)]
+                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parts, schemas, batch_id)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commits_path()
         )
-        return Commit(version, folder, cut, fingerprint, parts, schemas)
+        return Commit(version, folder, cut, fingerprint, parts, schemas, batch_id)
 
-    def _write_summaries(self, folder: str, clean: DataFrame, filled: DataFrame,
+    def _write_summaries(self, folder: str, division: DataFrame, filled: DataFrame,
                          parts: dict[str, dict[str, str]], schemas: dict[str, str]) -> None:
-        self._write(folder, CLEAN, clean, parts, schemas)
-        clean = self._read_parts(Commit(0, folder, None, "", parts, schemas), CLEAN,
-                                 only=set(parts[CLEAN]) if CLEAN in parts else set())
+        """Write the division summary and everything derived from it, plus
+        the filled product-code summary, for the years present in the
+        inputs."""
+        self._write(folder, DIVISION, division, parts, schemas)
+        written = Commit(0, folder, None, "", parts, schemas)
+        division = self._read_parts(written, DIVISION, only=set(parts.get(DIVISION, {})))
+        self._write(folder, CLEAN, summaries.clean_partner_tags(division), parts, schemas)
+        clean = self._read_parts(written, CLEAN, only=set(parts.get(CLEAN, {})))
         self._write(folder, FILLED, filled, parts, schemas)
         self._write(folder, OUTLET_MONTH, summaries.rollup_outlet_month(clean), parts, schemas)
         self._write(folder, TAG_MONTH, summaries.rollup_tag_month(clean), parts, schemas)
         self._write(folder, TAG_MONTH_DIVISION, summaries.rollup_tag_month_division(clean),
                     parts, schemas)
 
+    def _apply(self, base: Commit | None, version: int, new_lines: DataFrame,
+               outlets: DataFrame, catalog: DataFrame, cut: dt.datetime | None,
+               batch_id: int | None = None) -> Commit:
+        """Commit version ``version``: ``base`` (None for an empty start)
+        plus ``new_lines``.
+
+        The cube of the new lines is merged into the saved cube for the
+        years they touch. With the same outlet master and catalog as
+        ``base``, only the touched (outlet id, year, month) groups of the
+        summaries are recomputed and only the touched years rewritten;
+        otherwise every summary is recomputed from the merged cube, without
+        reading the raw lines again."""
+        fingerprint = _fingerprint(outlets, catalog)
+        folder = self._new_folder(version)
+        schemas = dict(base.schemas) if base else {}
+        written: dict[str, dict[str, str]] = {}
+        if base is None:
+            self._write(folder, CUBE, code_cube(new_lines), written, schemas)
+            parts: dict[str, dict[str, str]] = {CUBE: dict(written.get(CUBE, {}))}
+        else:
+            # Written once: the new lines are scanned a single time however
+            # often the delta is used below.
+            code_cube(new_lines).write.mode("errorifexists").parquet(f"{folder}/delta_cube")
+            delta = self.spark.read.parquet(f"{folder}/delta_cube")
+            # At most one value per sales year: a handful of rows.
+            touched_years = {_partition_name(r[0])
+                             for r in delta.select("year").distinct().collect()}
+            cube_parts = {name: path for name, path in base.parts.get(CUBE, {}).items()
+                          if name not in touched_years}
+            merged = merge_cubes(self._read_parts(base, CUBE, touched_years), delta)
+            self._write(folder, CUBE, merged, written, schemas)
+            cube_parts.update(written.get(CUBE, {}))
+            parts = {CUBE: cube_parts}
+
+        if base is None or base.fingerprint != fingerprint:
+            cube = self._read_parts(Commit(0, folder, None, "", parts, schemas), CUBE)
+            division = reports.division_summary(cube, outlets, catalog, presummed=True)
+            filled = summaries.fill_missing(
+                reports.sku_summary(cube, outlets, catalog, presummed=True)
+            )
+            self._write_summaries(folder, division, filled, parts, schemas)
+            return self._commit(version, folder, cut, fingerprint, True, parts, schemas, batch_id)
+
+        for table in TABLES[1:]:
+            parts[table] = {name: path for name, path in base.parts.get(table, {}).items()
+                            if name not in touched_years}
+        touched = broadcast_if_bounded(delta.select(*_GROUP).distinct(), delta)
+        new_cube = self._read_parts(Commit(0, folder, None, "", written, schemas), CUBE)
+
+        def same_group(df: DataFrame, id_column: Column) -> Column:
+            return (id_column.eqNullSafe(touched["partner_id"])
+                    & df["year"].eqNullSafe(touched["year"])
+                    & df["month"].eqNullSafe(touched["month"]))
+
+        touched_cube = new_cube.join(touched, same_group(new_cube, new_cube["partner_id"]),
+                                     "left_semi")
+        old_division = self._read_parts(base, DIVISION, touched_years)
+        old_filled = self._read_parts(base, FILLED, touched_years)
+        division = old_division.join(
+            touched, same_group(old_division, old_division["id"]), "left_anti"
+        ).unionByName(reports.division_summary(touched_cube, outlets, catalog, presummed=True))
+        # The filled summary shows a missing id as text; compare on the text.
+        touched_text = touched.withColumn(
+            "partner_id", F.coalesce(F.col("partner_id").cast("string"), F.lit(summaries.NOT_FOUND))
+        )
+        filled = old_filled.join(
+            touched_text,
+            old_filled["id"].eqNullSafe(touched_text["partner_id"])
+            & old_filled["year"].eqNullSafe(touched_text["year"])
+            & old_filled["month"].eqNullSafe(touched_text["month"]),
+            "left_anti",
+        ).unionByName(
+            summaries.fill_missing(
+                reports.sku_summary(touched_cube, outlets, catalog, presummed=True)
+            )
+        )
+        summary_parts: dict[str, dict[str, str]] = {}
+        self._write_summaries(folder, division, filled, summary_parts, schemas)
+        for table, years in summary_parts.items():
+            parts[table].update(years)
+        return self._commit(version, folder, cut, fingerprint, False, parts, schemas, batch_id)
+
     def build(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
               cut: dt.datetime | None = None) -> Commit:
         """Compute every summary from the lines loaded at or before ``cut``
@@ -206,92 +297,35 @@ class SummarySnapshot:
             cut = lines.agg(F.max("loaded_at")).first()[0]
         previous = self.latest()
         version = 1 if previous is None else previous.version + 1
-        folder = self._new_folder(version)
-        parts: dict[str, dict[str, str]] = {}
-        schemas: dict[str, str] = {}
-        self._write(folder, CUBE, code_cube(lines), parts, schemas)
-        cube = self._read_parts(Commit(0, folder, None, "", parts, schemas), CUBE)
-        clean = summaries.clean_partner_tags(
-            reports.division_summary(cube, outlets, catalog, presummed=True)
-        )
-        filled = summaries.fill_missing(reports.sku_summary(cube, outlets, catalog, presummed=True))
-        self._write_summaries(folder, clean, filled, parts, schemas)
-        return self._commit(version, folder, cut, _fingerprint(outlets, catalog), True,
-                            parts, schemas)
+        return self._apply(None, version, lines, outlets, catalog, cut)
 
     def refresh(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
                 cut: dt.datetime) -> Commit:
         """Bring the summaries up to the lines loaded at or before ``cut``.
 
-        Builds from scratch when there is no snapshot yet or the dimension
-        tables changed; does nothing when ``cut`` is not past the last one.
-        Only the years holding newly loaded lines are read and rewritten."""
+        Builds from scratch when there is no snapshot yet; does nothing when
+        ``cut`` is not past the last one. Only the years holding newly
+        loaded lines are read and rewritten, unless the outlet master or the
+        catalog changed, when the summaries are recomputed from the saved
+        cube."""
         previous = self.latest()
-        if previous is None or previous.fingerprint != _fingerprint(outlets, catalog):
+        if previous is None:
             return self.build(sales, outlets, catalog, cut)
         if previous.cut is not None and cut <= previous.cut:
             return previous
         new_lines = sales.where(F.col("loaded_at") <= F.lit(cut))
         if previous.cut is not None:
             new_lines = new_lines.where(F.col("loaded_at") > F.lit(previous.cut))
+        return self._apply(previous, previous.version + 1, new_lines, outlets, catalog, cut)
 
-        version = previous.version + 1
-        folder = self._new_folder(version)
-        # Written once: the new lines are scanned a single time however
-        # often the delta is used below.
-        code_cube(new_lines).write.mode("errorifexists").parquet(f"{folder}/delta_cube")
-        delta = self.spark.read.parquet(f"{folder}/delta_cube")
-        # At most one value per sales year: a handful of rows.
-        touched_years = {_partition_name(r[0]) for r in delta.select("year").distinct().collect()}
-        touched = broadcast_if_bounded(delta.select(*_GROUP).distinct(), delta)
-
-        # Year folders the new lines do not touch carry over unchanged.
-        parts = {
-            table: {name: path for name, path in previous.parts.get(table, {}).items()
-                    if name not in touched_years}
-            for table in TABLES
-        }
-        schemas = dict(previous.schemas)
-
-        cube_written: dict[str, dict[str, str]] = {}
-        self._write(folder, CUBE,
-                    merge_cubes(self._read_parts(previous, CUBE, touched_years), delta),
-                    cube_written, schemas)
-        parts[CUBE].update(cube_written.get(CUBE, {}))
-        cube = self._read_parts(Commit(0, folder, None, "", cube_written, schemas), CUBE)
-
-        def same_group(df: DataFrame, id_column: Column) -> Column:
-            return (id_column.eqNullSafe(touched["partner_id"])
-                    & df["year"].eqNullSafe(touched["year"])
-                    & df["month"].eqNullSafe(touched["month"]))
+    def apply_batch(self, lines: DataFrame, batch_id: int, outlets: DataFrame,
+                    catalog: DataFrame) -> Commit | None:
+        """Add one micro-batch of sales lines, once.
 
-        touched_cube = cube.join(touched, same_group(cube, cube["partner_id"]), "left_semi")
-        old_clean = self._read_parts(previous, CLEAN, touched_years)
-        old_filled = self._read_parts(previous, FILLED, touched_years)
-        clean = old_clean.join(
-            touched, same_group(old_clean, old_clean["id"]), "left_anti"
-        ).unionByName(
-            summaries.clean_partner_tags(
-                reports.division_summary(touched_cube, outlets, catalog, presummed=True)
-            )
-        )
-        # The filled summary shows a missing id as text; compare on the text.
-        touched_text = touched.withColumn(
-            "partner_id", F.coalesce(F.col("partner_id").cast("string"), F.lit(summaries.NOT_FOUND))
-        )
-        filled = old_filled.join(
-            touched_text,
-            old_filled["id"].eqNullSafe(touched_text["partner_id"])
-            & old_filled["year"].eqNullSafe(touched_text["year"])
-            & old_filled["month"].eqNullSafe(touched_text["month"]),
-            "left_anti",
-        ).unionByName(
-            summaries.fill_missing(
-                reports.sku_summary(touched_cube, outlets, catalog, presummed=True)
-            )
-        )
-        written: dict[str, dict[str, str]] = {}
-        self._write_summaries(folder, clean, filled, written, schemas)
-        for table, years in written.items():
-            parts[table].update(years)
-        return self._commit(version, folder, cut, previous.fingerprint, False, parts, schemas)
+        The batch id is committed with the version, so a batch replayed
+        after a stop (same id, same lines) is recognised and skipped."""
+        previous = self.latest()
+        if previous is not None and previous.batch_id is not None and batch_id <= previous.batch_id:
+            return previous
+        version = 1 if previous is None else previous.version + 1
+        return self._apply(previous, version, lines, outlets, catalog, None, batch_id)

@@ -1,12 +1,17 @@
 """Streaming division summary and dispatch totals.
 
-The stream reduces each micro-batch to a small partial aggregate (the code
-cube of its sales lines, or per-outlet code totals of its delivery lines)
-and appends it to a replay-safe sink. No watermark is used: a line loaded
-months after its sales month must still update that month, so no group is
-ever closed. The current summary is a batch query that adds the partial
-aggregates and attaches the catalog and the outlet master, which are read
-as tables and may change between reads.
+Sales lines: every micro-batch is applied to a summary snapshot
+(outletflow.sources.snapshot) as one new version. Only the sales years the
+batch touches are recomputed and rewritten, the batch id is committed with
+the version so a replayed batch is skipped, and the snapshot keeps the
+division summary and all the dashboard's derived summaries current.
+
+Delivery lines: every micro-batch is reduced to per-outlet code totals and
+appended to a replay-safe sink; the current totals add them up.
+
+No watermark is used: a line loaded months after its sales month must still
+update that month, so no group is ever closed. The catalog and the outlet
+master are read as tables.
 """
 
 from __future__ import annotations
@@ -16,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outletflow.functions.measures import counted, product_code
-from outletflow.operators.aggregates import code_cube, merge_cubes
 from outletflow.operators.joins import attach_outlets
 from outletflow.plans import reports
+from outletflow.sources.snapshot import DIVISION, SummarySnapshot
 from outletflow.streaming.batch_sink import BatchDeltaSink
 
 
@@ -34,24 +39,34 @@ def _start(lines: DataFrame, sink: BatchDeltaSink, checkpoint: str, name: str,
     return writer.start()
 
 
-def sales_cube_sink(path: str) -> BatchDeltaSink:
-    return BatchDeltaSink(path, code_cube)
+DIVISION_COLUMNS = ["id", "partner_tag", "name", "year", "month", "division",
+                    "sku_unique_count", "total_quantity", "total_value"]
 
 
-def start_sales_cube(sales_lines: DataFrame, sink_path: str, checkpoint: str,
-                     available_now: bool = False) -> StreamingQuery:
-    """Keep the code cube of a stream of sales lines in ``sink_path``."""
-    return _start(sales_lines, sales_cube_sink(sink_path), checkpoint,
-                  "sales_code_cube", available_now)
+def start_division_summary(sales_lines: DataFrame, snapshot_root: str, outlets: DataFrame,
+                           catalog: DataFrame, checkpoint: str,
+                           available_now: bool = False) -> StreamingQuery:
+    """Keep the summary snapshot under ``snapshot_root`` current with a
+    stream of sales lines."""
+    snapshot = SummarySnapshot(sales_lines.sparkSession, snapshot_root)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            snapshot.apply_batch(batch, batch_id, outlets, catalog)
 
-def current_division_summary(spark: SparkSession, sink_path: str, outlets: DataFrame,
-                             catalog: DataFrame) -> DataFrame:
+    writer = (
+        sales_lines.writeStream.queryName("division_summary")
+        .foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_division_summary(spark: SparkSession, snapshot_root: str) -> DataFrame:
     """The division summary of every sales line the stream has committed."""
-    batches = sales_cube_sink(sink_path).read(spark)
-    if batches is None:
-        raise FileNotFoundError(f"no batch written under {sink_path}")
-    return reports.division_summary(merge_cubes(batches), outlets, catalog, presummed=True)
+    return SummarySnapshot(spark, snapshot_root).read(DIVISION).select(*DIVISION_COLUMNS)
 
 
 def dispatch_codes(dispatches: DataFrame) -> DataFrame:

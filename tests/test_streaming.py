@@ -6,7 +6,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from outletflow.plans import quality, reports
+from outletflow.plans import summaries as summaries_module
 from outletflow.schemas import Tables
+from outletflow.sources.snapshot import SummarySnapshot
 from outletflow.streaming import quarantine, sources, summaries
 from tests.conftest import folder
 
@@ -22,31 +24,49 @@ def _feed(df, incoming, years):
 
 def test_streaming_division_summary_restarts(spark, tmp_path):
     t = Tables(spark, folder("odd"))
-    incoming, cube, ckpt = (str(tmp_path / p) for p in ("in", "cube", "ckpt"))
+    incoming, root, ckpt = (str(tmp_path / p) for p in ("in", "snapshot", "ckpt"))
+
     def run():
-        return summaries.start_sales_cube(
-            sources.sales_stream(spark, incoming, 1), cube, ckpt, available_now=True)
+        return summaries.start_division_summary(
+            sources.sales_stream(spark, incoming, 1), root, t.outlets, t.catalog, ckpt,
+            available_now=True)
 
     _feed(t.sales, incoming, [2021, 2022, 2023])
     run().awaitTermination()
-    partial = summaries.current_division_summary(spark, cube, t.outlets, t.catalog)
+    partial = summaries.current_division_summary(spark, root)
     seen = t.sales.where(F.year("loaded_at") <= 2023)
     assert multiset(partial) == multiset(reports.division_summary(seen, t.outlets, t.catalog))
     _feed(t.sales, incoming, [2024, 2025, 2026])
     run().awaitTermination()
-    run().awaitTermination()  # nothing new: no batch, no change
-    final = summaries.current_division_summary(spark, cube, t.outlets, t.catalog)
+    versions = SummarySnapshot(spark, root).latest().version
+    run().awaitTermination()  # nothing new: no batch, no new version
+    assert SummarySnapshot(spark, root).latest().version == versions
+    final = summaries.current_division_summary(spark, root)
     assert multiset(final) == multiset(reports.division_summary(t.sales, t.outlets, t.catalog))
+    clean = SummarySnapshot(spark, root).read("division_summary_clean_tags").select(*final.columns)
+    assert multiset(clean) == multiset(summaries_module.clean_partner_tags(final))
 
 
 def test_replayed_batch_is_counted_once(spark, tmp_path):
     t = Tables(spark, folder("odd"))
-    sink = summaries.sales_cube_sink(str(tmp_path / "cube"))
-    batch = t.sales.where(F.year("loaded_at") == 2022)
-    sink.write_batch(batch, 0)
-    sink.write_batch(batch, 0)  # the same batch written again after a stop
-    got = summaries.current_division_summary(spark, str(tmp_path / "cube"), t.outlets, t.catalog)
-    assert multiset(got) == multiset(reports.division_summary(batch, t.outlets, t.catalog))
+    snap = SummarySnapshot(spark, str(tmp_path / "snapshot"))
+    first = t.sales.where(F.year("loaded_at") == 2022)
+    second = t.sales.where(F.year("loaded_at") == 2023)
+    snap.apply_batch(first, 0, t.outlets, t.catalog)
+    snap.apply_batch(second, 1, t.outlets, t.catalog)
+    snap.apply_batch(second, 1, t.outlets, t.catalog)  # batch 1 replayed after a stop
+    got = summaries.current_division_summary(spark, str(tmp_path / "snapshot"))
+    want = reports.division_summary(first.unionByName(second), t.outlets, t.catalog)
+    assert multiset(got) == multiset(want)
+
+
+def test_dispatch_codes_sink_skips_replays(spark, tmp_path):
+    t = Tables(spark, folder("odd"))
+    sink = summaries.dispatch_codes_sink(str(tmp_path / "codes"))
+    sink.write_batch(t.dispatches, 0)
+    sink.write_batch(t.dispatches, 0)  # the same batch written again after a stop
+    got = summaries.current_dispatch_totals(spark, str(tmp_path / "codes"), t.outlets)
+    assert multiset(got) == multiset(reports.dispatch_totals(t.dispatches, t.outlets))
 
 
 def test_streaming_quarantine_equals_batch_validation(spark, tmp_path):
