@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the same multiset of rows as that SQL
+"""Every job with equivalent SQL returns the same multiset of rows as that SQL
 run by DuckDB over the same Parquet files, on the dirty sample (nulls,
 repeated rows and keys) and on the 0.01 scale sample."""
 
 import pytest
 
 from outletflow import jobs
-from outletflow.plans.sql import reference_sql, reference_sql_names
+from outletflow.plans.sql import equivalent_sql, equivalent_sql_names
 from tests.conftest import as_multiset, duckdb_over, folder
 
 FOLDERS = ["odd", "sf0.01"]
@@ -17,11 +17,11 @@ def sample(request):
     return path, duckdb_over(path)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, sample, name):
+@pytest.mark.parametrize("name", equivalent_sql_names())
+def test_job_matches_equivalent_sql(spark, sample, name):
     path, con = sample
     got = as_multiset(getattr(jobs, name)(spark, path).collect())
-    want = as_multiset(con.sql(reference_sql(name)).fetchall())
+    want = as_multiset(con.sql(equivalent_sql(name)).fetchall())
     assert sum(want.values()) == sum(got.values())
     assert got == want
 
