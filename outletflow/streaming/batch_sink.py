@@ -1,12 +1,21 @@
 """A sink of per-micro-batch partial aggregates that tolerates replays.
 
-Each micro-batch's partial aggregate is written to
-``<path>/batch=<id>/attempt=<token>/`` with a fresh token, so nothing is
-ever overwritten. If the stream stops after a write but before committing
-the batch, the batch is replayed from the same offsets and writes a second,
-identical attempt; readers use exactly one attempt per batch (the smallest
-token), so a line is never counted twice. A write that failed part way
-leaves only Spark's hidden temporary files, which readers ignore.
+Layout::
+
+    <path>/batches/batch=<id>/attempt=<token>/part-*.parquet
+    <path>/bases/upto=<id>/attempt=<token>/part-*.parquet
+
+Each micro-batch's partial aggregate is written under its batch id with a
+fresh token, so nothing is ever overwritten. If the stream stops after a
+write but before committing the batch, the batch is replayed from the same
+offsets and writes a second, identical attempt; readers use exactly one
+attempt per batch (the smallest token), so a line is never counted twice. A
+write that failed part way leaves only Spark's hidden temporary files, which
+readers ignore.
+
+Compaction folds every batch up to some id into one base aggregate; readers
+take the newest base and only the batches after it, so the number of
+folders a read touches stays small on a long-running stream.
 """
 
 from __future__ import annotations
@@ -18,27 +27,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "Unable to infer schema" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def _one_attempt(written: DataFrame, key: str) -> DataFrame:
+    chosen = written.groupBy(key).agg(F.min("attempt").alias("attempt"))
+    return written.join(chosen, [key, "attempt"], "left_semi")
+
+
 class BatchDeltaSink:
     """``to_delta`` turns one micro-batch of lines into its partial
-    aggregate; ``read`` returns every batch's aggregate once."""
+    aggregate; ``merge`` adds partial aggregates together (it receives their
+    union). ``read`` returns every batch's aggregate once."""
 
-    def __init__(self, path: str, to_delta: Callable[[DataFrame], DataFrame]):
+    def __init__(self, path: str, to_delta: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame], DataFrame]):
         self.path = path.rstrip("/")
         self.to_delta = to_delta
+        self.merge = merge
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         self.to_delta(batch).write.mode("errorifexists").parquet(
-            f"{self.path}/batch={batch_id}/attempt={attempt}"
+            f"{self.path}/batches/batch={batch_id}/attempt={attempt}"
         )
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """All written batches, one attempt each; None before the first."""
+    def _base(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
         try:
-            written = spark.read.parquet(self.path)
+            bases = spark.read.parquet(f"{self.path}/bases")
+        except Exception as err:  # no compaction yet
+            if _missing(err):
+                return None
+            raise
+        newest = bases.agg(F.max("upto")).first()[0]
+        if newest is None:
+            return None
+        base = _one_attempt(bases.where(F.col("upto") == newest), "upto")
+        return newest, base.drop("upto", "attempt")
+
+    def _batches(self, spark: SparkSession, after: int | None) -> DataFrame | None:
+        try:
+            written = spark.read.parquet(f"{self.path}/batches")
         except Exception as err:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(err) or "Unable to infer schema" in str(err):
+            if _missing(err):
                 return None
             raise
-        chosen = written.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        return written.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        if after is not None:
+            written = written.where(F.col("batch") > after)
+        return _one_attempt(written, "batch")
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The newest base and every later batch, one attempt each; None
+        before the first write."""
+        base = self._base(spark)
+        batches = self._batches(spark, base[0] if base else None)
+        parts = []
+        if base is not None:
+            parts.append(base[1])
+        if batches is not None:
+            parts.append(batches.drop("batch", "attempt"))
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold the newest base and all later batches into a new base.
+        Returns the last batch id it covers, or None when there is nothing
+        new to fold."""
+        base = self._base(spark)
+        batches = self._batches(spark, base[0] if base else None)
+        if batches is None:
+            return None
+        upto = batches.agg(F.max("batch")).first()[0]
+        if upto is None:
+            return None
+        batches = batches.where(F.col("batch") <= upto).drop("batch", "attempt")
+        combined = batches if base is None else base[1].unionByName(batches)
+        self.merge(combined).write.mode("errorifexists").parquet(
+            f"{self.path}/bases/upto={upto}/attempt={uuid.uuid4().hex}"
+        )
+        return upto

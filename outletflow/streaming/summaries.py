@@ -27,18 +27,6 @@ from outletflow.sources.snapshot import DIVISION, SummarySnapshot
 from outletflow.streaming.batch_sink import BatchDeltaSink
 
 
-def _start(lines: DataFrame, sink: BatchDeltaSink, checkpoint: str, name: str,
-           available_now: bool) -> StreamingQuery:
-    writer = (
-        lines.writeStream.queryName(name)
-        .foreachBatch(sink.write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 DIVISION_COLUMNS = ["id", "partner_tag", "name", "year", "month", "division",
                     "sku_unique_count", "total_quantity", "total_value"]
 
@@ -76,15 +64,36 @@ def dispatch_codes(dispatches: DataFrame) -> DataFrame:
     )
 
 
+def _add_dispatch_codes(codes: DataFrame) -> DataFrame:
+    return codes.groupBy("partner_id", "code").agg(
+        F.sum("total_quantity").alias("total_quantity")
+    )
+
+
 def dispatch_codes_sink(path: str) -> BatchDeltaSink:
-    return BatchDeltaSink(path, dispatch_codes)
+    return BatchDeltaSink(path, dispatch_codes, _add_dispatch_codes)
 
 
 def start_dispatch_codes(dispatch_lines: DataFrame, sink_path: str, checkpoint: str,
-                         available_now: bool = False) -> StreamingQuery:
-    """Keep per-outlet code totals of a stream of delivery lines."""
-    return _start(dispatch_lines, dispatch_codes_sink(sink_path), checkpoint,
-                  "dispatch_codes", available_now)
+                         available_now: bool = False,
+                         compact_every: int | None = 100) -> StreamingQuery:
+    """Keep per-outlet code totals of a stream of delivery lines, folding
+    the batch folders into one base after every ``compact_every`` batches."""
+    sink = dispatch_codes_sink(sink_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink.write_batch(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            sink.compact(batch.sparkSession)
+
+    writer = (
+        dispatch_lines.writeStream.queryName("dispatch_codes")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def current_dispatch_totals(spark: SparkSession, sink_path: str,
@@ -93,9 +102,7 @@ def current_dispatch_totals(spark: SparkSession, sink_path: str,
     batches = dispatch_codes_sink(sink_path).read(spark)
     if batches is None:
         raise FileNotFoundError(f"no batch written under {sink_path}")
-    per_code = batches.groupBy("partner_id", "code").agg(
-        F.sum("total_quantity").alias("total_quantity")
-    )
+    per_code = _add_dispatch_codes(batches)
     per_outlet = per_code.groupBy("partner_id").agg(
         F.count("code").alias("sku_unique_count"),
         F.sum("total_quantity").alias("total_quantity"),

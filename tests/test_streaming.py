@@ -60,13 +60,26 @@ def test_replayed_batch_is_counted_once(spark, tmp_path):
     assert multiset(got) == multiset(want)
 
 
-def test_dispatch_codes_sink_skips_replays(spark, tmp_path):
+def test_dispatch_codes_sink_skips_replays_and_compacts(spark, tmp_path):
     t = Tables(spark, folder("odd"))
-    sink = summaries.dispatch_codes_sink(str(tmp_path / "codes"))
-    sink.write_batch(t.dispatches, 0)
-    sink.write_batch(t.dispatches, 0)  # the same batch written again after a stop
-    got = summaries.current_dispatch_totals(spark, str(tmp_path / "codes"), t.outlets)
-    assert multiset(got) == multiset(reports.dispatch_totals(t.dispatches, t.outlets))
+    path = str(tmp_path / "codes")
+    sink = summaries.dispatch_codes_sink(path)
+    parts = [t.dispatches.where(F.col("challan_no") < "DC-00-00003000"),
+             t.dispatches.where(F.col("challan_no").between("DC-00-00003000", "DC-00-00005999")),
+             t.dispatches.where(F.col("challan_no") > "DC-00-00005999")]
+    sink.write_batch(parts[0], 0)
+    sink.write_batch(parts[0], 0)  # the same batch written again after a stop
+    sink.write_batch(parts[1], 1)
+    assert sink.compact(spark) == 1
+    sink.write_batch(parts[1], 1)  # a replay of a batch already folded in
+    sink.write_batch(parts[2], 2)
+    whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    got = summaries.current_dispatch_totals(spark, path, t.outlets)
+    assert multiset(got) == multiset(reports.dispatch_totals(whole, t.outlets))
+    assert sink.compact(spark) == 2
+    assert sink.compact(spark) is None
+    got = summaries.current_dispatch_totals(spark, path, t.outlets)
+    assert multiset(got) == multiset(reports.dispatch_totals(whole, t.outlets))
 
 
 def test_streaming_quarantine_equals_batch_validation(spark, tmp_path):
