@@ -9,7 +9,7 @@ one product code or the NULL key can hold a large share of all lines).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outletflow.functions.measures import product_code
@@ -34,7 +34,7 @@ def broadcast_if_bounded(small: DataFrame, bound_source: DataFrame | None = None
     return F.broadcast(small) if fits_in_rows(source, max_rows) else small
 
 
-def outlet_listings(outlets: DataFrame, columns: dict[str, str],
+def outlet_listings(outlets: DataFrame, columns: dict[str, str | Column],
                     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Outlet attributes keyed by id: one row per distinct
     ``(partner_id, *columns)`` with ``_listings``, the number of outlet rows
@@ -57,7 +57,7 @@ def outlet_listings(outlets: DataFrame, columns: dict[str, str],
     return broadcast_if_bounded(listings, outlets, max_rows)
 
 
-def attach_outlets(per_outlet: DataFrame, outlets: DataFrame, columns: dict[str, str],
+def attach_outlets(per_outlet: DataFrame, outlets: DataFrame, columns: dict[str, str | Column],
                    sums: list[str], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join rows keyed by ``partner_id`` to outlet attributes.
 
