@@ -268,6 +268,11 @@ def dispatch_to_sale_lag(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.dispatch_to_sale_lag(t.dispatches, t.sales)
 
 
+def stock_on_hand_by_outlet_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reconcile.stock_on_hand_by_outlet_month(t.dispatches, t.sales)
+
+
 def distinct_skus_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reconcile.distinct_skus_by_tag_month(t.sales, t.outlets)

@@ -5,9 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from outletflow.functions.measures import counted, product_code
-from outletflow.functions.text import month_number, parse_day_month_year, strip_white_space
+from outletflow.functions.text import (
+    MONTH_NAMES,
+    month_number,
+    parse_day_month_year,
+    strip_white_space,
+)
 from outletflow.operators.joins import attach_outlets
 from outletflow.operators.sketches import distinct_sketch, estimate, merged_sketch
 
@@ -125,3 +131,53 @@ def dispatch_to_sale_lag(dispatches: DataFrame, sales: DataFrame) -> DataFrame:
         + F.month("first_sale_month") - F.month("first_dispatch_date")
     )
     return firsts.withColumn("months_to_first_sale", months.cast("int"))
+
+
+def stock_on_hand_by_outlet_month(dispatches: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per outlet id, product code and month with any delivery or sale: units
+    delivered (by issue date), units reported sold (by sales month), and
+    ``on_hand``, the running total of deliveries minus sales up to that
+    month. Deliveries without a real date and sales without a year or an
+    exact month name are left out; measures count as elsewhere.
+
+    Both tables are stacked and reduced to one row per (outlet, code,
+    month) before the running total, so each window partition holds at most
+    one row per month, however many lines an outlet reports."""
+    issued = parse_day_month_year("issue_date")
+    sent = dispatches.select(
+        "partner_id",
+        product_code().alias("product_code"),
+        (F.year(issued) * 12 + F.month(issued) - 1).alias("period"),
+        counted(dispatches, "total_quantity").alias("units_delivered"),
+        F.lit(None).cast("bigint").alias("units_sold"),
+    )
+    sold = sales.select(
+        "partner_id",
+        product_code().alias("product_code"),
+        (F.col("year") * 12 + month_number("month") - 1).alias("period"),
+        F.lit(None).cast("bigint").alias("units_delivered"),
+        counted(sales, "quantity_sold").alias("units_sold"),
+    )
+    monthly = (
+        sent.unionByName(sold)
+        .where(F.col("period").isNotNull())
+        .groupBy("partner_id", "product_code", "period")
+        .agg(F.sum("units_delivered").alias("units_delivered"),
+             F.sum("units_sold").alias("units_sold"))
+    )
+    so_far = (
+        Window.partitionBy("partner_id", "product_code")
+        .orderBy("period")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    change = F.coalesce("units_delivered", F.lit(0)) - F.coalesce("units_sold", F.lit(0))
+    month_names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    return monthly.select(
+        "partner_id",
+        "product_code",
+        F.floor(F.col("period") / 12).cast("int").alias("year"),
+        F.element_at(month_names, (F.col("period") % 12 + 1).cast("int")).alias("month"),
+        "units_delivered",
+        "units_sold",
+        F.sum(change).over(so_far).alias("on_hand"),
+    )
