@@ -73,3 +73,8 @@ def test_validation_with_a_large_master_does_not_shuffle_the_lines(spark, monkey
     # The only shuffles read the outlet ids, never the full sales lines.
     assert "RoundRobinPartitioning" not in plan
     assert plan.count("Exchange hashpartitioning(partner_id") == 0
+
+
+def test_sorted_page_is_a_top_k(spark):
+    plan = physical(jobs.sorted_page(spark, folder("sf0.001")))
+    assert "TakeOrderedAndProject" in plan
