@@ -257,3 +257,36 @@ def test_location_outlet_and_month_reports_share_totals(spark, sample):
         row = df.agg(F.sum("total_quantity"), F.sum("total_value")).first()
         totals.append((row[0], row[1]))
     assert totals[0] == totals[1] == totals[2]
+
+
+def test_recent_cutoff_clamps_to_month_end(spark):
+    from outletflow.schemas import DISPATCH_LINES, OUTLETS, SCHEMAS
+
+    lines = spark.createDataFrame(
+        [(1, "A", None, "1", "28/02/2025", "N1"), (1, "B", None, "2", "1/3/2025", "N2"),
+         (1, "C", None, "4", "29/02/2025", "N3"), (1, "D", None, "8", None, "N4")],
+        SCHEMAS[DISPATCH_LINES],
+    )
+    outlets = spark.createDataFrame([(1, "One", "Town", "Tag")], SCHEMAS[OUTLETS])
+    got = rows(reports.recent_dispatch_totals(lines, outlets, dt.date(2025, 8, 31)),
+               "id", "sku_unique_count", "total_quantity")
+    # The cutoff is 2025-02-28 and is excluded; 29/02/2025 is not a date.
+    assert got == [(1, 1, 2)]
+
+
+def test_late_lines_cross_the_year_end(spark):
+    from outletflow.plans import quality
+    from outletflow.schemas import OUTLET_SALES, SCHEMAS
+
+    lines = spark.createDataFrame(
+        [(1, "A", "A", 2024, "December", "1", "1", dt.datetime(2025, 2, 1, 0, 0)),
+         (1, "A", "A", 2024, "December", "1", "1", dt.datetime(2025, 2, 2, 0, 0)),
+         (1, "A", "A", 2024, "Dec", "1", "1", dt.datetime(2026, 1, 1)),
+         (1, "A", "A", None, "May", "1", "1", dt.datetime(2026, 1, 1))],
+        SCHEMAS[OUTLET_SALES],
+    )
+    got = rows(quality.late_sales_lines(lines, 31), "month", "days_late")
+    # December 2024 closes at 2025-01-01T00:00Z: 31 days to 1 February is not
+    # late, 32 days to 2 February is; an abbreviated month or a missing year
+    # is not considered.
+    assert got == [("December", 32)]
