@@ -27,120 +27,144 @@ from outletflow.sources import jdbc
 
 
 def either_code_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales line paired with every catalog row either of its codes names."""
     t = Tables(spark, folder, spread=True)
     return reports.either_code_matches(t.sales, t.catalog)
 
 
 def division_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, units and value per outlet listing, tag, sales month and division."""
     t = Tables(spark, folder, spread=True)
     return reports.division_summary(t.sales, t.outlets, t.catalog)
 
 
 def sku_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and value per outlet listing, sales month, both product codes and division."""
     t = Tables(spark, folder, spread=True)
     return reports.sku_summary(t.sales, t.outlets, t.catalog)
 
 
 def dispatch_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products and units sent to each outlet listing."""
     t = Tables(spark, folder)
     return reports.dispatch_totals(t.dispatches, t.outlets)
 
 
 def recent_dispatch_totals(spark: SparkSession, folder: str,
                            as_of: dt.date = params.DISPATCH_AS_OF) -> DataFrame:
+    """Dispatch totals of notes issued in the six months before ``as_of``."""
     t = Tables(spark, folder)
     return reports.recent_dispatch_totals(t.dispatches, t.outlets, as_of)
 
 
 def uncatalogued_dispatch_skus(spark: SparkSession, folder: str,
                                partner_id: int = params.OUTLET_ID) -> DataFrame:
+    """Seller codes on one outlet's delivery lines whose product is not catalogued."""
     t = Tables(spark, folder)
     return reports.uncatalogued_dispatch_skus(t.dispatches, t.catalog, partner_id)
 
 
 def uncatalogued_codes_by_outlet(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncatalogued seller codes on delivery lines, for every outlet."""
     t = Tables(spark, folder)
     return reports.uncatalogued_codes_by_outlet(t.dispatches, t.catalog)
 
 
 def uncatalogued_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines whose outlet code is NOT IN the catalog (three-valued)."""
     t = Tables(spark, folder)
     return reports.uncatalogued_sales(t.sales, t.catalog)
 
 
 def sales_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products, units and value per outlet town."""
     t = Tables(spark, folder)
     return reports.sales_by_location(t.sales, t.outlets)
 
 
 def sales_by_outlet(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products, units and value per outlet listing."""
     t = Tables(spark, folder)
     return reports.sales_by_outlet(t.sales, t.outlets)
 
 
 def sales_by_outlet_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products, units and value per outlet listing and sales month."""
     t = Tables(spark, folder)
     return reports.sales_by_outlet_month(t.sales, t.outlets)
 
 
 def sales_by_outlet_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per outlet listing and division, matched on the outlet's code."""
     t = Tables(spark, folder)
     return reports.sales_by_outlet_hierarchy(t.sales, t.outlets, t.catalog)
 
 
 def outlet_monthly_sales(spark: SparkSession, folder: str,
                          partner_id: int = params.OUTLET_ID) -> DataFrame:
+    """One outlet's distinct products, units and value per sales month."""
     t = Tables(spark, folder)
     return reports.outlet_monthly_sales(t.sales, t.outlets, partner_id)
 
 
 def outlet_hierarchy_sales(spark: SparkSession, folder: str,
                            partner_id: int = params.OUTLET_ID) -> DataFrame:
+    """One outlet's sales per division, matched on the seller's code."""
     t = Tables(spark, folder)
     return reports.outlet_hierarchy_sales(t.sales, t.outlets, t.catalog, partner_id)
 
 
 def outlet_monthly_hierarchy_sales(spark: SparkSession, folder: str,
                                    partner_id: int = params.OUTLET_ID) -> DataFrame:
+    """One outlet's sales per month and division, matched on the seller's code."""
     t = Tables(spark, folder)
     return reports.outlet_monthly_hierarchy_sales(t.sales, t.outlets, t.catalog, partner_id)
 
 
 def sales_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales line, unchanged."""
     return reports.sales_extract(Tables(spark, folder).sales)
 
 
 def sku_summary_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """The product-code summary with missing values shown as Not Found or 0."""
     return summaries.fill_missing(sku_summary(spark, folder))
 
 
 def division_summary_clean_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The division summary with partner tags stripped of white space."""
     return summaries.clean_partner_tags(division_summary(spark, folder))
 
 
 def rollup_outlet_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per outlet name and sales month."""
     return summaries.rollup_outlet_month(division_summary_clean_tags(spark, folder))
 
 
 def rollup_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per partner tag and sales month."""
     return summaries.rollup_tag_month(division_summary_clean_tags(spark, folder))
 
 
 def rollup_tag_month_division(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per partner tag, sales month and division."""
     return summaries.rollup_tag_month_division(division_summary_clean_tags(spark, folder))
 
 
 def selector_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The choices of the four drill-down selectors."""
     return drilldown.selector_values(division_summary_clean_tags(spark, folder))
 
 
 def default_period_summary(spark: SparkSession, folder: str,
                            as_of: dt.date = params.OPENING_AS_OF) -> DataFrame:
+    """Cleaned division summary rows of the opening period for ``as_of``."""
     return drilldown.default_period_summary(division_summary_clean_tags(spark, folder), as_of)
 
 
 def slice_outlet_divisions(spark: SparkSession, folder: str, year: int = params.YEAR,
                            month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+    """One outlet name's division rows in a sales month."""
     return drilldown.slice_outlet_divisions(
         division_summary_clean_tags(spark, folder), year, month, name
     )
@@ -148,28 +172,33 @@ def slice_outlet_divisions(spark: SparkSession, folder: str, year: int = params.
 
 def slice_all_tags(spark: SparkSession, folder: str, year: int = params.YEAR,
                    month: str = params.MONTH) -> DataFrame:
+    """Every partner tag's totals in a sales month."""
     return drilldown.slice_all_tags(rollup_tag_month(spark, folder), year, month)
 
 
 def slice_outlet_totals(spark: SparkSession, folder: str, year: int = params.YEAR,
                         month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+    """One outlet name's totals in a sales month."""
     return drilldown.slice_outlet_totals(rollup_outlet_month(spark, folder), year, month, name)
 
 
 def slice_tag_totals(spark: SparkSession, folder: str, year: int = params.YEAR,
                      month: str = params.MONTH,
                      partner_tag: str = params.PARTNER_TAG) -> DataFrame:
+    """One partner tag's totals in a sales month."""
     return drilldown.slice_tag_totals(rollup_tag_month(spark, folder), year, month, partner_tag)
 
 
 def slice_outlet_skus(spark: SparkSession, folder: str, year: int = params.YEAR,
                       month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+    """One outlet name's product-code rows in a sales month."""
     return drilldown.slice_outlet_skus(sku_summary_filled(spark, folder), year, month, name)
 
 
 def slice_tag_divisions(spark: SparkSession, folder: str, year: int = params.YEAR,
                         month: str = params.MONTH,
                         partner_tag: str = params.PARTNER_TAG) -> DataFrame:
+    """One partner tag's division totals in a sales month."""
     return drilldown.slice_tag_divisions(
         rollup_tag_month_division(spark, folder), year, month, partner_tag
     )
@@ -177,12 +206,14 @@ def slice_tag_divisions(spark: SparkSession, folder: str, year: int = params.YEA
 
 def revenue_by_tag(spark: SparkSession, folder: str, year: int = params.YEAR,
                    month: str = params.MONTH) -> DataFrame:
+    """Chart series: value per partner tag in a sales month."""
     return drilldown.revenue_by_tag(slice_all_tags(spark, folder, year, month))
 
 
 def tag_revenue_by_division(spark: SparkSession, folder: str, year: int = params.YEAR,
                             month: str = params.MONTH,
                             partner_tag: str = params.PARTNER_TAG) -> DataFrame:
+    """Chart series: value per division of one tag in a sales month."""
     return drilldown.tag_revenue_by_division(
         slice_tag_divisions(spark, folder, year, month, partner_tag)
     )
@@ -191,6 +222,7 @@ def tag_revenue_by_division(spark: SparkSession, folder: str, year: int = params
 def outlet_revenue_by_division(spark: SparkSession, folder: str, year: int = params.YEAR,
                                month: str = params.MONTH,
                                name: str = params.OUTLET_NAME) -> DataFrame:
+    """Chart series: value per division of one outlet name in a sales month."""
     return drilldown.outlet_revenue_by_division(
         slice_outlet_divisions(spark, folder, year, month, name)
     )
@@ -198,11 +230,13 @@ def outlet_revenue_by_division(spark: SparkSession, folder: str, year: int = par
 
 def sorted_page(spark: SparkSession, folder: str, by: str = params.PAGE_COLUMN,
                 descending: bool = params.PAGE_DESCENDING, page: int = params.PAGE) -> DataFrame:
+    """One 20-row page of the tag-month rollup sorted on one column."""
     return drilldown.sorted_page(rollup_tag_month(spark, folder), by, descending, page)
 
 
 def narrow_floats(spark: SparkSession, folder: str, year: int = params.YEAR,
                   month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+    """One outlet's product-code rows with units and value as 32-bit floats."""
     return drilldown.narrow_floats(
         drilldown.as_display_frame(slice_outlet_skus(spark, folder, year, month, name))
     )
@@ -211,6 +245,7 @@ def narrow_floats(spark: SparkSession, folder: str, year: int = params.YEAR,
 def drill_down_selection(spark: SparkSession, folder: str, year: int = params.YEAR,
                          month: str = params.MONTH, name: str = params.OUTLET_NAME,
                          partner_tag: str = params.PARTNER_TAG) -> DataFrame:
+    """All seven drill-down results of one selection, as one labelled table."""
     clean = division_summary_clean_tags(spark, folder)
     result = drilldown.drill_down(
         sku_summary_filled(spark, folder),
@@ -224,70 +259,85 @@ def drill_down_selection(spark: SparkSession, folder: str, year: int = params.YE
 
 
 def sales_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines failing a basic check, once per failed check."""
     t = Tables(spark, folder)
     return quality.sales_line_validation(t.sales, t.outlets)
 
 
 def dispatch_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery lines failing a basic check, once per failed check."""
     t = Tables(spark, folder)
     return quality.dispatch_line_validation(t.dispatches, t.outlets)
 
 
 def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines stored more than once, with their number of copies."""
     return quality.duplicate_sales_lines(Tables(spark, folder).sales)
 
 
 def resent_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales line contents loaded at more than one time."""
     return quality.resent_sales_lines(Tables(spark, folder).sales)
 
 
 def late_sales_lines(spark: SparkSession, folder: str, days: int = params.LATE_DAYS) -> DataFrame:
+    """Sales lines loaded more than ``days`` days after their month closed."""
     return quality.late_sales_lines(Tables(spark, folder).sales, days)
 
 
 def unknown_outlet_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and totals of outlet ids missing from the outlet master."""
     t = Tables(spark, folder)
     return quality.unknown_outlet_sales(t.sales, t.outlets)
 
 
 def outlet_master_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlet ids listed with more than one set of attributes."""
     return quality.outlet_master_conflicts(Tables(spark, folder).outlets)
 
 
 def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog codes listed with more than one product hierarchy."""
     return quality.catalog_conflicts(Tables(spark, folder).catalog)
 
 
 def sell_through_by_outlet_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sent against units sold per outlet id and product code."""
     t = Tables(spark, folder)
     return reconcile.sell_through_by_outlet_product(t.dispatches, t.sales)
 
 
 def dispatch_to_sale_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Months from the first delivery to the first sale per outlet and code."""
     t = Tables(spark, folder)
     return reconcile.dispatch_to_sale_lag(t.dispatches, t.sales)
 
 
 def stock_on_hand_by_outlet_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Running units delivered minus sold per outlet, code and month."""
     t = Tables(spark, folder)
     return reconcile.stock_on_hand_by_outlet_month(t.dispatches, t.sales)
 
 
 def distinct_skus_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct products per partner tag and sales month."""
     t = Tables(spark, folder)
     return reconcile.distinct_skus_by_tag_month(t.sales, t.outlets)
 
 
 def approx_sku_count_by_outlet_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct products per outlet id and sales month."""
     return reconcile.approx_sku_count_by_outlet_month(Tables(spark, folder).sales)
 
 
 def approx_distinct_skus_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct products per partner tag and sales month."""
     t = Tables(spark, folder)
     return reconcile.approx_distinct_skus_by_tag_month(t.sales, t.outlets)
 
 
 def product_code_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of product codes linked by appearing together on a line."""
     from outletflow.session import checkpoint_folder
 
     checkpoint_folder(spark)
@@ -296,10 +346,12 @@ def product_code_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_trend_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag's monthly totals beside the previous calendar month's."""
     return trends.sales_trend_by_tag_month(rollup_tag_month(spark, folder))
 
 
 def top_products_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling product codes per tag and sales month."""
     t = Tables(spark, folder)
     return trends.top_products_by_tag_month(t.sales, t.outlets)
 
