@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes. AQE coalesces small shuffle partitions, turns
@@ -50,17 +52,23 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage there so a lost executor does not force
     a recomputation from the first iteration. The folder must be on storage
-    every executor can reach; this function never invents a local one.
+    every executor can reach. Only a session whose executors are threads of
+    its own process (``local[...]``) gets a temporary folder when it names
+    none; a cluster has to name one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        # Set directly on the context instead (SparkContext.setCheckpointDir).
-        folder = spark.sparkContext.getCheckpointDir()
-        if folder:
-            return folder
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir")
+    if folder:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+        return folder
+    folder = context.getCheckpointDir()  # set on the context itself
+    if folder:
+        return folder
+    if not context.master.startswith("local[") and context.master != "local":
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an HDFS or object-store path) before running this job"
         )
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="outletflow-"))
+    return context.getCheckpointDir()
