@@ -5,15 +5,19 @@ the set are cut into bands, and documents that agree on a whole band become
 candidates. All samples are also folded into an odd sketch: a bitmap in which
 each sample flips one bit. The bits in which two sketches differ tell how many
 samples differ, most precisely where documents are alike, and so weed out
-candidates before any text is read. What is left is confirmed on full sets.
+candidates before any text is read. A second odd sketch folds in the whole set,
+which tells more of short documents and nothing of very long ones. What is left
+is confirmed on full sets.
 
 Copies never become all their pairs:
 
 * documents with equal sets are one from the start;
-* in a band's bucket, each document is compared with the smallest id only;
+* in a band's bucket, each document is compared with one centre only. Buckets
+  have different centres, so a large group is soon connected even if many of
+  its documents aren't similar enough to any one of them;
 * what that leaves unconnected is compared with the rest of its bucket. Two
   documents of one bucket that are linked are so always found: either both are
-  connected to the smallest id, or one of them isn't and meets all others.
+  connected to the centre, or one of them isn't and meets all others.
 """
 
 from __future__ import annotations
@@ -35,10 +39,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: At a similarity of 0.75, one pair in 10,000 shares no band.
 BANDS, BAND_ROWS = 34, 5
-SKETCH_LONGS = 8
-#: Candidates are confirmed from this estimate on, which is over four standard
-#: errors (0.033 each) below the similarity asked for.
-LEAST_ESTIMATE = 0.60
+#: Numbers of 64 bits in the sketch of the samples and in that of the set.
+SAMPLE_LONGS, SET_LONGS = 8, 16
+#: Candidates go on unless a sketch is this many standard errors off what the
+#: similarity asked for would give.
+ERRORS = 4.5
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -76,15 +81,17 @@ def min_hashes(found: np.ndarray) -> np.ndarray:
     return low
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """A bitmap of SKETCH_LONGS numbers that has a bit set if an odd number of
-    the samples, each told apart by its function, falls on it."""
-    at = _mixed(samples + np.arange(len(samples), dtype=np.uint64)) >> np.uint64(64 - 9)
-    odd = (np.bincount(at.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64)
+def odd_sketch(values: np.ndarray, longs: int) -> np.ndarray:
+    """A bitmap of ``longs`` 64-bit numbers (a power of 2) that has a bit set if
+    an odd number of the values falls on it."""
+    bits = 64 * longs
+    at = (_mixed(values) >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
-_SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
+_OF_SAMPLES = [f"s{k}" for k in range(SAMPLE_LONGS)]
+_OF_SET = [f"w{k}" for k in range(SET_LONGS)]
+_SKETCH = ["n", *_OF_SAMPLES, *_OF_SET]
 
 
 @F.pandas_udf(T.StructType().add("n", "long").add("set_a", "long").add("set_b", "long")
@@ -102,7 +109,9 @@ def _signatures(texts: pd.Series) -> pd.DataFrame:
             bands = _mixed(bands + row)
         # Two sums over the set stand for the set itself.
         a, b = (int(x.sum().astype(np.int64)) for x in (_mixed(found), _mixed(found ^ np.uint64(0x5DEECE66D))))
-        rows.append((len(found), a, b, bands.view(np.int64), odd_sketch(samples)))
+        functions = np.arange(len(samples), dtype=np.uint64)  # equal samples of two functions aren't one
+        sketch = np.r_[odd_sketch(samples + functions, SAMPLE_LONGS), odd_sketch(found, SET_LONGS)]
+        rows.append((len(found), a, b, bands.view(np.int64), sketch))
     frame = pd.DataFrame(rows, columns=["n", "set_a", "set_b", "bands", "sketch"])
     return frame.astype({"set_a": "Int64", "set_b": "Int64"})
 
@@ -121,12 +130,27 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
-def _estimate(a: str, b: str) -> Column:
-    """Similarity by two odd sketches: ``differ`` bits that differ out of n
-    mean that about -n/4 ln(1 - 2 differ / n) samples differ."""
-    n, samples = 64 * SKETCH_LONGS, BANDS * BAND_ROWS
-    differ = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH])
-    return 1 + n / (4 * samples) * F.log(F.greatest(F.lit(1e-9), 1 - 2 * differ / n))
+def _differing(a: str, b: str, sketch: list[str]) -> Column:
+    return reduce(Column.__add__, [F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in sketch])
+
+
+def _most_differing(flips: Column, bits: int) -> Column:
+    """The most bits in which two sketches differ, but for rare chance, if up to
+    ``flips`` values are in one of them only. Near half of the bits, more
+    values change nothing, and so no limit excludes anything there."""
+    kept = F.exp(-4 * flips / bits)
+    variance = bits / 4 * (1 - kept) - flips * kept
+    return bits / 2 * (1 - F.exp(-2 * flips / bits)) + ERRORS * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1
+
+
+def _plausible(a: str, b: str) -> Column:
+    """Whether two documents may be similar enough, by both sketches."""
+    samples, least = BANDS * BAND_ROWS, SIMILARITY / 100
+    most_unequal = samples * (1 - least) + ERRORS * (samples * least * (1 - least)) ** 0.5
+    # Of sets with n and m values, (n + m) (1 - s) / (1 + s) values are in one only at similarity s.
+    in_one = (F.col(f"{a}.n") + F.col(f"{b}.n")) * ((1 - least) / (1 + least))
+    return (_differing(a, b, _OF_SAMPLES) <= _most_differing(F.lit(2 * most_unequal), 64 * SAMPLE_LONGS)) & (
+        _differing(a, b, _OF_SET) <= _most_differing(in_one, 64 * SET_LONGS))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -137,7 +161,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each distinct non-null key: ``id``, ``n_shingles`` and
+    """One row for each distinct non-null key (an integer): ``id``, ``n_shingles`` and
     ``component_id``, the smallest id that links lead to, itself included.
 
     Texts that are null, empty or white space have no shingles and link with
@@ -149,37 +173,41 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                    .select("id", "x.*"), "near-signatures")
     sets = signed.select("id", "n", "set_a", "set_b")
     first = signed.where("n > 0").groupBy("set_a", "set_b").agg(
-        F.min("id").alias("first"), F.min("bands").alias("bands"), F.min("sketch").alias("sketch"))
-    first = stage(first.select("set_a", "set_b", "first", "bands", *[
-        F.col("sketch")[k].alias(s) for k, s in enumerate(_SKETCH)]), "near-sets")
+        F.min("id").alias("first"), F.min("n").alias("n"), F.min("bands").alias("bands"),
+        F.min("sketch").alias("sketch"))
+    first = stage(first.select("set_a", "set_b", "first", "bands", "n", *[
+        F.col("sketch")[k].alias(s) for k, s in enumerate(_SKETCH[1:])]), "near-sets")
     sketches = first.select(F.col("first").alias("id"), *_SKETCH)
 
     banded = first.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    members = stage(banded.join(shared, "band").select("band", "id", "least"), "near-buckets")
+    # Bands are random numbers, so this order of ids differs from bucket to bucket.
+    order = F.col("id").bitwiseXOR(F.col("band"))
+    shared = banded.groupBy("band").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first != last")
+    members = stage(banded.join(shared, "band").select(
+        "band", "id", F.col("first").bitwiseXOR(F.col("band")).alias("centre")), "near-buckets")
 
     def likely(pairs: DataFrame) -> DataFrame:
         return (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
                 .join(sketches.alias("y"), F.col("b") == F.col("y.id"))
-                .where(_estimate("x", "y") >= LEAST_ESTIMATE).select("a", "b"))
+                .where(_plausible("x", "y")).select("a", "b"))
 
-    to_least = stage(likely(members.where("id != least").select(
-        F.col("least").alias("a"), F.col("id").alias("b")).distinct()), "near-candidates")
+    to_centre = stage(likely(members.where("id != centre").select(
+        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()), "near-candidates")
     # Texts of documents that share a bucket; few documents do.
     texts = stage(rows.join(members.select("id").distinct(), "id").groupBy("id").agg(
         F.min_by("text", F.xxhash64("text")).alias("text")),
                   "near-texts")
-    links = stage(_confirmed(to_least, texts), "near-links")
+    links = stage(_confirmed(to_centre, texts), "near-links")
 
     nodes = members.select(F.col("id").alias("node")).distinct()
     roots = stage(label_components(nodes, links), "near-roots")
     rooted = members.join(roots.select(F.col("node").alias("id"), "root"), "id").join(
-        roots.select(F.col("node").alias("least"), F.col("root").alias("least_root")), "least")
-    rooted = stage(rooted.join(sketches, "id").select("band", "id", "root", "least_root", *_SKETCH), "near-rooted")
-    apart = rooted.where("root != least_root")
+        roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre")
+    rooted = stage(rooted.join(sketches, "id").select("band", "id", "root", "centre_root", *_SKETCH), "near-rooted")
+    apart = rooted.where("root != centre_root")
     more = (
         apart.alias("x").join(rooted.alias("y"), (F.col("x.band") == F.col("y.band"))
-                              & (F.col("x.root") != F.col("y.root")) & (_estimate("x", "y") >= LEAST_ESTIMATE))
+                              & (F.col("x.root") != F.col("y.root")) & _plausible("x", "y"))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     )
     more_links = stage(_confirmed(more, texts), "near-more-links")
