@@ -159,7 +159,8 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
         elif x.tag == "br":
             blocks[-1].append(" ")
         elif x.other or x.digest in template:
-            blocks.append([])
+            if x.tag not in _RAW and x.tag not in _INLINE:  # a script doesn't end its paragraph
+                blocks.append([])
         elif x.tag in _INLINE:
             waiting += reversed(x.parts)
         else:

@@ -129,15 +129,14 @@ class VoteModel:
             (math.log(g / (1 - b)), math.log((1 - g) / b)) for g, b in zip(self.good, self.bad)]
 
 
-def fit_votes(patterns: dict[tuple[int, ...], int], rounds: int = 500) -> VoteModel:
+def fit_votes(patterns: dict[tuple[int, ...], int], n_rules: int, rounds: int = 500) -> VoteModel:
     """Expectation-maximisation over vote patterns and how many documents have
     each. Rules are written to spare good documents and to name one fault each:
     so a rule starts as right about 99 of 100 good documents and half of the bad
     ones, with 4 of 5 documents good. These 100 documents stay counted, which
     keeps rates off 0 and 1 and the classes from changing places. Without
     patterns the start values are returned."""
-    n_rules = len(next(iter(patterns), ()))
-    votes = np.array(list(patterns), float).reshape(-1, n_rules)
+    votes = np.array(list(patterns), float).reshape(len(patterns), n_rules)
     counts = np.array(list(patterns.values()), float)
     prior, good, bad = 0.8, np.full(n_rules, 0.99), np.full(n_rules, 0.5)
     for _ in range(rounds):
@@ -159,7 +158,7 @@ def learn_rules(measured: DataFrame, measures: str, rules: tuple[Rule, ...] = RU
     ``measures`` holds text_measures."""
     votes = [rule.vote(measures).alias(f"v{j}") for j, rule in enumerate(rules)]
     rows = measured.select(*votes).groupBy(*[f"v{j}" for j in range(len(rules))]).count().collect()
-    return fit_votes({tuple(row)[:-1]: row[-1] for row in rows})
+    return fit_votes({tuple(row)[:-1]: row[-1] for row in rows}, len(rules))
 
 
 def good_probability(model: VoteModel, measures: str, rules: tuple[Rule, ...] = RULES) -> Column:
