@@ -203,12 +203,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     roots = stage(label_components(nodes, links), "near-roots")
     rooted = members.join(roots.select(F.col("node").alias("id"), "root"), "id").join(
         roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root")), "centre")
-    rooted = stage(rooted.join(sketches, "id").select("band", "id", "root", "centre_root", *_SKETCH), "near-rooted")
+    rooted = stage(rooted.join(sketches.join(first.select(F.col("first").alias("id"), "bands"), "id"), "id").select(
+        "band", "id", "root", "centre_root", "bands", *_SKETCH), "near-rooted")
     apart = rooted.where("root != centre_root")
+    # Each pair once: in the first bucket that both share, and from one side.
+    once = (F.col("y.root") == F.col("y.centre_root")) | (F.col("x.id") < F.col("y.id"))
+    first_shared = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
     more = (
         apart.alias("x").join(rooted.alias("y"), (F.col("x.band") == F.col("y.band"))
-                              & (F.col("x.root") != F.col("y.root")) & _plausible("x", "y"))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+                              & (F.col("x.root") != F.col("y.root")) & once & _plausible("x", "y") & first_shared)
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     )
     more_links = stage(_confirmed(more, texts), "near-more-links")
     if not more_links.isEmpty():
