@@ -6,9 +6,9 @@ digits, leading zeros allowed. Anything else (``12.5``, ``1,250``, ``N/A``,
 an empty string, ``4 pcs``, values past the 32-bit range) is not counted and
 adds nothing to a sum; it is never silently rounded or truncated.
 
-Spark's ANSI cast from text to ``int`` has exactly these rules (it trims
-spaces, tabs, line breaks and the other characters up to U+0020), so
-``try_cast`` does the parsing in generated code, with no regular expression.
+Spark's ANSI cast from text to ``int`` parses in generated code, with no regular
+expression, but also skips control characters around the digits; text with
+those doesn't count.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
+WHITE_SPACE = " \t\n\x0b\x0c\r\u00a0"
+CONTROLS = "".join(map(chr, [*range(0x20), 0x7F]))
+
+
 def _in_int32(value: Column) -> Column:
     return F.when(value.between(INT32_MIN, INT32_MAX), value)
 
@@ -33,7 +37,8 @@ def counted_int(col: str | Column, data_type: T.DataType | None = None) -> Colum
     """
     c = F.col(col) if isinstance(col, str) else col
     if data_type is None or isinstance(data_type, T.StringType):
-        return c.try_cast("int").cast("bigint")
+        text = F.btrim(c, F.lit(WHITE_SPACE))
+        return F.when(text == F.btrim(text, F.lit(CONTROLS)), text.try_cast("int")).cast("bigint")
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return _in_int32(c.cast("bigint"))
     if isinstance(data_type, T.DecimalType):

@@ -8,6 +8,8 @@ keywords, defaulting to outletflow.plans.params.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,24 +25,30 @@ from outletflow.plans import (
     trends,
 )
 from outletflow.schemas import Tables
+from outletflow.session import checkpoint_folder
 from outletflow.sources import jdbc
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own in the shared checkpoint folder."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def either_code_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales line paired with every catalog row either of its codes names."""
-    t = Tables(spark, folder, spread=True)
+    t = Tables(spark, folder)
     return reports.either_code_matches(t.sales, t.catalog)
 
 
 def division_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Products, units and value per outlet listing, tag, sales month and division."""
-    t = Tables(spark, folder, spread=True)
+    t = Tables(spark, folder)
     return reports.division_summary(t.sales, t.outlets, t.catalog)
 
 
 def sku_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Units and value per outlet listing, sales month, both product codes and division."""
-    t = Tables(spark, folder, spread=True)
+    t = Tables(spark, folder)
     return reports.sku_summary(t.sales, t.outlets, t.catalog)
 
 
@@ -258,16 +266,20 @@ def drill_down_selection(spark: SparkSession, folder: str, year: int = params.YE
     return result.as_labelled_union()
 
 
-def sales_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+def sales_line_validation(spark: SparkSession, folder: str,
+                          quarantine: str | None = None) -> DataFrame:
     """Sales lines failing a basic check, once per failed check."""
     t = Tables(spark, folder)
-    return quality.sales_line_validation(t.sales, t.outlets)
+    return quality.store_rejected(quality.sales_line_validation(t.sales, t.outlets),
+                                  quarantine or _new_folder(spark, "sales-quarantine"))
 
 
-def dispatch_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+def dispatch_line_validation(spark: SparkSession, folder: str,
+                             quarantine: str | None = None) -> DataFrame:
     """Delivery lines failing a basic check, once per failed check."""
     t = Tables(spark, folder)
-    return quality.dispatch_line_validation(t.dispatches, t.outlets)
+    return quality.store_rejected(quality.dispatch_line_validation(t.dispatches, t.outlets),
+                                  quarantine or _new_folder(spark, "dispatch-quarantine"))
 
 
 def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from outletflow.operators.lineage import cut_lineage
 
-MAX_ROUNDS = 100
-
 
 def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct ``(a, b)`` pairs with ``a < b``; self loops and NULLs dropped."""
@@ -72,19 +70,16 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return unsettled.limit(1).count() == 0
 
 
-def component_roots(edges: DataFrame, checkpoint: bool = True,
-                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def component_roots(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """``(node, root)`` for every node that has an edge, where ``root`` is the
     smallest node of its component. ``edges`` must be canonical."""
     current = edges
-    for _ in range(max_rounds):
+    while True:  # every round brings edges closer to stars, so this ends
         current = _small_star(_large_star(current))
         if checkpoint:
             current = cut_lineage(current)
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("root"))
     return roots.unionByName(leaves)

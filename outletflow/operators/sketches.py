@@ -16,7 +16,8 @@ DEFAULT_LG_K = 12
 
 def distinct_sketch(c: str | Column, lg_k: int = DEFAULT_LG_K) -> Column:
     """Aggregate: an HLL sketch of the distinct non-NULL values of ``c``."""
-    return F.hll_sketch_agg(c, lg_k)
+    # Sketches skip empty text, so every value gets a character before it.
+    return F.hll_sketch_agg(F.concat(F.lit("="), c), lg_k)
 
 
 def merged_sketch(sketch: str | Column) -> Column:

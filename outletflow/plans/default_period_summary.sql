@@ -2,8 +2,8 @@
 WITH lines AS (
   SELECT *,
          coalesce(sku, partner_sku) AS code,
-         TRY_CAST(regexp_extract(quantity_sold, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) AS q,
-         TRY_CAST(regexp_extract(total_value, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) AS v
+         TRY_CAST(regexp_extract(quantity_sold, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER) AS q,
+         TRY_CAST(regexp_extract(total_value, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER) AS v
   FROM outlet_sales
 ),
 division_summary AS (

@@ -12,7 +12,7 @@ checks AS (
          [CASE WHEN partner_id IS NULL THEN 'no_outlet' END,
           CASE WHEN unknown THEN 'unknown_outlet' END,
           CASE WHEN sku IS NULL AND partner_sku IS NULL THEN 'no_code' END,
-          CASE WHEN total_quantity IS NOT NULL AND TRY_CAST(regexp_extract(total_quantity, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) IS NULL THEN 'bad_quantity' END,
+          CASE WHEN total_quantity IS NOT NULL AND TRY_CAST(regexp_extract(total_quantity, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER) IS NULL THEN 'bad_quantity' END,
           CASE WHEN issued IS NULL THEN 'bad_date' END] AS reasons
   FROM flagged
 )

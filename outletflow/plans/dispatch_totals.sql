@@ -2,7 +2,7 @@
 WITH lines AS (
   SELECT *,
          coalesce(sku, partner_sku) AS code,
-         TRY_CAST(regexp_extract(total_quantity, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) AS q
+         TRY_CAST(regexp_extract(total_quantity, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER) AS q
   FROM dispatch_lines
 )
 SELECT l.partner_id AS id,

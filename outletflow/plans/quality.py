@@ -182,3 +182,9 @@ def catalog_conflicts(catalog: DataFrame) -> DataFrame:
         .where(F.col("versions") > 1)
     )
 
+
+def store_rejected(rejected: DataFrame, path: str) -> DataFrame:
+    """Writes rejected lines to a quarantine table, a new folder ``path``, and
+    returns what is stored there."""
+    rejected.write.mode("errorifexists").parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)

@@ -12,8 +12,8 @@ checks AS (
           CASE WHEN year IS NULL THEN 'no_year' END,
           CASE WHEN month IS NULL OR month NOT IN ('January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December') THEN 'bad_month' END,
           CASE WHEN sku IS NULL AND partner_sku IS NULL THEN 'no_code' END,
-          CASE WHEN quantity_sold IS NOT NULL AND TRY_CAST(regexp_extract(quantity_sold, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) IS NULL THEN 'bad_quantity' END,
-          CASE WHEN total_value IS NOT NULL AND TRY_CAST(regexp_extract(total_value, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) IS NULL THEN 'bad_value' END] AS reasons
+          CASE WHEN quantity_sold IS NOT NULL AND TRY_CAST(regexp_extract(quantity_sold, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER) IS NULL THEN 'bad_quantity' END,
+          CASE WHEN total_value IS NOT NULL AND TRY_CAST(regexp_extract(total_value, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER) IS NULL THEN 'bad_value' END] AS reasons
   FROM flagged
 )
 SELECT partner_id, sku, partner_sku, year, month, quantity_sold, total_value, loaded_at, reason

@@ -6,7 +6,7 @@ WITH units AS (
          CASE WHEN regexp_full_match(issue_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
               THEN year(try_strptime(issue_date, '%d/%m/%Y')) * 12
                    + month(try_strptime(issue_date, '%d/%m/%Y')) - 1 END AS period,
-         TRY_CAST(regexp_extract(total_quantity, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER) AS delivered,
+         TRY_CAST(regexp_extract(total_quantity, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER) AS delivered,
          CAST(NULL AS INTEGER) AS sold
   FROM dispatch_lines
   UNION ALL
@@ -15,7 +15,7 @@ WITH units AS (
          year * 12 + list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July',
                                     'August', 'September', 'October', 'November', 'December'], month) - 1,
          CAST(NULL AS INTEGER),
-         TRY_CAST(regexp_extract(quantity_sold, '^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$', 1) AS INTEGER)
+         TRY_CAST(regexp_extract(quantity_sold, '^[\x09-\x0D\x20\x{A0}]*([+-]?[0-9]+)[\x09-\x0D\x20\x{A0}]*$', 1) AS INTEGER)
   FROM outlet_sales
 ),
 monthly AS (

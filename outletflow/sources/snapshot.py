@@ -32,6 +32,7 @@ import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("folder", T.StringType()),
-        T.StructField("cut", T.TimestampType()),
+        T.StructField("cut", T.LongType()),
         T.StructField("fingerprint", T.StringType()),
         T.StructField("full_build", T.BooleanType()),
         T.StructField("committed_at", T.TimestampType()),
@@ -76,11 +77,16 @@ COMMIT_SCHEMA = T.StructType(
 _GROUP = ["partner_id", "year", "month"]
 
 
+def utc_micros(time: dt.datetime) -> int:
+    """Microseconds since 1970 in UTC; a time without a zone is the driver's local time."""
+    return (time.astimezone(dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
     folder: str
-    cut: dt.datetime | None
+    cut: int | None  # microseconds since 1970, UTC
     fingerprint: str
     parts: dict[str, dict[str, str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
@@ -171,13 +177,14 @@ class SummarySnapshot:
         data_schema = T.StructType([f for f in df.schema.fields if f.name != "year"])
         schemas[table] = data_schema.json()
         files = self.spark.read.schema(data_schema.add("year", T.StringType())).parquet(path).inputFiles()
+        files = map(unquote, files)  # they come as urls
         written = {}
         for f in files:
             directory = f.rsplit("/", 1)[0]
             written[directory.rsplit("/", 1)[1]] = directory
         parts.setdefault(table, {}).update(written)
 
-    def _commit(self, version: int, folder: str, cut: dt.datetime | None, fingerprint: str,
+    def _commit(self, version: int, folder: str, cut: int | None, fingerprint: str,
                 full_build: bool, parts: dict[str, dict[str, str]],
                 schemas: dict[str, str], batch_id: int | None = None) -> Commit:
         row = [(version, folder, cut, fingerprint, full_build,
@@ -204,7 +211,7 @@ class SummarySnapshot:
                     parts, schemas)
 
     def _apply(self, base: Commit | None, version: int, new_lines: DataFrame,
-               outlets: DataFrame, catalog: DataFrame, cut: dt.datetime | None,
+               outlets: DataFrame, catalog: DataFrame, cut: int | None,
                batch_id: int | None = None) -> Commit:
         """Commit version ``version``: ``base`` (None for an empty start)
         plus ``new_lines``.
@@ -292,12 +299,14 @@ class SummarySnapshot:
         check_columns(sales, OUTLET_SALES)
         check_columns(outlets, OUTLETS)
         check_columns(catalog, PRODUCT_CATALOG)
-        lines = sales if cut is None else sales.where(F.col("loaded_at") <= F.lit(cut))
         if cut is None:
-            cut = lines.agg(F.max("loaded_at")).first()[0]
+            lines, upto = sales, sales.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        else:
+            upto = utc_micros(cut)
+            lines = sales.where(F.unix_micros("loaded_at") <= upto)
         previous = self.latest()
         version = 1 if previous is None else previous.version + 1
-        return self._apply(None, version, lines, outlets, catalog, cut)
+        return self._apply(None, version, lines, outlets, catalog, upto)
 
     def refresh(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
                 cut: dt.datetime) -> Commit:
@@ -311,12 +320,14 @@ class SummarySnapshot:
         previous = self.latest()
         if previous is None:
             return self.build(sales, outlets, catalog, cut)
-        if previous.cut is not None and cut <= previous.cut:
+        if previous.cut is None:
+            raise ValueError("a stream keeps this snapshot; a refresh would add its lines again")
+        upto = utc_micros(cut)
+        if upto <= previous.cut:
             return previous
-        new_lines = sales.where(F.col("loaded_at") <= F.lit(cut))
-        if previous.cut is not None:
-            new_lines = new_lines.where(F.col("loaded_at") > F.lit(previous.cut))
-        return self._apply(previous, previous.version + 1, new_lines, outlets, catalog, cut)
+        loaded = F.unix_micros("loaded_at")
+        new_lines = sales.where((loaded > previous.cut) & (loaded <= upto))
+        return self._apply(previous, previous.version + 1, new_lines, outlets, catalog, upto)
 
     def apply_batch(self, lines: DataFrame, batch_id: int, outlets: DataFrame,
                     catalog: DataFrame) -> Commit | None:

@@ -27,13 +27,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_FINISHED = "kind string, number long, attempt string"
+
+
 def _missing(err: Exception) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "Unable to infer schema" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def _one_attempt(written: DataFrame, key: str) -> DataFrame:
-    chosen = written.groupBy(key).agg(F.min("attempt").alias("attempt"))
+def _one_attempt(written: DataFrame, finished: DataFrame, key: str) -> DataFrame:
+    """One finished attempt for each ``key``. An attempt that was stopped may
+    have left some of its files, so only those in the log of finished ones count."""
+    chosen = finished.where(F.col("kind") == key).groupBy(F.col("number").alias(key)).agg(
+        F.min("attempt").alias("attempt"))
     return written.join(chosen, [key, "attempt"], "left_semi")
 
 
@@ -49,10 +55,21 @@ class BatchDeltaSink:
         self.merge = merge
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        self.to_delta(batch).write.mode("errorifexists").parquet(
-            f"{self.path}/batches/batch={batch_id}/attempt={attempt}"
-        )
+        self._write(self.to_delta(batch), "batches", "batch", batch_id)
+
+    def _write(self, df: DataFrame, folder: str, kind: str, number: int) -> None:
+        attempt = f"a{uuid.uuid4().hex}"  # never read back as a number
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}/{kind}={number}/attempt={attempt}")
+        log = df.sparkSession.createDataFrame([(kind, number, attempt)], _FINISHED)
+        log.coalesce(1).write.mode("append").parquet(f"{self.path}/finished")
+
+    def _finished(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.schema(_FINISHED).parquet(f"{self.path}/finished")
+        except Exception as err:  # no attempt has finished yet
+            if _missing(err):
+                return spark.createDataFrame([], _FINISHED)
+            raise
 
     def _base(self, spark: SparkSession) -> tuple[int, DataFrame] | None:
         try:
@@ -61,10 +78,11 @@ class BatchDeltaSink:
             if _missing(err):
                 return None
             raise
-        newest = bases.agg(F.max("upto")).first()[0]
+        finished = self._finished(spark)
+        newest = finished.where("kind = 'upto'").agg(F.max("number")).first()[0]
         if newest is None:
             return None
-        base = _one_attempt(bases.where(F.col("upto") == newest), "upto")
+        base = _one_attempt(bases.where(F.col("upto") == newest), finished, "upto")
         return newest, base.drop("upto", "attempt")
 
     def _batches(self, spark: SparkSession, after: int | None) -> DataFrame | None:
@@ -76,7 +94,7 @@ class BatchDeltaSink:
             raise
         if after is not None:
             written = written.where(F.col("batch") > after)
-        return _one_attempt(written, "batch")
+        return _one_attempt(written, self._finished(spark), "batch")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The newest base and every later batch, one attempt each; None
@@ -105,7 +123,5 @@ class BatchDeltaSink:
             return None
         batches = batches.where(F.col("batch") <= upto).drop("batch", "attempt")
         combined = batches if base is None else base[1].unionByName(batches)
-        self.merge(combined).write.mode("errorifexists").parquet(
-            f"{self.path}/bases/upto={upto}/attempt={uuid.uuid4().hex}"
-        )
+        self._write(self.merge(combined), "bases", "upto", upto)
         return upto

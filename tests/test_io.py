@@ -97,7 +97,7 @@ def test_snapshot_refresh_survives_a_stop(spark, tmp_path):
     with pytest.raises(RuntimeError):
         snap.refresh(t.sales, t.outlets, t.catalog, cuts[1])
     snap._write_summaries = original
-    assert snap.latest().cut == cuts[0]
+    assert snap.latest().cut == snapshot.utc_micros(cuts[0])
     _assert_snapshot(snap, t, cuts[0])
 
     snap.refresh(t.sales, t.outlets, t.catalog, cuts[1])
