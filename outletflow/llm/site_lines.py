@@ -24,7 +24,7 @@ LEAST_PAGES = 5
 
 
 def _bare(line: Column) -> Column:
-    return F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    return F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
 
 
 def _key(line: Column) -> Column:
