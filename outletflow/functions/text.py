@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,31 @@ def month_number(c: str | Column) -> Column:
     return expr
 
 
+def month_index(year: str | Column, month: Column) -> Column:
+    """Months since the start of year 0, as a long, for a month's number 1 to 12."""
+    return _col(year).cast("bigint") * 12 + month - 1
+
+
+def index_year(index: str | Column) -> Column:
+    """The year of a month_index."""
+    return F.floor(_col(index) / 12).cast("int")
+
+
+def index_month_name(index: str | Column) -> Column:
+    """The English month name of a month_index."""
+    return F.element_at(F.array(*map(F.lit, MONTH_NAMES)), (F.pmod(_col(index), F.lit(12)) + 1).cast("int"))
+
+
+def readable_month(c: str | Column) -> Column:
+    """The month name that text stands for, else NULL. The text may be the name
+    or its first three or more letters, in either case, with white space around."""
+    lower = F.translate(F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r\u00a0")), ascii_uppercase, ascii_lowercase)
+    return F.coalesce(*[
+        F.when((F.length(lower) >= 3) & F.lit(name.lower()).startswith(lower), F.lit(name))
+        for name in MONTH_NAMES
+    ])
+
+
 def month_name_of(date: Column) -> Column:
     """Full English month name of a date (``monthname`` gives only ``Jan``)."""
     return F.date_format(date, "MMMM")

@@ -13,13 +13,17 @@ import uuid
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outletflow.plans import (
     code_groups,
+    curation,
     drilldown,
     params,
+    planning,
     quality,
     reconcile,
+    reporting,
     reports,
     summaries,
     trends,
@@ -27,6 +31,7 @@ from outletflow.plans import (
 from outletflow.schemas import Tables
 from outletflow.session import checkpoint_folder
 from outletflow.sources import jdbc
+from outletflow.sources.snapshot import SUMMARIES, SummarySnapshot
 
 
 def _new_folder(spark: SparkSession, name: str) -> str:
@@ -282,6 +287,17 @@ def dispatch_line_validation(spark: SparkSession, folder: str,
                                   quarantine or _new_folder(spark, "dispatch-quarantine"))
 
 
+def curated_sales_table(spark: SparkSession, folder: str, table: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """Usable sales lines, each once, written to ``table``; the others to ``quarantine``."""
+    sales = Tables(spark, folder).sales
+    quality.store_rejected(curation.unusable_sales(sales), quarantine or _new_folder(spark, "unusable-sales"))
+    path = table or _new_folder(spark, "curated-sales")
+    curated = curation.curated_sales(sales)
+    curated.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(curated.schema).parquet(path)
+
+
 def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines stored more than once, with their number of copies."""
     return quality.duplicate_sales_lines(Tables(spark, folder).sales)
@@ -350,13 +366,80 @@ def approx_distinct_skus_by_tag_month(spark: SparkSession, folder: str) -> DataF
 
 def product_code_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of product codes linked by appearing together on a line."""
-    from outletflow.session import checkpoint_folder
-
     checkpoint_folder(spark)
     t = Tables(spark, folder)
     return code_groups.product_code_groups(t.sales, t.dispatches, t.catalog)
 
 
+def saved_month_drill_down(spark: SparkSession, folder: str, year: int = params.YEAR,
+                           month: str = params.MONTH, snapshot: str | None = None) -> DataFrame:
+    """One sales month's rows of all saved summaries. With a ``snapshot`` folder
+    that holds them, no sales line is read; otherwise they are saved first."""
+    saved = SummarySnapshot(spark, snapshot or _new_folder(spark, "summaries"))
+    if saved.latest() is None:
+        t = Tables(spark, folder)
+        saved.build(t.sales, t.outlets, t.catalog)
+    return saved.month_rows(year, month).select(
+        "summary", "id", "partner_tag", "name", "year", "month", "partner_sku", "sku", "division",
+        "sku_unique_count", "total_quantity", "total_value")
+
+
+def snapshot_retention(spark: SparkSession, folder: str,
+                       cuts: tuple[dt.datetime, ...] = params.SNAPSHOT_CUTS,
+                       keep: int = params.SNAPSHOTS_KEPT) -> DataFrame:
+    """Saves the summaries at rising load-time cuts, keeps the latest versions
+    only, and returns what those hold."""
+    t = Tables(spark, folder)
+    saved = SummarySnapshot(spark, _new_folder(spark, "versions"))
+    for cut in cuts:
+        saved.refresh(t.sales, t.outlets, t.catalog, cut)
+    totals = None
+    for version in saved.keep_latest(keep):
+        for table in SUMMARIES:
+            total = saved.read(table, version).agg(
+                F.timestamp_micros(F.lit(version.cut)).alias("cut"),
+                F.lit(table).alias("summary"),
+                F.count(F.lit(1)).alias("row_count"),
+                F.coalesce(F.sum("total_value"), F.lit(0)).cast("bigint").alias("total_value"))
+            totals = total if totals is None else totals.unionByName(total)
+    return totals
+
+
+def sales_reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each sales month was reported after each month of waiting."""
+    return reporting.sales_reporting_completeness(Tables(spark, folder).sales)
+
+
+def outlet_reporting_gaps(spark: SparkSession, folder: str, year: int = params.DUE_YEAR,
+                          month: str = params.DUE_MONTH) -> DataFrame:
+    """Runs of months that outlets didn't report, up to the month now due."""
+    return reporting.outlet_reporting_gaps(Tables(spark, folder).sales, year, month)
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes ranked by value and classed by the share they carry."""
+    checkpoint_folder(spark)
+    return planning.product_abc_classes(Tables(spark, folder).sales)
+
+
+def assortment_suggestions(spark: SparkSession, folder: str, top: int = params.SUGGESTIONS) -> DataFrame:
+    """Products that sell well across an outlet's tag but that it never had."""
+    t = Tables(spark, folder)
+    return planning.assortment_suggestions(t.sales, t.dispatches, t.outlets, t.catalog, top)
+
+
+def partner_code_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncatalogued sales lines with the catalog product they likely mean."""
+    t = Tables(spark, folder)
+    return planning.partner_code_resolution(t.sales, t.catalog)
+
+
+def outlet_sales_forecast(spark: SparkSession, folder: str, year: int = params.FORECAST_YEAR,
+                          month: str = params.FORECAST_MONTH) -> DataFrame:
+    """Each outlet's monthly units for a year ahead, beside the real ones."""
+    return planning.outlet_sales_forecast(Tables(spark, folder).sales, year, month)
+
+
 def sales_trend_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each tag's monthly totals beside the previous calendar month's."""
     return trends.sales_trend_by_tag_month(rollup_tag_month(spark, folder))

@@ -14,3 +14,10 @@ LATE_DAYS = 31
 PAGE_COLUMN = "total_value"
 PAGE_DESCENDING = True
 PAGE = 0
+DUE_YEAR = 2026
+DUE_MONTH = "March"
+SUGGESTIONS = 10
+FORECAST_YEAR = 2025
+FORECAST_MONTH = "January"
+SNAPSHOT_CUTS = tuple(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (2023, 2024, 2025, 2026))
+SNAPSHOTS_KEPT = 2

@@ -15,10 +15,15 @@ folders for the others, so its cost follows the new lines, not the history.
 A version becomes visible only when its row is appended to the commit log,
 after every table is written: readers never see a half-written snapshot, and
 a run that stops part way leaves an uncommitted folder that no reader looks
-at. Folders are never overwritten or deleted, and the processed load-time
+at. Folders are never overwritten, and the processed load-time
 cut advances only with a commit, so a restarted refresh neither skips nor
 double-counts a line. One writer at a time is assumed.
 
+``keep_latest`` retires outdated versions, noted in ``<root>/_retired``, and
+deletes their data: the year folders that no kept version lists, and the new
+lines' cubes that are merged by now. It deletes only what the same
+SummarySnapshot object wrote; folders of earlier runs stay.
+
 Refreshes merge the cube of newly loaded lines into the saved cube and
 recompute only the (outlet id, year, month) groups the new lines touch; late
 lines for old months update those months. A change of the outlet master or
@@ -34,7 +39,7 @@ import uuid
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +114,11 @@ def _partition_name(year: int | None) -> str:
     return f"year={NULL_PARTITION if year is None else year}"
 
 
+def _as_commit(row: Row) -> Commit:
+    return Commit(row["version"], row["folder"], row["cut"], row["fingerprint"],
+                  dict(row["parts"] or {}), dict(row["schemas"] or {}), row["batch_id"])
+
+
 class SummarySnapshot:
     """The versioned summaries under ``root`` (a folder every executor can
     reach)."""
@@ -116,25 +126,33 @@ class SummarySnapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_folders: set[str] = set()  # written by this object and not deleted since
 
     # -- reading -----------------------------------------------------------
 
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def latest(self) -> Commit | None:
-        """The newest committed version, or None before the first build."""
+    def _log(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """A log under the root; empty before its first entry."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path())
-        except Exception as err:  # no commit log yet
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+                return self.spark.createDataFrame([], schema)
             raise
-        row = log.orderBy(F.col("version").desc()).limit(1).first()
-        if row is None:
-            return None
-        return Commit(row["version"], row["folder"], row["cut"], row["fingerprint"],
-                      dict(row["parts"] or {}), dict(row["schemas"] or {}), row["batch_id"])
+
+    def _commits(self) -> DataFrame:
+        """Commit rows of the versions that aren't retired."""
+        retired = self._log("_retired", "folder string")
+        return self._log("_commits", COMMIT_SCHEMA).join(retired, "folder", "left_anti")
+
+    def latest(self) -> Commit | None:
+        """The newest committed version, or None before the first build."""
+        rows = self._commits().orderBy(F.col("version").desc()).limit(1).collect()
+        return _as_commit(rows[0]) if rows else None
+
+    def versions(self) -> list[Commit]:
+        """All committed versions that aren't retired, the latest cut first."""
+        rows = self._commits().collect()  # one row for each version
+        return sorted(map(_as_commit, rows), key=lambda c: (c.cut is not None, c.cut, c.version), reverse=True)
 
     def _read_parts(self, commit: Commit, table: str,
                     only: set[str] | None = None) -> DataFrame:
@@ -164,6 +182,46 @@ class SummarySnapshot:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
         return self._read_parts(commit, table)
 
+    def month_rows(self, year: int, month: str) -> DataFrame:
+        """The saved summaries' rows of one sales month, for every outlet and
+        tag, labelled with their summary. Columns that a summary lacks are NULL.
+        Reads that year's folders only."""
+        commit = self.latest()
+        if commit is None:
+            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        rows = None
+        for table in SUMMARIES:
+            saved = self._read_parts(commit, table, only={_partition_name(year)}).where(F.col("month") == month)
+            if "id" in saved.columns:
+                saved = saved.withColumn("id", F.col("id").cast("string"))
+            saved = saved.select(F.lit(table).alias("summary"), "*")
+            rows = saved if rows is None else rows.unionByName(saved, allowMissingColumns=True)
+        return rows
+
+    # -- retention ---------------------------------------------------------
+
+    def keep_latest(self, count: int) -> list[Commit]:
+        """Retires all versions but the ``count`` with the latest cuts and
+        deletes data that only they used. Returns the kept versions.
+
+        Retired versions leave the list before their data goes, so a reader
+        finds only whole ones; a call that was stopped can be repeated."""
+        versions = self.versions()
+        kept, outdated = versions[:count], versions[count:]
+        if outdated:
+            self.spark.createDataFrame([(c.folder,) for c in outdated], "folder string").coalesce(1).write.mode(
+                "append").parquet(f"{self.root}/_retired")
+        used = {path for c in kept for years in c.parts.values() for path in years.values()}
+        for path in sorted(self._own_folders - used):
+            self._delete(path)
+            self._own_folders.discard(path)
+        return kept
+
+    def _delete(self, path: str) -> None:
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
     # -- writing -----------------------------------------------------------
 
     def _new_folder(self, version: int) -> str:
@@ -182,6 +240,7 @@ class SummarySnapshot:
         for f in files:
             directory = f.rsplit("/", 1)[0]
             written[directory.rsplit("/", 1)[1]] = directory
+        self._own_folders.update(written.values())
         parts.setdefault(table, {}).update(written)
 
     def _commit(self, version: int, folder: str, cut: int | None, fingerprint: str,
@@ -190,7 +249,7 @@ class SummarySnapshot:
         row = [(version, folder, cut, fingerprint, full_build,
                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parts, schemas, batch_id)]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._commits_path()
+            f"{self.root}/_commits"
         )
         return Commit(version, folder, cut, fingerprint, parts, schemas, batch_id)
 
@@ -233,6 +292,7 @@ class SummarySnapshot:
             # Written once: the new lines are scanned a single time however
             # often the delta is used below.
             code_cube(new_lines).write.mode("errorifexists").parquet(f"{folder}/delta_cube")
+            self._own_folders.add(f"{folder}/delta_cube")
             delta = self.spark.read.parquet(f"{folder}/delta_cube")
             # At most one value per sales year: a handful of rows.
             touched_years = {_partition_name(r[0])
