@@ -60,6 +60,17 @@ def test_a_line_is_boilerplate_on_its_own_site_only(spark):
     assert site_lines.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_a_text_that_a_site_holds_many_times_is_not_boilerplate(spark):
+    rng = random.Random(5)
+    lines = [prose(rng, 12, 5000) for _ in range(40)]
+    rows = [(k, "a", f"Menu\n{prose(rng, 60, 5000)}\nLegal", "x") for k in range(60)]
+    for k in range(30):  # a third of the pages, half of them with a word changed here and there
+        copy = [f"new{k} {x}" if k % 2 and rng.random() < 0.05 else x for x in lines]
+        rows.append((100 + k, "a", "\n".join(["Menu", *copy, "Legal"]), "x"))
+    text = {r.doc_id: r.text for r in site_lines.drop_boilerplate(spark.createDataFrame(rows, DOC)).collect()}
+    assert text == {k: "\n".join(t.split("\n")[1:-1]) for k, _, t, _ in rows}
+
+
 def brute_groups(texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
