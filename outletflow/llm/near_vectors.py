@@ -6,9 +6,11 @@ into blocks. Within each block, a flat graph links every vector to near ones in
 different directions: a neighbour is pruned if another neighbour already leads
 to it. A vector's adjacency lists from all its shards are united.
 
-Every vector then searches all blocks of its shards. The search starts at the
-block's medoid, walks greedily to the nearest vectors, and from there expands
-as long as it finds vectors in range. Similarities are checked in double
+Every vector then searches all blocks of its shards. A large group of near
+vectors can fill the lists of its members, so that no link leads out or in. The
+search therefore starts at the medoid of every connected part of the block's
+graph, and of every large group within a part. It walks greedily to the nearest
+vectors, and from there expands as long as it finds vectors in range. Similarities are checked in double
 precision before a link counts. Links are summed up where they are found, as
 counts and as trees that connect what is linked, never written out as pairs.
 
@@ -67,15 +69,30 @@ def pruned_neighbours(rows: np.ndarray, seed: int = 5) -> np.ndarray:
     return chosen
 
 
+def search_starts(rows: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The medoids of all connected parts of the graph, and of the parts with
+    over DEGREE vectors that stay connected by links of EXPAND_COSINE or more."""
+    at, k = np.nonzero(links >= 0)
+    to = links[at, k]
+    near = np.einsum("ij,ij->i", rows[at], rows[to]) >= EXPAND_COSINE
+    starts = set()
+    for a, b, least in ((at, to, 1), (at[near], to[near], DEGREE + 1)):
+        _, part, size = np.unique(connect(a, b, len(rows)), return_inverse=True, return_counts=True)
+        for p in np.flatnonzero(size >= least):
+            members = np.flatnonzero(part == p)
+            starts.add(int(members[(rows[members] @ rows[members].mean(axis=0)).argmax()]))
+    return np.array(sorted(starts))
+
+
 def range_search(queries: np.ndarray, rows: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, row) with a cosine of LEAST_COSINE or more that the search
     finds. ``links`` has the indices of each row's neighbours, padded with -1."""
     n = len(rows)
     seen = np.full((len(queries), n), -np.inf)
     fresh = np.zeros((len(queries), n), bool)
-    medoid = int((rows @ rows.mean(axis=0)).argmax())
-    seen[:, medoid] = queries @ rows[medoid]
-    fresh[:, medoid] = True
+    starts = search_starts(rows, links)
+    seen[:, starts] = queries @ rows[starts].T
+    fresh[:, starts] = True
     while True:
         reach = np.partition(seen, n - BEAM, axis=1)[:, n - BEAM] if n > BEAM else np.full(len(queries), -np.inf)
         at, node = np.nonzero(fresh & (seen >= np.minimum(reach, EXPAND_COSINE)[:, None]))

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -60,6 +61,24 @@ def test_recall_with_several_shards(spark, monkeypatch):
     assert near_vectors.near_vector_groups(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("groups, size, others", [(2, 100, 0), (3, 300, 0), (3, 300, 90)])
+def test_search_reaches_every_large_group(groups, size, others):
+    rng = np.random.default_rng(8)
+    # All members of a group are about as far from each other, so none prunes another.
+    centres = near_vectors.unit_rows(list(rng.normal(size=(groups, 256)))).repeat(size, axis=0)
+    rows = near_vectors.unit_rows([*(centres + 0.0075 * rng.normal(size=centres.shape)), *rng.normal(size=(others, 256))])
+    chosen = near_vectors.pruned_neighbours(rows)
+    lists = [set(found[found >= 0].tolist()) for found in chosen]
+    for k, found in enumerate(chosen):
+        for other in found[found >= 0]:
+            lists[other].add(k)
+    links = np.full((len(rows), max(map(len, lists))), -1)
+    for row, found in zip(links, lists):
+        row[:len(found)] = sorted(found)
+    found, _ = near_vectors.range_search(rows, rows, links)
+    assert len(found) >= 0.99 * (rows @ rows.T >= near_vectors.LEAST_COSINE).sum()
+
+
 @given(st.text(alphabet="\\#: ATasintx</ur>\n", max_size=40) | st.lists(
     st.sampled_from(["\\", "### Assistant:", "</turn>", " ", "### Role:", "x", "\\\\"])).map("".join))
 def test_escaping_is_reversible_and_hides_control_strings(text):
