@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 20
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"(?:\b(?:class|id|role)\s*=\s*)(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -39,12 +40,18 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 #: Elements that never belong to an article.
 _OTHER = {"nav", "footer", "aside", "form", "button", "select", "svg", "canvas", "object", "audio", "video",
           "dialog", "menu", "head", *_RAW}
-#: Words in a class, id or role that say the same of any element.
-_OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|"
-    r"gdpr|notice|notification|alert|popup|modal|newsletter|subscribe|subscription|comments?|replies|respond|disqus|"
-    r"sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|site-header|page-header|masthead|share|"
-    r"sharing|social|related|recommended|widget|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+#: Names that say the same of any element, as its role, id or one of its classes.
+_OTHER_WORDS = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
+    "notice notification alert popup modal newsletter subscribe subscription comment comments replies respond disqus "
+    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead share sharing social related recommended "
+    "widget complementary contentinfo search".split())
+_OTHER_NAMES = {"side-bar", "site-header", "page-header"}
+#: Words that such a name may have besides. Any other word makes it a name of something else, like has-sidebar.
+_PLACE_WORDS = set(
+    "area articles bar block bottom box button buttons container form global inner items left link links list main mobile "
+    "outer page panel posts primary right secondary section site slot stories top wrap wrapper".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: A start tag of these ends an open paragraph.
 _ENDS_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form",
            "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section",
@@ -58,6 +65,7 @@ _HOLDERS = {"ul", "ol", "dl", "table", "article", "main", "body", "section", "di
 class Element:
     tag: str
     other: bool = False
+    named: bool = False  # other by its names only
     parts: list = field(default_factory=list)  # texts and elements in order
     digest: int = 0
 
@@ -66,6 +74,22 @@ class Element:
         self.digest = xxh3_64_intdigest("\0".join([self.tag, *held]).encode("utf-8", "surrogatepass")) >> 1
 
 
+@lru_cache(65536)
+def _names_other(name: str) -> bool:
+    words = re.split("[-_]+", name.strip("-_"))
+    return name in _OTHER_NAMES or (
+        any(x in _OTHER_WORDS for x in words)
+        and all(x in _OTHER_WORDS or x in _PLACE_WORDS or x.isdigit() for x in words))
+
+
+def _is_named_other(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the element's names say that it isn't part of an article. Ids of
+    headings, and of sections in an article, are made from their titles."""
+    read = {"class", "role"} if tag in _HEADINGS or in_article and tag == "section" else {"class", "role", "id"}
+    return any(_names_other(name) for key, a, b, c in _ATTRIBUTE.findall(attributes) if key.lower() in read
+               for name in (a or b or c).lower().split())
+
+
 def parse(page: str | None) -> Element:
     """The tree of a whole page. Tags may be left open, as browsers allow; what
     isn't a tag is text."""
@@ -96,8 +120,9 @@ def parse(page: str | None) -> Element:
                     close(k)
                 elif stack[k].tag in _HOLDERS:
                     break
-        named = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])) if match[3] else ""
-        element = Element(tag, tag in _OTHER or bool(named and _OTHER_NAMES.search(named)))
+        named = tag not in _OTHER and bool(match[3]) and _is_named_other(
+            tag, match[3], any(x.tag == "article" for x in stack))
+        element = Element(tag, named or tag in _OTHER, named)
         stack[-1].parts.append(element)
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
@@ -121,11 +146,32 @@ def _articles(element: Element, tags: tuple[str, ...]) -> list[Element]:
     return found
 
 
+def _uncover(root: Element, tag: str) -> None:
+    """Takes the only element of a kind, and all that hold it, for part of the
+    page's text, whatever the names of its holders say."""
+    found, waiting = [], [(root, ())]
+    while waiting:
+        x, holders = waiting.pop()
+        if x.tag == tag and not x.other:
+            found.append(holders)
+        elif x.named or not x.other:
+            inside = (*holders, x) if x.named else holders
+            waiting += [(y, inside) for y in x.parts if isinstance(y, Element)]
+    if len(found) == 1:
+        for x in found[0]:
+            x.other = False
+
+
 def article_elements(page: str | None) -> list[Element]:
     """Where the main text is: the articles, else the main element, else all
     but the page's header."""
     root = parse(page)
-    if found := _articles(root, ("article",)) or _articles(root, ("main",)):
+    _uncover(root, "main")
+    if found := _articles(root, ("article",)):
+        return found
+    # A single article in something named otherwise may be a teaser, so what stands around it is kept too.
+    _uncover(root, "article")
+    if found := _articles(root, ("main",)):
         return found
     for x in _articles(root, ("header",)):
         x.other = True
@@ -145,8 +191,8 @@ def element_hashes(page: str | None) -> list[int]:
 
 
 def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The blocks of the main text in page order, one a line, without elements
-    whose hash is in ``template``. Character references are decoded, and white
+    """The blocks of the main text in page order, with an empty line between
+    them, without elements whose hash is in ``template``. Character references are decoded, and white
     space in a block becomes one space."""
     blocks: list[list[str]] = [[]]
     waiting: list = list(reversed(article_elements(page)))
@@ -167,7 +213,7 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
             blocks.append([])
             waiting += [None, *reversed(x.parts)]
     lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n\n".join(line for line in lines if line)
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))

@@ -45,12 +45,27 @@ def test_main_text_leaves_out_what_is_not_the_article():
     <p>One<br>two &lt;b&gt; <b>bold</b>\n\t text<p>Open <script>var t="</p>";</script>end<ul><li>a<li>b</ul>
     <div class=ad>Buy</div><form>Name</form><aside>Side</aside>1 < 2 </article>
     <section id="comments"><article class="comment"><p>First!</p></article></section><footer>(c)</footer></body>"""
-    assert page_text.main_text(page) == "Big & small\nOne two <b> bold text\nOpen end\na\nb\n1 < 2"
-    assert page_text.main_text("<header>Site</header><p>No article<p>at all") == "No article\nat all"
+    assert page_text.main_text(page) == "Big & small\n\nOne two <b> bold text\n\nOpen end\n\na\n\nb\n\n1 < 2"
+    assert page_text.main_text("<header>Site</header><p>No article<p>at all") == "No article\n\nat all"
     assert page_text.main_text("just text") == "just text"
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content-sidebar-wrap"><article><p>Story</article></div>', "Story"),
+    ('<div class="content has-sidebar"><article><p>Story</article></div>', "Story"),
+    ('<div class="sidebar"><main><p>Story</main></div><p>Rest', "Story"),
+    ('<div class="widget"><article><p>Story</article></div>', "Story"),
+    ('<p>Story<div class="related"><article>One</article><article>Two</article></div>', "Story"),
+    ('<article><section id="related-work"><h2 id="social-impact">Impact</h2><p>Work</section></article>', "Impact\n\nWork"),
+    ('<article><section id="related"><h2 id="search">Search</h2></section></article>', "Search"),
+    ('<article><p>See <a href="/p?id=search-5" title="class=ad">this</a></article>', "See this"),
+    ('<article><p>Story<div class="box related-posts">More</div><div id=share-buttons>Share</div></article>', "Story"),
+])
+def test_only_whole_names_tell_what_is_not_the_article(page, text):
+    assert page_text.main_text(page) == text
+
+
 def test_elements_that_recur_on_a_host_are_template(spark):
     rows = [(k, f"http://a.com/{k}", f"<article><p>Story {k}</p><div><p>Read</p><p>more</p></div></article>", "x")
             for k in range(30)]
@@ -58,7 +73,7 @@ def test_elements_that_recur_on_a_host_are_template(spark):
     pages = spark.createDataFrame(rows, PAGE)
     found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
     assert found[7] == "Story 7"
-    assert (found[100], found[101]) == ("Read\nmore", "")
+    assert (found[100], found[101]) == ("Read\n\nmore", "")
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
