@@ -4,11 +4,14 @@ Only how many pieces there are of each length matters for how they combine, so
 the packing is planned on that histogram, whose size doesn't depend on the
 corpus. The plan is a configuration linear program: a configuration is a
 combination of lengths that fits into one sequence, and the program covers all
-pieces with as few configurations as it can. Multiplicative weights solve it:
-lengths that lag behind gain price, and a knapsack by dynamic programming
-finds the configurations worth most at these prices. The solution is then
-rounded to whole sequences, and the few pieces left over go where they fit
-best.
+pieces with as few configurations as it can. One greedy pass, or putting the
+longest pieces first where they fit best, often fills all sequences; nothing
+can be better then. Else multiplicative weights solve the program: in many small
+steps, lengths that lag behind gain price exponentially, and a knapsack by
+dynamic programming finds the configurations worth most at these prices. The
+prices also give a bound that no packing can beat, which tells when to stop. The
+solution is then rounded to whole sequences, and the few pieces left over go
+where they fit best.
 
 Every piece then finds its place from its rank among pieces of its length.
 Ranks come from counts over small groups, so no task holds a whole length.
@@ -30,6 +33,10 @@ SEQUENCE_TOKENS = 2048
 DOCUMENT_END = 0
 #: Groups in which pieces of one length are counted.
 RANK_GROUPS = 1024
+#: A packing is good enough this near to a bound that none can beat.
+TOLERANCE = 0.002
+#: Small steps at one set of configurations, and how often new ones are looked for.
+STEPS, SEARCHES = 4000, 20
 
 
 def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,8 +51,8 @@ def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[n
     return best, pick
 
 
-def solve_configurations(counts: dict[int, int], capacity: int,
-                         rate: float = 0.05) -> dict[tuple[int, ...], float]:
+def greedy_configurations(counts: dict[int, int], capacity: int,
+                          rate: float = 0.05) -> dict[tuple[int, ...], float]:
     """Fractional uses of configurations (sorted lengths) that together hold
     the pieces in ``counts``, by length, once.
 
@@ -81,23 +88,87 @@ def solve_configurations(counts: dict[int, int], capacity: int,
     return used
 
 
-def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
-    """Configurations and how many sequences use each; together they hold every
-    piece in ``counts`` once."""
-    left = Counter({n: c for n, c in counts.items() if c > 0})
-    if not left:
-        return []
-    plan: Counter[tuple[int, ...]] = Counter()
-    used = solve_configurations(left, capacity)
+def _cover(uses: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often to use each configuration (a row of ``uses``: pieces by length)
+    to cover ``number`` pieces, and the average price of a piece by length."""
+    shares = uses / number
+    steps = 1 / shares.max(axis=1)  # a use that covers a length whole
+    by_length, of = np.ascontiguousarray(shares.T), [np.flatnonzero(x) for x in uses]
+    covered, times, total = np.zeros(len(number)), np.zeros(len(uses)), np.zeros(len(number))
+    rate = (np.log(len(number) + 1) / STEPS) ** 0.5 * 2
+    for step in range(STEPS):
+        if step % 50 == 0:  # in between, only what the last step covered is priced anew
+            prices = np.exp(-rate * (covered - covered.min()))
+            base, worth = covered.min(), shares @ prices
+        total += prices / prices.sum()
+        best = int(worth.argmax())
+        held = of[best]
+        covered[held] += steps[best] * shares[best, held]
+        times[best] += steps[best]
+        after = np.exp(-rate * (covered[held] - base))
+        worth += (after - prices[held]) @ by_length[held]
+        prices[held] = after
+    return times / max(covered.min(), 1e-9), total / STEPS / number
+
+
+def solve_configurations(counts: dict[int, int], capacity: int,
+                         known: list[tuple[int, ...]]) -> tuple[dict[tuple[int, ...], float], float]:
+    """Fractional uses of configurations (sorted lengths) that together hold
+    the pieces in ``counts``, by length, and the least number of sequences that
+    any packing needs. ``known`` configurations hold every length."""
+    lengths = np.array(sorted(counts))
+    number = np.array([counts[n] for n in lengths], float)
+    pool = dict.fromkeys(known)
+    used, least = {}, float(lengths @ number) / capacity
+    for _ in range(SEARCHES):
+        uses = np.zeros((len(pool), len(lengths)))
+        for row, x in zip(uses, pool):
+            np.add.at(row, np.searchsorted(lengths, x), 1)
+        times, prices = _cover(uses, number)
+        if not used or times.sum() < sum(used.values()):
+            used = {x: float(t) for x, t in zip(pool, times) if t > 0}
+        best, pick = _knapsack(lengths, prices, capacity)
+        least = max(least, float(prices @ number / best[capacity]))
+        tried = set(pool)
+        pool = dict.fromkeys([*used, *(x for x, t in zip(pool, times) if t > 0)])
+        for first in (-1, *range(len(lengths))):  # the best of all, and the best with each length
+            chosen, room = ([], capacity) if first < 0 else ([first], capacity - int(lengths[first]))
+            while pick[room] >= 0:
+                chosen.append(int(pick[room]))
+                room -= int(lengths[chosen[-1]])
+            pool[tuple(sorted(int(lengths[k]) for k in chosen))] = None
+        if tried.issuperset(pool) or sum(used.values()) <= (1 + TOLERANCE) * least:
+            break
+    return used, least
+
+
+def _rounded(counts: Counter[int], used: dict[tuple[int, ...], float], capacity: int,
+             up: bool) -> Counter[tuple[int, ...]]:
+    """Whole uses of configurations, rounded ``up`` or down, and the rest where it fits best."""
+    left, plan = Counter(counts), Counter()
     # Full configurations first, often used ones before rare ones.
     for lengths, times in sorted(used.items(), key=lambda x: (-sum(x[0]), -x[1], x[0])):
         uses = Counter(lengths)
-        whole = min(int(np.ceil(times - 1e-9)), *(left[n] // k for n, k in uses.items()))
+        whole = min(int(np.ceil(times - 1e-9) if up else times + 1e-9), *(left[n] // k for n, k in uses.items()))
         if whole > 0:
             plan[lengths] += whole
             left -= Counter({n: k * whole for n, k in uses.items()})
     plan.update(_best_fit(left, capacity))
-    return sorted(plan.items(), reverse=True)
+    return plan
+
+
+def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
+    """Configurations and how many sequences use each; together they hold every
+    piece in ``counts`` once."""
+    left = Counter({n: c for n, c in counts.items() if c > 0})
+    if not left:
+        return []
+    plans = [_rounded(left, greedy_configurations(left, capacity), capacity, True), _best_fit(left, capacity)]
+    fewest = max(sum(n * c for n, c in left.items()) / capacity, sum(c for n, c in left.items() if 2 * n > capacity))
+    if min(p.total() for p in plans) > np.ceil((1 + TOLERANCE) * fewest):
+        used, _ = solve_configurations(left, capacity, [x for p in plans for x, times in p.items() if times])
+        plans += [_rounded(left, used, capacity, up) for up in (True, False)]
+    return sorted(((x, times) for x, times in min(plans, key=Counter.total).items() if times), reverse=True)
 
 
 def _best_fit(counts: Counter[int], capacity: int) -> Counter[tuple[int, ...]]:

@@ -73,6 +73,17 @@ def test_plan_holds_every_piece_once(counts):
     assert used <= 2 * sum(n * c for n, c in counts.items()) / 64 + 1
 
 
+@pytest.mark.parametrize("counts, fewest", [
+    ({648: 3000, 700: 3000, 1300: 3000}, 4000),  # 1300 + 700, and 648 three times
+    ({700: 6000, 648: 3000, 1300: 3000, 748: 3000}, 6000),  # these and the next fill every sequence
+    ({1100: 2000, 500: 2000, 448: 2000, 900: 4000, 248: 2000}, 4000),
+    ({1025: 500, 1023: 500}, 500),
+])
+def test_few_dominant_lengths_take_as_few_sequences_as_possible(counts, fewest):
+    used = sum(times for _, times in sequence_packing.plan_sequences(counts, 2048))
+    assert fewest <= used <= 1.005 * fewest
+
+
 def test_pieces_lie_in_sequences_without_gaps(spark):
     rng = random.Random(4)
     texts = {k: " ".join(f"{rng.choice('abcdef')}x" for _ in range(rng.choice([0, 1, 9, 70, 200]))) for k in range(300)}
