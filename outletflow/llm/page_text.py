@@ -4,7 +4,8 @@ A page is parsed into elements. Parts that name themselves as something else
 than the article (navigation, forms, adverts, comments ...) are left out.
 Sites also have templates that nothing names: every remaining element, with
 all it holds, is hashed, Spark counts for each host on how many pages a hash
-occurs, and elements found on most pages of their host are left out too.
+occurs, and elements found on most pages of their host are left out too. Copies
+of an article count once, so that repeated pages don't make it a template.
 
 A host's list of template hashes is short whatever its number of pages: with n
 elements a page, at most n / TEMPLATE_SHARE hashes can pass.
@@ -24,9 +25,10 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from outletflow.llm.host_reputation import url_host
+from outletflow.llm.recurring import recurring_items
 from outletflow.llm.staging import stage
 
-#: An element is template if over half of its host's pages have it, and 20 at least.
+#: An element is template if over half of its host's distinct articles have it, and 20 at least.
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 20
 
@@ -221,6 +223,12 @@ def _hashes(pages: pd.Series) -> pd.Series:
     return pages.map(element_hashes, na_action=None)
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _held(pages: pd.Series, hashes: pd.Series) -> pd.Series:
+    return pd.Series([sorted(set(element_hashes(page)).intersection(some)) for page, some in zip(pages, hashes)],
+                     dtype=object)
+
+
 @F.pandas_udf(T.StringType())
 def _text(pages: pd.Series, templates: pd.Series) -> pd.Series:
     return pd.Series([main_text(page, frozenset(() if template is None else template))
@@ -229,17 +237,24 @@ def _text(pages: pd.Series, templates: pd.Series) -> pd.Series:
 
 def host_templates(pages: DataFrame, url: str = "url", page: str = "html", share: float = TEMPLATE_SHARE,
                    least_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """``host`` and ``template``: hashes of elements on over ``share`` of the
-    host's pages. Hosts without any are left out."""
+    """``host`` and ``template``: hashes of elements in over ``share`` of the
+    host's distinct articles. Hosts without any are left out."""
     rows = pages.select(url_host(F.col(f"`{url}`")).alias("host"), _hashes(F.col(f"`{page}`")).alias("found"))
     # Each page also adds one null, which counts the pages of its host.
     counted = rows.select("host", F.explode(F.concat(
         F.array(F.lit(None).cast("long")), F.coalesce("found", F.array().cast("array<bigint>")))).alias("hash"))
     counted = stage(counted.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("pages"))
                     .where(F.col("pages") >= least_pages), "page-elements")
-    totals = counted.where("hash is null").select("host", F.col("pages").alias("total"))
-    return counted.where("hash is not null").join(totals, "host").where(
-        F.col("pages") > share * F.col("total")).groupBy("host").agg(F.collect_list("hash").alias("template"))
+    totals = counted.where("hash is null").select(F.col("host").alias("site"), F.col("pages").alias("total"))
+    common = stage(
+        counted.where("hash is not null").join(totals, F.col("host") == F.col("site"))
+        .where(F.col("pages") > share * F.col("total"))
+        .groupBy("site").agg(F.collect_list("hash").alias("hashes")), "page-common")
+    html_of = pages.select(url_host(F.col(f"`{url}`")).alias("site"), F.col(f"`{page}`").alias("html"))
+    holding = html_of.join(common, "site").select(
+        "site", _text("html", F.lit(None).cast("array<bigint>")).alias("text"), _held("html", "hashes").alias("found"))
+    return recurring_items(holding.where(F.size("found") > 0), totals, share, least_pages).select(
+        F.col("site").alias("host"), F.col("items").alias("template"))
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:

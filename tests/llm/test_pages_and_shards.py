@@ -70,8 +70,14 @@ def test_elements_that_recur_on_a_host_are_template(spark):
     rows = [(k, f"http://a.com/{k}", f"<article><p>Story {k}</p><div><p>Read</p><p>more</p></div></article>", "x")
             for k in range(30)]
     rows += [(100, "http://b.com/", "<article><div><p>Read</p><p>more</p></div></article>", "x"), (101, None, None, None)]
+    # A mirror that shows one article on most of its pages, with a new date on each.
+    tale = [" ".join(f"w{20 * k + j}" for j in range(20)) for k in range(8)]
+    rows += [(200 + k, f"http://c.com/{k}", "<article>" + "".join(f"<p>{x}</p>" for x in [*tale, f"Day {k}"]) + "</article>", "x")
+             for k in range(40)]
+    rows += [(300 + k, f"http://c.com/x{k}", f"<article><p>Note {k}</p></article>", "x") for k in range(10)]
     pages = spark.createDataFrame(rows, PAGE)
     found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert found[203] == "\n\n".join([*tale, "Day 3"])
     assert found[7] == "Story 7"
     assert (found[100], found[101]) == ("Read\n\nmore", "")
     assert page_text.extract_text(pages.limit(0)).count() == 0
