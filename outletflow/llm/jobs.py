@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletflow.llm import (host_reputation, near_text, near_vectors, page_text, quality_rules, sequence_packing,
+from outletflow.llm import (host_reputation, language_id, near_text, near_vectors, page_text, quality_rules, sequence_packing,
                             shard_table, site_lines, source_mix)
 from outletflow.llm.staging import stage
 
@@ -117,3 +117,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_text.near_duplicate_groups(_read(spark, folder, "documents"))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                          (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each text, learned from the labelled documents that aren't
+    held out: one in five is, by its id."""
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+    models = language_id.learn_languages(docs.where(~F.col("held_out")))
+    return docs.select("doc_id", "held_out", language_id.identify(F.col("text"), models).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.alike")
