@@ -33,6 +33,9 @@ ROLE_MARKS = {"system": "### System: ", "user": "### User: ", "assistant": "###
 OTHER_ROLE, ROLE_END, TURN_END = "### Role: ", " ### Text: ", " </turn>\n"
 CONTROLS = (*ROLE_MARKS.values(), OTHER_ROLE, ROLE_END, TURN_END)
 
+#: White space that is encoded by itself. The split pattern can't take runs of any length.
+_LONG_SPACE = re.compile(r"\s{10000}")
+
 _CONTROL = "|".join(re.escape(mark.strip()) for mark in CONTROLS)
 _TO_ESCAPE = re.compile(rf"(?<!\\)(?=\\*(?:{_CONTROL}))")
 _ESCAPED = re.compile(rf"(?<!\\)\\(?=\\*(?:{_CONTROL}))")
@@ -60,14 +63,22 @@ class ChatEncoder:
         self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.reserved = {mark: FIRST_RESERVED + k for k, mark in enumerate(CONTROLS)}
 
+    def encode(self, text: str) -> list[int]:
+        """Ids of the escaped text."""
+        text, ids, start = escape(text), [], 0
+        for space in _LONG_SPACE.finditer(text):
+            ids += self.encoding.encode_ordinary(text[start:space.end()])
+            start = space.end()
+        return ids + self.encoding.encode_ordinary(text[start:])
+
     def segments(self, role: str, text: str) -> list[tuple[list[int], bool]]:
         """Ids of a turn in parts, and which of them is its text."""
         if role in ROLE_MARKS:
             head = [([self.reserved[ROLE_MARKS[role]]], False)]
         else:
-            head = [([self.reserved[OTHER_ROLE]], False), (self.encoding.encode_ordinary(escape(role)), False),
+            head = [([self.reserved[OTHER_ROLE]], False), (self.encode(role), False),
                     ([self.reserved[ROLE_END]], False)]
-        return [*head, (self.encoding.encode_ordinary(escape(text)), True), ([self.reserved[TURN_END]], False)]
+        return [*head, (self.encode(text), True), ([self.reserved[TURN_END]], False)]
 
     def assemble(self, turns: list[tuple[str, str]], learn: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a chat, and a mask of those in texts of the role ``learn``."""

@@ -65,15 +65,19 @@ def _spell(word: bytes) -> str:
     return word if word.isascii() else "".join(filter(str.isalpha, word.lower()))
 
 
-def _windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code points of the words with spaces around; where each letter to foretell
-    stands among them, the space after a word included; and how many each word has."""
+def _sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the letters of the words, and the space after each, are foretold from.
+
+    Returns the distinct sequences of ORDER code points, the last letter first; the
+    number of each letter's sequence, word by word; and how many letters each word has."""
     spelt = [*map(_spell, words)]
     pad = " " * (ORDER - 1)
     codes = np.frombuffer("".join([f"{pad}{w} " for w in spelt]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     lengths = np.fromiter(map(len, spelt), np.int64, len(spelt)) + 1
     places = np.arange(lengths.sum()) + np.repeat((np.arange(len(spelt)) + 1) * (ORDER - 1), lengths)
-    return codes, places, lengths
+    hashes = sum(codes[places - k] * _POWERS[k] for k in range(ORDER))
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    return codes[places[first] - np.arange(ORDER)[:, None]], which, lengths
 
 
 def _sequence_hashes(sequences: list[str]) -> np.ndarray:
@@ -96,12 +100,9 @@ def _longest_sequences(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 counts.update(split_words(text))
             if not counts:
                 continue
-            codes, places, lengths = _windows([*counts])
-            hashes = sum(codes[places - k] * _POWERS[k] for k in range(ORDER))
-            _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            letters, which, lengths = _sequences([*counts])
             n = np.bincount(which, np.repeat(np.fromiter(counts.values(), float, len(counts)), lengths))
-            letters = codes[places[first][:, None] + np.arange(1 - ORDER, 1)].astype("<u4").tobytes()
-            text = letters.decode("utf-32-le", "surrogatepass")
+            text = letters[::-1].T.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
             yield pd.DataFrame({"lang": lang, "sequence": [text[k:k + ORDER] for k in range(0, len(text), ORDER)],
                                 "n": n.astype(np.int64)})
 
@@ -141,16 +142,13 @@ class LanguageModels:
     def _score_words(self, words: list[bytes]) -> np.ndarray:
         """For each word, its letters with the space after it, and minus the log of
         its chance in each language. All zero for a word without letters."""
-        codes, places, lengths = _windows(words)
-        chance = np.full((len(places), len(self.languages)), 1 / (self.letters + 1), np.float32)
-        here, before = np.zeros(len(places), np.uint64), np.zeros(len(places), np.uint64)
-        context = self._find(before)
+        letters, which, lengths = _sequences(words)
+        chance = 1 / (self.letters + 1)
         for k in range(ORDER):
-            here += codes[places - k] * _POWERS[k]
-            chance = self.seen[self._find(here + _LENGTHS[k + 1])] + self.rest[context] * chance
-            before += codes[places - 1 - k] * _POWERS[k] if k + 1 < ORDER else np.uint64(0)
-            context = self._find(before + _LENGTHS[k + 1]) if k + 1 < ORDER else context
-        sums = np.add.reduceat(-np.log(chance), np.cumsum(lengths) - lengths, axis=0)
+            whole = sum(letters[j] * _POWERS[j] for j in range(k + 1)) + _LENGTHS[k + 1]
+            before = sum((letters[j + 1] * _POWERS[j] for j in range(k)), np.zeros_like(whole)) + _LENGTHS[k]
+            chance = self.seen[self._find(whole)] + self.rest[self._find(before)] * chance
+        sums = np.add.reduceat(-np.log(chance)[which], np.cumsum(lengths) - lengths, axis=0)
         return np.where(lengths[:, None] > 1, np.column_stack([lengths, sums]), 0)
 
     def _score_batch(self, texts: list[str | None]) -> np.ndarray:

@@ -106,3 +106,10 @@ def test_chats_read_back_from_their_ids(spark):
     assert [tuple(t) for t in found[2].turns] == [("", "### Role: x")] * 2
     assert [tuple(t) for t in found[None].turns] == [("user", "")]
     assert chat_format.chat_digests(rows.limit(0), VOCABULARY).count() == 0
+
+
+@pytest.mark.parametrize("text", [" " * 3_000_000 + "x", "a" + "\n" * 1_000_000, "\t \n" * 400_000 + r"\### User: "])
+def test_white_space_of_any_length_is_read_back(text):
+    encoder = chat_format.ChatEncoder(VOCABULARY)
+    ids, _ = encoder.assemble([("user", text), (text, "x")], "user")
+    assert encoder.read(ids.tolist()) == [("user", text), (text, "x")]
