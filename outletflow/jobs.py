@@ -16,16 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletflow.plans import (
+    assortment,
     code_groups,
     curation,
     drilldown,
+    level_shifts,
+    misspelt,
     params,
     planning,
+    prices,
     quality,
     reconcile,
     reporting,
     reports,
+    stock,
     summaries,
+    totals,
     trends,
 )
 from outletflow.schemas import Tables
@@ -451,6 +457,51 @@ def top_products_by_tag_month(spark: SparkSession, folder: str) -> DataFrame:
     return trends.top_products_by_tag_month(t.sales, t.outlets)
 
 
+def stock_age_by_outlet(spark: SparkSession, folder: str,
+                        as_of: dt.date = params.STOCK_AS_OF) -> DataFrame:
+    """What is left of each delivery at its outlet, and how old it is."""
+    t = Tables(spark, folder)
+    return stock.stock_age_by_outlet(t.dispatches, t.sales, as_of)
+
+
+def misspelt_product_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold codes that the catalog lacks, with the catalog codes a typing error away."""
+    t = Tables(spark, folder)
+    return misspelt.misspelt_product_codes(t.sales, t.catalog)
+
+
+def unit_price_outliers(spark: SparkSession, folder: str,
+                        factor: float = params.PRICE_FACTOR) -> DataFrame:
+    """Sales lines priced far from what their product usually sells for."""
+    checkpoint_folder(spark)
+    return prices.unit_price_outliers(Tables(spark, folder).sales, factor)
+
+
+def assortment_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated overlap of the ranges of outlets in one town with one tag."""
+    t = Tables(spark, folder)
+    return assortment.assortment_overlap(t.sales, t.outlets)
+
+
+def products_sold_together(spark: SparkSession, folder: str,
+                           share: float = params.BASKET_SHARE) -> DataFrame:
+    """Pairs of products that outlets often sell in the same month."""
+    return assortment.products_sold_together(Tables(spark, folder).sales, share)
+
+
+def outlet_level_shifts(spark: SparkSession, folder: str,
+                        first: tuple[int, int] = params.FIRST_MONTH,
+                        last: tuple[int, int] = params.LAST_MONTH) -> DataFrame:
+    """Months in which an outlet's units moved to another level for good."""
+    return level_shifts.outlet_level_shifts(Tables(spark, folder).sales, first, last)
+
+
+def sales_totals_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales totals from the grand total down to each outlet's months."""
+    t = Tables(spark, folder)
+    return totals.sales_totals_all_levels(t.sales, t.outlets)
+
+
 # A SQL report over the tables as registered views: lines, units and value
 # per outlet listing and sales month. Any query over these views can be run
 # the same way with outletflow.sources.jdbc.run_sql.

@@ -21,3 +21,7 @@ FORECAST_YEAR = 2025
 FORECAST_MONTH = "January"
 SNAPSHOT_CUTS = tuple(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (2023, 2024, 2025, 2026))
 SNAPSHOTS_KEPT = 2
+STOCK_AS_OF = dt.date(2025, 12, 31)
+PRICE_FACTOR = 3
+BASKET_SHARE = 0.01
+FIRST_MONTH, LAST_MONTH = (2021, 1), (2025, 12)  # year and month number
