@@ -1,7 +1,11 @@
 """The JDBC readers' arguments, checked with a stand-in reader that records
 calls instead of opening a connection (no database is started in tests)."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from outletflow.sources import jdbc
+from tests.conftest import folder
 
 
 class _Reader:
@@ -59,29 +63,50 @@ URL = "jdbc:postgresql://db.example/sales"
 PROPS = {"user": "reader", "password": "not-a-real-password", "driver": "org.postgresql.Driver"}
 
 
-def test_table_read_splits_outlet_ids_into_ranges():
-    spark = _Spark(_Row(lo=101, hi=100_000))
-    jdbc.read_jdbc_table(spark, URL, "outlet_sales", PROPS, num_partitions=16)
-    kind, opts = spark.log[0]
-    assert kind == "load" and "MIN(partner_id)" in opts["query"]
-    kind, url, table, kwargs = spark.log[1]
-    assert (kind, url, table) == ("jdbc", URL, "outlet_sales")
-    assert kwargs["column"] == "partner_id" and kwargs["numPartitions"] == 16
-    assert (kwargs["lowerBound"], kwargs["upperBound"]) == (101, 100_001)
-    assert kwargs["properties"]["fetchsize"] == "10000"
+def _ranges(spark, df, columns, ranges):
+    """The conditions for ``df``, and how many rows each selects."""
+    df.createOrReplaceTempView("sold")
+    parts = jdbc.balanced_ranges(spark.sql, "sold", columns, ranges)
+    held = df.select(*[F.coalesce(F.expr(p), F.lit(False)).cast("int").alias(f"p{k}") for k, p in enumerate(parts)])
+    total = sum((F.col(c) for c in held.columns), F.lit(0))
+    sums = held.agg(F.min(total).alias("fewest"), F.max(total).alias("most"), *[F.sum(c).alias(c) for c in held.columns]).first()
+    assert (sums["fewest"], sums["most"]) == (1, 1), "every row is in one range"
+    return parts, [sums[c] for c in held.columns]
+
 
+@pytest.mark.parametrize("sample, ranges", [("odd", 16), ("sf0.01", 64), ("sf0.01", 3)])
+def test_ranges_hold_each_sales_line_once_and_are_balanced(spark, sample, ranges):
+    df = spark.read.parquet(folder(f"{sample}/outlet_sales.parquet"))
+    parts, sizes = _ranges(spark, df, jdbc.SALES_RANGE_COLUMNS, ranges)
+    assert max(sizes) <= 2 * df.count() / ranges
+    assert any("month" in p for p in parts) == (ranges == 64)  # the busiest outlet is split by month
 
-def test_table_without_ids_is_read_whole():
-    spark = _Spark(_Row(lo=None, hi=None))
-    jdbc.read_jdbc_table(spark, URL, "outlet_sales", PROPS)
-    kind, url, table, kwargs = spark.log[-1]
-    assert "column" not in kwargs
 
+def test_ranges_of_text_nulls_and_nothing(spark):
+    rows = [("it's", 1)] * 9 + [(None, k) for k in range(12)] + [("", None), ("b", 2), ("é", 3)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    parts, sizes = _ranges(spark, df, ["name", "n"], 6)
+    assert max(sizes) == 9 and "name IS NULL AND n >= 4" in " ".join(parts)
+    df.limit(0).createOrReplaceTempView("sold")
+    assert all(spark.table("sold").where(p).count() == 0 for p in jdbc.balanced_ranges(spark.sql, "sold", ["name", "n"], 6))
 
-def test_given_bounds_skip_the_bounds_query():
+
+def test_table_read_passes_the_ranges_on(monkeypatch):
     spark = _Spark(None)
-    jdbc.read_jdbc_table(spark, URL, "outlet_sales", PROPS, bounds=(1, 10), num_partitions=4)
-    assert len(spark.log) == 1 and spark.log[0][3]["upperBound"] == 11
+    monkeypatch.setattr(jdbc, "balanced_ranges", lambda run, table, columns, ranges: [table, *columns, ranges])
+    jdbc.read_jdbc_table(spark, URL, "outlet_sales", PROPS, ranges=16)
+    kind, url, table, kwargs = spark.log[0]
+    assert (kind, url, table) == ("jdbc", URL, "outlet_sales")
+    assert kwargs["predicates"] == ["outlet_sales", "partner_id", "year", "month", 16]
+    assert kwargs["properties"]["fetchsize"] == "10000"
+
+
+def test_sql_over_tables_leaves_the_sessions_views(spark):
+    spark.range(3).createOrReplaceTempView("outlets")
+    found = jdbc.run_sql(spark, "WITH x AS (SELECT id + 1 AS id FROM outlets) SELECT max(id) AS m FROM x", {"outlets": spark.range(9)})
+    assert found.first().m == 9 and spark.table("outlets").count() == 3
+    assert not [v for v in spark.catalog.listTables() if v.name.startswith("outlets_")]
+    spark.catalog.dropTempView("outlets")
 
 
 def test_query_read_pushes_the_sql():
