@@ -2,7 +2,8 @@
 ``folder`` (one Parquet file per table) and return the result DataFrame.
 
 These are the entry points a scheduler or notebook calls; each builds one
-lazy plan over the whole tables. Parameterised jobs take their arguments as
+lazy plan over the whole tables. Jobs that take a ``snapshot`` folder answer from
+the summaries saved there and read no sales line. Parameterised jobs take their arguments as
 keywords, defaulting to outletflow.plans.params.
 """
 
@@ -45,6 +46,16 @@ def _new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def _saved_summaries(spark: SparkSession, folder: str, snapshot: str | None) -> SummarySnapshot:
+    """The summaries saved in the folder ``snapshot``. If it holds none, or none is
+    named, they are computed and saved first."""
+    saved = SummarySnapshot(spark, snapshot or _new_folder(spark, "summaries"))
+    if saved.latest() is None:
+        t = Tables(spark, folder)
+        saved.build(t.sales, t.outlets, t.catalog)
+    return saved
+
+
 def either_code_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales line paired with every catalog row either of its codes names."""
     t = Tables(spark, folder)
@@ -145,135 +156,152 @@ def sales_extract(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_extract(Tables(spark, folder).sales)
 
 
-def sku_summary_filled(spark: SparkSession, folder: str) -> DataFrame:
+def sku_summary_filled(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """The product-code summary with missing values shown as Not Found or 0."""
+    if snapshot:
+        return SummarySnapshot(spark, snapshot).read("sku_summary_filled")
     return summaries.fill_missing(sku_summary(spark, folder))
 
 
-def division_summary_clean_tags(spark: SparkSession, folder: str) -> DataFrame:
+def division_summary_clean_tags(spark: SparkSession, folder: str,
+                                snapshot: str | None = None) -> DataFrame:
     """The division summary with partner tags stripped of white space."""
+    if snapshot:
+        return SummarySnapshot(spark, snapshot).read("division_summary_clean_tags")
     return summaries.clean_partner_tags(division_summary(spark, folder))
 
 
-def rollup_outlet_month(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_outlet_month(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Totals per outlet name and sales month."""
+    if snapshot:
+        return SummarySnapshot(spark, snapshot).read("rollup_outlet_month")
     return summaries.rollup_outlet_month(division_summary_clean_tags(spark, folder))
 
 
-def rollup_tag_month(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_tag_month(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Totals per partner tag and sales month."""
+    if snapshot:
+        return SummarySnapshot(spark, snapshot).read("rollup_tag_month")
     return summaries.rollup_tag_month(division_summary_clean_tags(spark, folder))
 
 
-def rollup_tag_month_division(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_tag_month_division(spark: SparkSession, folder: str,
+                              snapshot: str | None = None) -> DataFrame:
     """Totals per partner tag, sales month and division."""
+    if snapshot:
+        return SummarySnapshot(spark, snapshot).read("rollup_tag_month_division")
     return summaries.rollup_tag_month_division(division_summary_clean_tags(spark, folder))
 
 
-def selector_values(spark: SparkSession, folder: str) -> DataFrame:
+def selector_values(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """The choices of the four drill-down selectors."""
-    return drilldown.selector_values(division_summary_clean_tags(spark, folder))
+    return drilldown.selector_values(division_summary_clean_tags(spark, folder, snapshot))
 
 
 def default_period_summary(spark: SparkSession, folder: str,
-                           as_of: dt.date = params.OPENING_AS_OF) -> DataFrame:
+                           as_of: dt.date = params.OPENING_AS_OF,
+                           snapshot: str | None = None) -> DataFrame:
     """Cleaned division summary rows of the opening period for ``as_of``."""
-    return drilldown.default_period_summary(division_summary_clean_tags(spark, folder), as_of)
+    return drilldown.default_period_summary(division_summary_clean_tags(spark, folder, snapshot), as_of)
 
 
 def slice_outlet_divisions(spark: SparkSession, folder: str, year: int = params.YEAR,
-                           month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+                           month: str = params.MONTH, name: str = params.OUTLET_NAME,
+                           snapshot: str | None = None) -> DataFrame:
     """One outlet name's division rows in a sales month."""
     return drilldown.slice_outlet_divisions(
-        division_summary_clean_tags(spark, folder), year, month, name
+        division_summary_clean_tags(spark, folder, snapshot), year, month, name
     )
 
 
 def slice_all_tags(spark: SparkSession, folder: str, year: int = params.YEAR,
-                   month: str = params.MONTH) -> DataFrame:
+                   month: str = params.MONTH, snapshot: str | None = None) -> DataFrame:
     """Every partner tag's totals in a sales month."""
-    return drilldown.slice_all_tags(rollup_tag_month(spark, folder), year, month)
+    return drilldown.slice_all_tags(rollup_tag_month(spark, folder, snapshot), year, month)
 
 
 def slice_outlet_totals(spark: SparkSession, folder: str, year: int = params.YEAR,
-                        month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+                        month: str = params.MONTH, name: str = params.OUTLET_NAME,
+                        snapshot: str | None = None) -> DataFrame:
     """One outlet name's totals in a sales month."""
-    return drilldown.slice_outlet_totals(rollup_outlet_month(spark, folder), year, month, name)
+    return drilldown.slice_outlet_totals(rollup_outlet_month(spark, folder, snapshot), year, month, name)
 
 
 def slice_tag_totals(spark: SparkSession, folder: str, year: int = params.YEAR,
                      month: str = params.MONTH,
-                     partner_tag: str = params.PARTNER_TAG) -> DataFrame:
+                     partner_tag: str = params.PARTNER_TAG,
+                     snapshot: str | None = None) -> DataFrame:
     """One partner tag's totals in a sales month."""
-    return drilldown.slice_tag_totals(rollup_tag_month(spark, folder), year, month, partner_tag)
+    return drilldown.slice_tag_totals(rollup_tag_month(spark, folder, snapshot), year, month, partner_tag)
 
 
 def slice_outlet_skus(spark: SparkSession, folder: str, year: int = params.YEAR,
-                      month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+                      month: str = params.MONTH, name: str = params.OUTLET_NAME,
+                      snapshot: str | None = None) -> DataFrame:
     """One outlet name's product-code rows in a sales month."""
-    return drilldown.slice_outlet_skus(sku_summary_filled(spark, folder), year, month, name)
+    return drilldown.slice_outlet_skus(sku_summary_filled(spark, folder, snapshot), year, month, name)
 
 
 def slice_tag_divisions(spark: SparkSession, folder: str, year: int = params.YEAR,
                         month: str = params.MONTH,
-                        partner_tag: str = params.PARTNER_TAG) -> DataFrame:
+                        partner_tag: str = params.PARTNER_TAG,
+                        snapshot: str | None = None) -> DataFrame:
     """One partner tag's division totals in a sales month."""
     return drilldown.slice_tag_divisions(
-        rollup_tag_month_division(spark, folder), year, month, partner_tag
+        rollup_tag_month_division(spark, folder, snapshot), year, month, partner_tag
     )
 
 
 def revenue_by_tag(spark: SparkSession, folder: str, year: int = params.YEAR,
-                   month: str = params.MONTH) -> DataFrame:
+                   month: str = params.MONTH, snapshot: str | None = None) -> DataFrame:
     """Chart series: value per partner tag in a sales month."""
-    return drilldown.revenue_by_tag(slice_all_tags(spark, folder, year, month))
+    return drilldown.revenue_by_tag(slice_all_tags(spark, folder, year, month, snapshot))
 
 
 def tag_revenue_by_division(spark: SparkSession, folder: str, year: int = params.YEAR,
                             month: str = params.MONTH,
-                            partner_tag: str = params.PARTNER_TAG) -> DataFrame:
+                            partner_tag: str = params.PARTNER_TAG,
+                            snapshot: str | None = None) -> DataFrame:
     """Chart series: value per division of one tag in a sales month."""
     return drilldown.tag_revenue_by_division(
-        slice_tag_divisions(spark, folder, year, month, partner_tag)
+        slice_tag_divisions(spark, folder, year, month, partner_tag, snapshot)
     )
 
 
 def outlet_revenue_by_division(spark: SparkSession, folder: str, year: int = params.YEAR,
                                month: str = params.MONTH,
-                               name: str = params.OUTLET_NAME) -> DataFrame:
+                               name: str = params.OUTLET_NAME,
+                               snapshot: str | None = None) -> DataFrame:
     """Chart series: value per division of one outlet name in a sales month."""
     return drilldown.outlet_revenue_by_division(
-        slice_outlet_divisions(spark, folder, year, month, name)
+        slice_outlet_divisions(spark, folder, year, month, name, snapshot)
     )
 
 
 def sorted_page(spark: SparkSession, folder: str, by: str = params.PAGE_COLUMN,
-                descending: bool = params.PAGE_DESCENDING, page: int = params.PAGE) -> DataFrame:
+                descending: bool = params.PAGE_DESCENDING, page: int = params.PAGE,
+                snapshot: str | None = None) -> DataFrame:
     """One 20-row page of the tag-month rollup sorted on one column."""
-    return drilldown.sorted_page(rollup_tag_month(spark, folder), by, descending, page)
+    return drilldown.sorted_page(rollup_tag_month(spark, folder, snapshot), by, descending, page)
 
 
 def narrow_floats(spark: SparkSession, folder: str, year: int = params.YEAR,
-                  month: str = params.MONTH, name: str = params.OUTLET_NAME) -> DataFrame:
+                  month: str = params.MONTH, name: str = params.OUTLET_NAME,
+                  snapshot: str | None = None) -> DataFrame:
     """One outlet's product-code rows with units and value as 32-bit floats."""
     return drilldown.narrow_floats(
-        drilldown.as_display_frame(slice_outlet_skus(spark, folder, year, month, name))
+        drilldown.as_display_frame(slice_outlet_skus(spark, folder, year, month, name, snapshot))
     )
 
 
 def drill_down_selection(spark: SparkSession, folder: str, year: int = params.YEAR,
                          month: str = params.MONTH, name: str = params.OUTLET_NAME,
-                         partner_tag: str = params.PARTNER_TAG) -> DataFrame:
-    """All seven drill-down results of one selection, as one labelled table."""
-    clean = division_summary_clean_tags(spark, folder)
-    result = drilldown.drill_down(
-        sku_summary_filled(spark, folder),
-        clean,
-        summaries.rollup_outlet_month(clean),
-        summaries.rollup_tag_month(clean),
-        summaries.rollup_tag_month_division(clean),
-        drilldown.Selection(year, month, name, partner_tag),
-    )
+                         partner_tag: str = params.PARTNER_TAG,
+                         snapshot: str | None = None) -> DataFrame:
+    """All seven drill-down results of one selection, as one labelled table, from
+    that month's saved summaries."""
+    clean, filled, *rollups = _saved_summaries(spark, folder, snapshot).read_month(year, month)
+    result = drilldown.drill_down(filled, clean, *rollups, drilldown.Selection(year, month, name, partner_tag))
     return result.as_labelled_union()
 
 
@@ -381,11 +409,7 @@ def saved_month_drill_down(spark: SparkSession, folder: str, year: int = params.
                            month: str = params.MONTH, snapshot: str | None = None) -> DataFrame:
     """One sales month's rows of all saved summaries. With a ``snapshot`` folder
     that holds them, no sales line is read; otherwise they are saved first."""
-    saved = SummarySnapshot(spark, snapshot or _new_folder(spark, "summaries"))
-    if saved.latest() is None:
-        t = Tables(spark, folder)
-        saved.build(t.sales, t.outlets, t.catalog)
-    return saved.month_rows(year, month).select(
+    return _saved_summaries(spark, folder, snapshot).month_rows(year, month).select(
         "summary", "id", "partner_tag", "name", "year", "month", "partner_sku", "sku", "division",
         "sku_unique_count", "total_quantity", "total_value")
 

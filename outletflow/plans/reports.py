@@ -105,10 +105,15 @@ def sales_by_outlet(sales: DataFrame, outlets: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_outlet_month(sales: DataFrame, outlets: DataFrame) -> DataFrame:
+def _measures(presummed: bool) -> dict[str, str]:
+    return CUBE_MEASURES if presummed else SALES_MEASURES
+
+
+def sales_by_outlet_month(sales: DataFrame, outlets: DataFrame, presummed: bool = False) -> DataFrame:
     """Distinct products, units and value per outlet listing and sales month
-    (year and month as reported, so month spellings stay apart)."""
-    per_outlet = per_outlet_measures(sales, ["year", "month"], SALES_MEASURES)
+    (year and month as reported, so month spellings stay apart). Accepts a code
+    cube with ``presummed``, as division_summary does."""
+    per_outlet = per_outlet_measures(sales, ["year", "month"], _measures(presummed), presummed=presummed)
     return attach_outlets(per_outlet, outlets, OUTLET_COLUMNS, SALES_SUMS).select(
         "id", "name", "location", "partner", "year", "month", *MEASURE_COLUMNS
     )
@@ -137,12 +142,12 @@ def outlet_monthly_sales(sales: DataFrame, outlets: DataFrame, partner_id: int)
 
 
 def hierarchy_sales_by_own_code(sales: DataFrame, outlets: DataFrame,
-                                catalog: DataFrame) -> DataFrame:
+                                catalog: DataFrame, presummed: bool = False) -> DataFrame:
     """Sales per outlet listing and product division, matching the seller's
-    code and keeping products placed in the hierarchy."""
+    code and keeping products placed in the hierarchy. Accepts a code cube."""
     matched = match_classified(sales, catalog, "sku")
-    per_outlet = per_outlet_measures(matched, ["sub_division", "division"], SALES_MEASURES,
-                                     weight="copies")
+    per_outlet = per_outlet_measures(matched, ["sub_division", "division"], _measures(presummed),
+                                     presummed=presummed, weight="copies")
     outlet_columns = {"name": "partner_name_location", "location": "location"}
     return attach_outlets(per_outlet, outlets, outlet_columns, SALES_SUMS).select(
         "id", "name", "location", "sub_division", "division", *MEASURE_COLUMNS
@@ -150,12 +155,13 @@ def hierarchy_sales_by_own_code(sales: DataFrame, outlets: DataFrame,
 
 
 def monthly_hierarchy_sales_by_own_code(sales: DataFrame, outlets: DataFrame,
-                                        catalog: DataFrame) -> DataFrame:
-    """Sales per outlet listing, sales month and product division, matching
-    the seller's code and keeping products placed in the hierarchy."""
+                                        catalog: DataFrame, presummed: bool = False) -> DataFrame:
+    """Sales per outlet listing, sales month and product division, matching the
+    seller's code and keeping products placed in the hierarchy. Accepts a code cube."""
     matched = match_classified(sales, catalog, "sku")
     per_outlet = per_outlet_measures(
-        matched, ["year", "month", "sub_division", "division"], SALES_MEASURES, weight="copies"
+        matched, ["year", "month", "sub_division", "division"], _measures(presummed),
+        presummed=presummed, weight="copies",
     )
     return attach_outlets(
         per_outlet, outlets, {"name": "partner_name_location"}, SALES_SUMS
@@ -193,7 +199,7 @@ def division_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
 
     ``sales`` holds raw lines, or with ``presummed`` a code cube
     (operators.aggregates.code_cube) whose measures are already summed."""
-    measures = CUBE_MEASURES if presummed else SALES_MEASURES
+    measures = _measures(presummed)
     matched = match_either_code_division(sales, catalog)
     per_outlet = per_outlet_measures(matched, ["year", "month", "division"], measures,
                                      presummed=presummed, weight="copies")
@@ -210,7 +216,7 @@ def sku_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
     fixed by the two codes in the key, so the distinct count is 1 when a code
     is present and 0 otherwise; no distinct aggregation is needed. Accepts a
     code cube with ``presummed`` as division_summary does."""
-    measures = CUBE_MEASURES if presummed else SALES_MEASURES
+    measures = _measures(presummed)
     matched = match_either_code_division(sales, catalog)
     per_outlet = per_outlet_measures(
         matched, ["year", "month", "partner_sku", "sku", "division"], measures,
@@ -239,6 +245,9 @@ REPORT_ORDER: dict[str, list[tuple[str, bool]]] = {
     "outlet_monthly_hierarchy_sales": [("year", False), ("month", False)],
     "division_summary": [("year", False), ("month", False)],
     "sku_summary": [("total_quantity", True), ("total_value", True)],
+    "rollup_outlet_month": [("name", False), ("year", False), ("month", False)],
+    "rollup_tag_month": [("partner_tag", False), ("year", False), ("month", False)],
+    "rollup_tag_month_division": [("partner_tag", False), ("year", False), ("month", False), ("division", False)],
 }
 
 

@@ -1,50 +1,33 @@
-"""Versioned snapshots of the dashboard's summaries.
-
-A snapshot root holds version folders and a commit log::
-
-    <root>/v<version>-<token>/<table>/year=<year>/part-*.parquet
-    <root>/_commits/part-*.parquet
-
-Each version holds the code cube (the merge state), the cleaned division
-summary, the filled product-code summary and the three rollups, all
-partitioned by year so a drill-down slice reads one partition. Each commit
-row lists, for every table, the folder that holds each year: a refresh
-rewrites only the years its new lines touch and lists the earlier version's
-folders for the others, so its cost follows the new lines, not the history.
-
-A version becomes visible only when its row is appended to the commit log,
-after every table is written: readers never see a half-written snapshot, and
-a run that stops part way leaves an uncommitted folder that no reader looks
-at. Folders are never overwritten, and the processed load-time
-cut advances only with a commit, so a restarted refresh neither skips nor
-double-counts a line. One writer at a time is assumed.
-
-``keep_latest`` retires outdated versions, noted in ``<root>/_retired``, and
-deletes their data: the year folders that no kept version lists, and the new
-lines' cubes that are merged by now. It deletes only what the same
-SummarySnapshot object wrote; folders of earlier runs stay.
-
-Refreshes merge the cube of newly loaded lines into the saved cube and
-recompute only the (outlet id, year, month) groups the new lines touch; late
-lines for old months update those months. A change of the outlet master or
-the catalog (seen through an order-independent fingerprint) triggers a full
-rebuild, since it can move any row.
+"""The dashboard's summaries, saved as plain Parquet tables.
+
+Each summary is a table of its own, partitioned by the run that wrote it and by
+sales month::
+
+    <root>/<summary>/run=<run>/month_key=<year>-<month number>/part-*.parquet
+
+A refresh reads the newly loaded sales lines only and writes the months they
+belong to. Its last step adds one row to ``<root>/versions``, which names the run that
+holds each month; a version without its row doesn't exist for readers. So a
+stopped refresh changes nothing, and repeating it counts no line twice. One writer
+at a time is assumed.
+
+Beside the summaries, the lines are kept added up by outlet, month and codes: a
+late line is merged into its month there, and a change of the outlet master or the
+catalog needs no second look at old lines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
-from dataclasses import dataclass, field
-from urllib.parse import unquote
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from outletflow.functions.text import MONTH_NAMES, month_number
 from outletflow.operators.aggregates import code_cube, merge_cubes
-from outletflow.operators.joins import broadcast_if_bounded
 from outletflow.plans import reports, summaries
 from outletflow.schemas import OUTLET_SALES, OUTLETS, PRODUCT_CATALOG, check_columns
 
@@ -56,30 +39,19 @@ OUTLET_MONTH = "rollup_outlet_month"
 TAG_MONTH = "rollup_tag_month"
 TAG_MONTH_DIVISION = "rollup_tag_month_division"
 SUMMARIES = (CLEAN, FILLED, OUTLET_MONTH, TAG_MONTH, TAG_MONTH_DIVISION)
-TABLES = (CUBE, DIVISION, *SUMMARIES)
-
-# The folder name Spark gives the partition of NULL years.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-_PARTS = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("cut", T.LongType()),
-        T.StructField("fingerprint", T.StringType()),
-        T.StructField("full_build", T.BooleanType()),
-        T.StructField("committed_at", T.TimestampType()),
-        # table -> year partition ("year=2024") -> folder holding it
-        T.StructField("parts", _PARTS),
-        # table -> schema of its files (JSON), year excluded
-        T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
-        # last micro-batch applied, for snapshots kept by a stream
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-_GROUP = ["partner_id", "year", "month"]
+
+_MEASURES = "sku_unique_count long, total_quantity long, total_value long"
+_DIVISION_ROWS = f"id long, partner_tag string, name string, year int, month string, division string, {_MEASURES}"
+COLUMNS = {
+    CUBE: "partner_id long, year int, month string, sku string, partner_sku string, lines long, total_quantity long, total_value long",
+    DIVISION: _DIVISION_ROWS,
+    CLEAN: _DIVISION_ROWS,
+    FILLED: f"id string, name string, year int, month string, partner_sku string, sku string, division string, {_MEASURES}",
+    OUTLET_MONTH: f"name string, year int, month string, {_MEASURES}",
+    TAG_MONTH: f"partner_tag string, year int, month string, {_MEASURES}",
+    TAG_MONTH_DIVISION: f"partner_tag string, year int, month string, division string, {_MEASURES}",
+}
+_VERSION = "version long, cut long, master string, months map<string,string>, batches map<string,long>"
 
 
 def utc_micros(time: dt.datetime) -> int:
@@ -87,275 +59,150 @@ def utc_micros(time: dt.datetime) -> int:
     return (time.astimezone(dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
-@dataclass(frozen=True)
-class Commit:
-    version: int
-    folder: str
-    cut: int | None  # microseconds since 1970, UTC
-    fingerprint: str
-    parts: dict[str, dict[str, str]] = field(default_factory=dict)
-    schemas: dict[str, str] = field(default_factory=dict)
-    batch_id: int | None = None
-
-
-def _fingerprint(outlets: DataFrame, catalog: DataFrame) -> str:
-    """Order-independent fingerprint of both dimension tables."""
-    def part(df: DataFrame) -> Column:
-        return F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("h"),
-        )
-    o = outlets.agg(part(outlets).alias("p")).first()["p"]
-    c = catalog.agg(part(catalog).alias("p")).first()["p"]
-    return f"{o['n']}:{o['h']}/{c['n']}:{c['h']}"
+def month_key() -> Column:
+    """The partition of a row: its year and month number, 0 for text that is no
+    month's exact name. The month itself stays a column, as reported."""
+    return F.concat(F.coalesce(F.col("year").cast("string"), F.lit("none")), F.lit("-"),
+                    F.coalesce(month_number("month"), F.lit(0)).cast("string"))
 
 
-def _partition_name(year: int | None) -> str:
-    return f"year={NULL_PARTITION if year is None else year}"
+@dataclass(frozen=True)
+class Version:
+    """One row of the table of versions. ``cut`` is the load time that the lines
+    reach up to, in UTC microseconds, or None if streams feed the summaries;
+    ``batches`` then has the last batch of each. ``months`` names the run that
+    wrote each month."""
+
+    version: int
+    cut: int | None
+    master: str
+    months: dict[str, str]
+    batches: dict[str, int]
 
 
-def _as_commit(row: Row) -> Commit:
-    return Commit(row["version"], row["folder"], row["cut"], row["fingerprint"],
-                  dict(row["parts"] or {}), dict(row["schemas"] or {}), row["batch_id"])
+def _fingerprint(*tables: DataFrame) -> str:
+    """The same for the same rows, in whatever order."""
+    parts = []
+    for df in tables:
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{row[0]}:{row[1]}")
+    return "/".join(parts)
 
 
 class SummarySnapshot:
-    """The versioned summaries under ``root`` (a folder every executor can
-    reach)."""
+    """The saved summaries under ``root``, a folder that every executor can reach."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._own_folders: set[str] = set()  # written by this object and not deleted since
+        self._written: dict[int, str] = {}  # versions that this object wrote, and their runs
 
     # -- reading -----------------------------------------------------------
 
-    def _log(self, name: str, schema: T.StructType | str) -> DataFrame:
-        """A log under the root; empty before its first entry."""
+    def versions(self) -> list[Version]:
+        """All versions, the latest first."""
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
+            rows = self.spark.read.schema(_VERSION).option("recursiveFileLookup", True).parquet(f"{self.root}/versions").collect()
+        except Exception as err:  # nothing saved yet
+            if "PATH_NOT_FOUND" in str(err):
+                return []
             raise
+        return sorted((Version(**row.asDict()) for row in rows), key=lambda v: v.version, reverse=True)
+
+    def latest(self) -> Version | None:
+        return next(iter(self.versions()), None)
+
+    def read(self, table: str, version: Version | None = None, months: Iterable[str] | None = None) -> DataFrame:
+        """A table of the latest (or the given) version, or only some of its months
+        (by month_key). Other months' files aren't opened."""
+        version = version or self.latest()
+        if version is None:
+            raise FileNotFoundError(f"no summaries are saved under {self.root}")
+        wanted = version.months if months is None else {m: version.months[m] for m in months if m in version.months}
+        runs: dict[str, list[str]] = {}
+        for month, run in wanted.items():
+            runs.setdefault(run, []).append(month)
+        if not runs:
+            return self.spark.createDataFrame([], COLUMNS[table])
+        here = F.lit(False)
+        for run, held in runs.items():
+            here = here | ((F.col("run") == run) & F.col("month_key").isin(held))
+        return (
+            self.spark.read.schema(f"{COLUMNS[table]}, run string, month_key string")
+            .option("basePath", f"{self.root}/{table}").parquet(*[f"{self.root}/{table}/run={run}" for run in runs])
+            .where(here).drop("run", "month_key")
+        )
 
-    def _commits(self) -> DataFrame:
-        """Commit rows of the versions that aren't retired."""
-        retired = self._log("_retired", "folder string")
-        return self._log("_commits", COMMIT_SCHEMA).join(retired, "folder", "left_anti")
-
-    def latest(self) -> Commit | None:
-        """The newest committed version, or None before the first build."""
-        rows = self._commits().orderBy(F.col("version").desc()).limit(1).collect()
-        return _as_commit(rows[0]) if rows else None
-
-    def versions(self) -> list[Commit]:
-        """All committed versions that aren't retired, the latest cut first."""
-        rows = self._commits().collect()  # one row for each version
-        return sorted(map(_as_commit, rows), key=lambda c: (c.cut is not None, c.cut, c.version), reverse=True)
-
-    def _read_parts(self, commit: Commit, table: str,
-                    only: set[str] | None = None) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(commit.schemas[table]))
-        frames = []
-        for name, path in sorted(commit.parts.get(table, {}).items()):
-            if only is not None and name not in only:
-                continue
-            value = name.split("=", 1)[1]
-            year = None if value == NULL_PARTITION else int(value)
-            frames.append(
-                self.spark.read.schema(schema).parquet(path)
-                .withColumn("year", F.lit(year).cast("int"))
-            )
-        if not frames:
-            return self.spark.createDataFrame([], schema.add("year", T.IntegerType()))
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
-
-    def read(self, table: str, commit: Commit | None = None) -> DataFrame:
-        """One table of the newest (or the given) committed version, with
-        the year column last (it is the partition column)."""
-        commit = commit or self.latest()
-        if commit is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self._read_parts(commit, table)
+    def read_month(self, year: int, month: str) -> list[DataFrame]:
+        """Each of SUMMARIES in turn, its rows of one sales month only."""
+        version = self.latest()
+        key = f"{year}-{MONTH_NAMES.index(month) + 1 if month in MONTH_NAMES else 0}"
+        return [self.read(table, version, [key]).where((F.col("year") == year) & (F.col("month") == month))
+                for table in SUMMARIES]
 
     def month_rows(self, year: int, month: str) -> DataFrame:
-        """The saved summaries' rows of one sales month, for every outlet and
-        tag, labelled with their summary. Columns that a summary lacks are NULL.
-        Reads that year's folders only."""
-        commit = self.latest()
-        if commit is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        """All summaries' rows of one sales month, for every outlet and tag, labelled
+        with their summary. Columns that a summary lacks are NULL."""
         rows = None
-        for table in SUMMARIES:
-            saved = self._read_parts(commit, table, only={_partition_name(year)}).where(F.col("month") == month)
+        for table, saved in zip(SUMMARIES, self.read_month(year, month)):
             if "id" in saved.columns:
                 saved = saved.withColumn("id", F.col("id").cast("string"))
             saved = saved.select(F.lit(table).alias("summary"), "*")
             rows = saved if rows is None else rows.unionByName(saved, allowMissingColumns=True)
         return rows
 
-    # -- retention ---------------------------------------------------------
-
-    def keep_latest(self, count: int) -> list[Commit]:
-        """Retires all versions but the ``count`` with the latest cuts and
-        deletes data that only they used. Returns the kept versions.
-
-        Retired versions leave the list before their data goes, so a reader
-        finds only whole ones; a call that was stopped can be repeated."""
-        versions = self.versions()
-        kept, outdated = versions[:count], versions[count:]
-        if outdated:
-            self.spark.createDataFrame([(c.folder,) for c in outdated], "folder string").coalesce(1).write.mode(
-                "append").parquet(f"{self.root}/_retired")
-        used = {path for c in kept for years in c.parts.values() for path in years.values()}
-        for path in sorted(self._own_folders - used):
-            self._delete(path)
-            self._own_folders.discard(path)
-        return kept
-
-    def _delete(self, path: str) -> None:
-        context = self.spark.sparkContext
-        target = context._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
-
     # -- writing -----------------------------------------------------------
 
-    def _new_folder(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, folder: str, table: str, df: DataFrame,
-               parts: dict[str, dict[str, str]], schemas: dict[str, str]) -> None:
-        """Write ``df`` partitioned by year and record its year folders."""
-        path = f"{folder}/{table}"
-        df.write.mode("errorifexists").partitionBy("year").parquet(path)
-        data_schema = T.StructType([f for f in df.schema.fields if f.name != "year"])
-        schemas[table] = data_schema.json()
-        files = self.spark.read.schema(data_schema.add("year", T.StringType())).parquet(path).inputFiles()
-        files = map(unquote, files)  # they come as urls
-        written = {}
-        for f in files:
-            directory = f.rsplit("/", 1)[0]
-            written[directory.rsplit("/", 1)[1]] = directory
-        self._own_folders.update(written.values())
-        parts.setdefault(table, {}).update(written)
-
-    def _commit(self, version: int, folder: str, cut: int | None, fingerprint: str,
-                full_build: bool, parts: dict[str, dict[str, str]],
-                schemas: dict[str, str], batch_id: int | None = None) -> Commit:
-        row = [(version, folder, cut, fingerprint, full_build,
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), parts, schemas, batch_id)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
-        return Commit(version, folder, cut, fingerprint, parts, schemas, batch_id)
-
-    def _write_summaries(self, folder: str, division: DataFrame, filled: DataFrame,
-                         parts: dict[str, dict[str, str]], schemas: dict[str, str]) -> None:
-        """Write the division summary and everything derived from it, plus
-        the filled product-code summary, for the years present in the
-        inputs."""
-        self._write(folder, DIVISION, division, parts, schemas)
-        written = Commit(0, folder, None, "", parts, schemas)
-        division = self._read_parts(written, DIVISION, only=set(parts.get(DIVISION, {})))
-        self._write(folder, CLEAN, summaries.clean_partner_tags(division), parts, schemas)
-        clean = self._read_parts(written, CLEAN, only=set(parts.get(CLEAN, {})))
-        self._write(folder, FILLED, filled, parts, schemas)
-        self._write(folder, OUTLET_MONTH, summaries.rollup_outlet_month(clean), parts, schemas)
-        self._write(folder, TAG_MONTH, summaries.rollup_tag_month(clean), parts, schemas)
-        self._write(folder, TAG_MONTH_DIVISION, summaries.rollup_tag_month_division(clean),
-                    parts, schemas)
-
-    def _apply(self, base: Commit | None, version: int, new_lines: DataFrame,
-               outlets: DataFrame, catalog: DataFrame, cut: int | None,
-               batch_id: int | None = None) -> Commit:
-        """Commit version ``version``: ``base`` (None for an empty start)
-        plus ``new_lines``.
-
-        The cube of the new lines is merged into the saved cube for the
-        years they touch. With the same outlet master and catalog as
-        ``base``, only the touched (outlet id, year, month) groups of the
-        summaries are recomputed and only the touched years rewritten;
-        otherwise every summary is recomputed from the merged cube, without
-        reading the raw lines again."""
-        fingerprint = _fingerprint(outlets, catalog)
-        folder = self._new_folder(version)
-        schemas = dict(base.schemas) if base else {}
-        written: dict[str, dict[str, str]] = {}
-        if base is None:
-            self._write(folder, CUBE, code_cube(new_lines), written, schemas)
-            parts: dict[str, dict[str, str]] = {CUBE: dict(written.get(CUBE, {}))}
-        else:
-            # Written once: the new lines are scanned a single time however
-            # often the delta is used below.
-            code_cube(new_lines).write.mode("errorifexists").parquet(f"{folder}/delta_cube")
-            self._own_folders.add(f"{folder}/delta_cube")
-            delta = self.spark.read.parquet(f"{folder}/delta_cube")
-            # At most one value per sales year: a handful of rows.
-            touched_years = {_partition_name(r[0])
-                             for r in delta.select("year").distinct().collect()}
-            cube_parts = {name: path for name, path in base.parts.get(CUBE, {}).items()
-                          if name not in touched_years}
-            merged = merge_cubes(self._read_parts(base, CUBE, touched_years), delta)
-            self._write(folder, CUBE, merged, written, schemas)
-            cube_parts.update(written.get(CUBE, {}))
-            parts = {CUBE: cube_parts}
-
-        if base is None or base.fingerprint != fingerprint:
-            cube = self._read_parts(Commit(0, folder, None, "", parts, schemas), CUBE)
-            division = reports.division_summary(cube, outlets, catalog, presummed=True)
-            filled = summaries.fill_missing(
-                reports.sku_summary(cube, outlets, catalog, presummed=True)
-            )
-            self._write_summaries(folder, division, filled, parts, schemas)
-            return self._commit(version, folder, cut, fingerprint, True, parts, schemas, batch_id)
-
-        for table in TABLES[1:]:
-            parts[table] = {name: path for name, path in base.parts.get(table, {}).items()
-                            if name not in touched_years}
-        touched = broadcast_if_bounded(delta.select(*_GROUP).distinct(), delta)
-        new_cube = self._read_parts(Commit(0, folder, None, "", written, schemas), CUBE)
-
-        def same_group(df: DataFrame, id_column: Column) -> Column:
-            return (id_column.eqNullSafe(touched["partner_id"])
-                    & df["year"].eqNullSafe(touched["year"])
-                    & df["month"].eqNullSafe(touched["month"]))
-
-        touched_cube = new_cube.join(touched, same_group(new_cube, new_cube["partner_id"]),
-                                     "left_semi")
-        old_division = self._read_parts(base, DIVISION, touched_years)
-        old_filled = self._read_parts(base, FILLED, touched_years)
-        division = old_division.join(
-            touched, same_group(old_division, old_division["id"]), "left_anti"
-        ).unionByName(reports.division_summary(touched_cube, outlets, catalog, presummed=True))
-        # The filled summary shows a missing id as text; compare on the text.
-        touched_text = touched.withColumn(
-            "partner_id", F.coalesce(F.col("partner_id").cast("string"), F.lit(summaries.NOT_FOUND))
-        )
-        filled = old_filled.join(
-            touched_text,
-            old_filled["id"].eqNullSafe(touched_text["partner_id"])
-            & old_filled["year"].eqNullSafe(touched_text["year"])
-            & old_filled["month"].eqNullSafe(touched_text["month"]),
-            "left_anti",
-        ).unionByName(
-            summaries.fill_missing(
-                reports.sku_summary(touched_cube, outlets, catalog, presummed=True)
-            )
-        )
-        summary_parts: dict[str, dict[str, str]] = {}
-        self._write_summaries(folder, division, filled, summary_parts, schemas)
-        for table, years in summary_parts.items():
-            parts[table].update(years)
-        return self._commit(version, folder, cut, fingerprint, False, parts, schemas, batch_id)
+    def _write(self, table: str, run: str, df: DataFrame) -> DataFrame:
+        """``df`` written as the run's part of a table, and read from there. Each
+        month goes to as many files as its size needs."""
+        path = f"{self.root}/{table}/run={run}"
+        df.withColumn("month_key", month_key()).hint("rebalance", F.col("month_key")).write.mode(
+            "errorifexists").partitionBy("month_key").parquet(path)
+        return self.spark.read.schema(COLUMNS[table]).parquet(path).drop("month_key")
+
+    def _write_summaries(self, run: str, cube: DataFrame, outlets: DataFrame, catalog: DataFrame) -> None:
+        division = self._write(DIVISION, run, reports.division_summary(cube, outlets, catalog, presummed=True))
+        clean = self._write(CLEAN, run, summaries.clean_partner_tags(division))
+        self._write(FILLED, run, summaries.fill_missing(reports.sku_summary(cube, outlets, catalog, presummed=True)))
+        self._write(OUTLET_MONTH, run, summaries.rollup_outlet_month(clean))
+        self._write(TAG_MONTH, run, summaries.rollup_tag_month(clean))
+        self._write(TAG_MONTH_DIVISION, run, summaries.rollup_tag_month_division(clean))
+
+    def _save(self, base: Version | None, lines: DataFrame, outlets: DataFrame, catalog: DataFrame,
+              cut: int | None, batches: dict[str, int]) -> Version:
+        """A new version: ``base`` (None for nothing) and ``lines``. All summaries of
+        a month follow from that month's lines alone, so only the months of the new
+        lines are written; or all, if the outlets or the catalog have changed."""
+        run, master = f"r{uuid.uuid4().hex}", _fingerprint(outlets, catalog)
+        months = dict(base.months) if base else {}
+        cube = code_cube(lines)
+        added = f"{self.root}/new_lines/run={run}"
+        if base:
+            cube.write.mode("errorifexists").parquet(added)  # the lines are read once
+            cube = self.spark.read.schema(COLUMNS[CUBE]).parquet(added)
+            touched = {row[0] for row in cube.select(month_key()).distinct().collect()}
+            cube = merge_cubes(self.read(CUBE, base, None if base.master != master else touched), cube)
+        cube = self._write(CUBE, run, cube)
+        self._write_summaries(run, cube, outlets, catalog)
+        months.update((row[0], run) for row in cube.select(month_key()).distinct().collect())
+        version = Version(base.version + 1 if base else self._next(), cut, master, months, batches)
+        row = (version.version, cut, master, months, batches)
+        self.spark.createDataFrame([row], _VERSION).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/versions/run={run}")
+        self._written[version.version] = run
+        if base:
+            self._delete(added)
+        return version
+
+    def _next(self) -> int:
+        latest = self.latest()
+        return latest.version + 1 if latest else 1
 
     def build(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
-              cut: dt.datetime | None = None) -> Commit:
-        """Compute every summary from the lines loaded at or before ``cut``
-        (all lines when None) and commit them as a new version."""
+              cut: dt.datetime | None = None) -> Version:
+        """Save every summary anew, from the lines loaded at or before ``cut`` (all
+        lines when None)."""
         check_columns(sales, OUTLET_SALES)
         check_columns(outlets, OUTLETS)
         check_columns(catalog, PRODUCT_CATALOG)
@@ -364,39 +211,70 @@ class SummarySnapshot:
         else:
             upto = utc_micros(cut)
             lines = sales.where(F.unix_micros("loaded_at") <= upto)
-        previous = self.latest()
-        version = 1 if previous is None else previous.version + 1
-        return self._apply(None, version, lines, outlets, catalog, upto)
-
-    def refresh(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
-                cut: dt.datetime) -> Commit:
-        """Bring the summaries up to the lines loaded at or before ``cut``.
-
-        Builds from scratch when there is no snapshot yet; does nothing when
-        ``cut`` is not past the last one. Only the years holding newly
-        loaded lines are read and rewritten, unless the outlet master or the
-        catalog changed, when the summaries are recomputed from the saved
-        cube."""
-        previous = self.latest()
-        if previous is None:
+        return self._save(None, lines, outlets, catalog, upto, {})
+
+    def refresh(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame, cut: dt.datetime) -> Version:
+        """Bring the summaries up to the lines loaded at or before ``cut``; nothing is
+        done if they reach that far already."""
+        latest = self.latest()
+        if latest is None:
             return self.build(sales, outlets, catalog, cut)
-        if previous.cut is None:
-            raise ValueError("a stream keeps this snapshot; a refresh would add its lines again")
-        upto = utc_micros(cut)
-        if upto <= previous.cut:
-            return previous
-        loaded = F.unix_micros("loaded_at")
-        new_lines = sales.where((loaded > previous.cut) & (loaded <= upto))
-        return self._apply(previous, previous.version + 1, new_lines, outlets, catalog, upto)
-
-    def apply_batch(self, lines: DataFrame, batch_id: int, outlets: DataFrame,
-                    catalog: DataFrame) -> Commit | None:
-        """Add one micro-batch of sales lines, once.
-
-        The batch id is committed with the version, so a batch replayed
-        after a stop (same id, same lines) is recognised and skipped."""
-        previous = self.latest()
-        if previous is not None and previous.batch_id is not None and batch_id <= previous.batch_id:
-            return previous
-        version = 1 if previous is None else previous.version + 1
-        return self._apply(previous, version, lines, outlets, catalog, None, batch_id)
+        if latest.cut is None:
+            raise ValueError("a stream keeps these summaries; a refresh would add its lines again")
+        upto, loaded = utc_micros(cut), F.unix_micros("loaded_at")
+        if upto <= latest.cut:
+            return latest
+        lines = sales.where((loaded > latest.cut) & (loaded <= upto))
+        return self._save(latest, lines, outlets, catalog, upto, {})
+
+    def apply_batch(self, lines: DataFrame, stream: str, batch: int, outlets: DataFrame, catalog: DataFrame) -> Version:
+        """Add one micro-batch of ``stream``. Its number is saved with the version, so
+        a batch that comes again after a stop is left out. Streams have numbers of
+        their own: one that starts afresh under another name is not mistaken."""
+        latest = self.latest()
+        done = latest.batches if latest else {}
+        if batch <= done.get(stream, -1):
+            return latest
+        return self._save(latest, lines, outlets, catalog, None, {**done, stream: batch})
+
+    # -- retention ---------------------------------------------------------
+
+    def keep_latest(self, count: int) -> list[Version]:
+        """Remove all versions but the latest ``count``, with the files that only they
+        used, and return those kept.
+
+        Only what this object wrote is deleted. ``outdated`` lists the rest."""
+        versions = self.versions()
+        for old in versions[count:]:
+            if old.version in self._written:  # first the row, so that readers find whole versions only
+                self._delete(f"{self.root}/versions/run={self._written[old.version]}")
+        kept = [v for v in versions if v in versions[:count] or v.version not in self._written]
+        for path in self._unused(kept, set(self._written.values())):
+            self._delete(path)
+        return versions[:count]
+
+    def outdated(self, count: int) -> list[str]:
+        """Folders that none of the latest ``count`` versions uses, those of earlier
+        programs included, for whoever looks after the storage to remove."""
+        versions = self.versions()
+        runs = {run for v in versions for run in v.months.values()}
+        return self._unused(versions[:count], runs)
+
+    def _unused(self, kept: list[Version], runs: set[str]) -> list[str]:
+        used = {item for v in kept for item in v.months.items()}
+        context = self.spark.sparkContext
+        paths = []
+        for run in sorted(runs):
+            for table in COLUMNS:
+                folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/run={run}")
+                files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+                for found in files.listStatus(folder) if files.exists(folder) else []:
+                    name = found.getPath().getName()
+                    if name.startswith("month_key=") and (name.removeprefix("month_key="), run) not in used:
+                        paths.append(f"{self.root}/{table}/run={run}/{name}")
+        return paths
+
+    def _delete(self, path: str) -> None:
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)

@@ -1,13 +1,11 @@
 """Streaming division summary and dispatch totals.
 
-Sales lines: every micro-batch is applied to a summary snapshot
-(outletflow.sources.snapshot) as one new version. Only the sales years the
-batch touches are recomputed and rewritten, the batch id is committed with
-the version so a replayed batch is skipped, and the snapshot keeps the
-division summary and all the dashboard's derived summaries current.
+Sales lines: every micro-batch is merged into the saved summaries
+(outletflow.sources.snapshot), which rewrites the sales months of its lines. The
+batch's number is saved with them, so a batch that comes again is left out.
 
-Delivery lines: every micro-batch is reduced to per-outlet code totals and
-appended to a replay-safe sink; the current totals add them up.
+Delivery lines: Spark's file sink appends each line once, across restarts, to a
+Parquet table of what the totals need. The totals are then an ordinary report.
 
 No watermark is used: a line loaded months after its sales month must still
 update that month, so no group is ever closed. The catalog and the outlet
@@ -17,30 +15,26 @@ master are read as tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outletflow.functions.measures import counted, product_code
-from outletflow.operators.joins import attach_outlets
 from outletflow.plans import reports
 from outletflow.sources.snapshot import DIVISION, SummarySnapshot
-from outletflow.streaming.batch_sink import BatchDeltaSink
 
-
-DIVISION_COLUMNS = ["id", "partner_tag", "name", "year", "month", "division",
-                    "sku_unique_count", "total_quantity", "total_value"]
+DISPATCH_COLUMNS = ["partner_id", "sku", "partner_sku", "total_quantity"]
 
 
 def start_division_summary(sales_lines: DataFrame, snapshot_root: str, outlets: DataFrame,
-                           catalog: DataFrame, checkpoint: str,
-                           available_now: bool = False) -> StreamingQuery:
-    """Keep the summary snapshot under ``snapshot_root`` current with a
-    stream of sales lines."""
-    snapshot = SummarySnapshot(sales_lines.sparkSession, snapshot_root)
+                           catalog: DataFrame, checkpoint: str, available_now: bool = False,
+                           keep: int = 3) -> StreamingQuery:
+    """Keep the summaries under ``snapshot_root`` current with a stream of sales
+    lines, and the latest ``keep`` versions of them. The stream is known by its
+    ``checkpoint`` folder."""
+    saved = SummarySnapshot(sales_lines.sparkSession, snapshot_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            snapshot.apply_batch(batch, batch_id, outlets, catalog)
+            saved.apply_batch(batch, checkpoint, batch_id, outlets, catalog)
+            saved.keep_latest(keep)
 
     writer = (
         sales_lines.writeStream.queryName("division_summary")
@@ -53,60 +47,25 @@ def start_division_summary(sales_lines: DataFrame, snapshot_root: str, outlets:
 
 
 def current_division_summary(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """The division summary of every sales line the stream has committed."""
-    return SummarySnapshot(spark, snapshot_root).read(DIVISION).select(*DIVISION_COLUMNS)
-
-
-def dispatch_codes(dispatches: DataFrame) -> DataFrame:
-    """Delivery lines reduced to units per (outlet id, product code)."""
-    return dispatches.groupBy("partner_id", product_code().alias("code")).agg(
-        F.sum(counted(dispatches, "total_quantity")).alias("total_quantity")
-    )
-
-
-def _add_dispatch_codes(codes: DataFrame) -> DataFrame:
-    return codes.groupBy("partner_id", "code").agg(
-        F.sum("total_quantity").alias("total_quantity")
-    )
+    """The division summary of every sales line the stream has merged."""
+    return SummarySnapshot(spark, snapshot_root).read(DIVISION)
 
 
-def dispatch_codes_sink(path: str) -> BatchDeltaSink:
-    return BatchDeltaSink(path, dispatch_codes, _add_dispatch_codes)
-
-
-def start_dispatch_codes(dispatch_lines: DataFrame, sink_path: str, checkpoint: str,
-                         available_now: bool = False,
-                         compact_every: int | None = 100) -> StreamingQuery:
-    """Keep per-outlet code totals of a stream of delivery lines, folding
-    the batch folders into one base after every ``compact_every`` batches."""
-    sink = dispatch_codes_sink(sink_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            sink.compact(batch.sparkSession)
-
+def start_dispatch_lines(dispatch_lines: DataFrame, path: str, checkpoint: str,
+                         available_now: bool = False) -> StreamingQuery:
+    """Append a stream of delivery lines to the table at ``path``."""
     writer = (
-        dispatch_lines.writeStream.queryName("dispatch_codes")
-        .foreachBatch(write)
+        dispatch_lines.select(*DISPATCH_COLUMNS)
+        .writeStream.queryName("dispatch_lines")
+        .format("parquet")
+        .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.start(path)
 
 
-def current_dispatch_totals(spark: SparkSession, sink_path: str,
-                            outlets: DataFrame) -> DataFrame:
-    """dispatch_totals of every delivery line the stream has committed."""
-    batches = dispatch_codes_sink(sink_path).read(spark)
-    if batches is None:
-        raise FileNotFoundError(f"no batch written under {sink_path}")
-    per_code = _add_dispatch_codes(batches)
-    per_outlet = per_code.groupBy("partner_id").agg(
-        F.count("code").alias("sku_unique_count"),
-        F.sum("total_quantity").alias("total_quantity"),
-    )
-    return attach_outlets(per_outlet, outlets, reports.OUTLET_COLUMNS, ["total_quantity"]).select(
-        "id", "name", "location", "partner", "sku_unique_count", "total_quantity"
-    )
+def current_dispatch_totals(spark: SparkSession, path: str, outlets: DataFrame) -> DataFrame:
+    """dispatch_totals of every delivery line the stream has stored."""
+    return reports.dispatch_totals(spark.read.parquet(path), outlets)

@@ -11,6 +11,7 @@ from outletflow.plans import reports, summaries
 from outletflow.schemas import OUTLET_SALES, SCHEMAS, Tables
 from outletflow.sources import exports, snapshot
 from outletflow.sources.csv import read_csv, write_csv
+from tests import fixtures
 from tests.conftest import folder
 
 
@@ -36,11 +37,19 @@ def test_csv_round_trip_of_cleaned_summary(spark, tmp_path):
     assert multiset(read_csv(spark, path, df.schema)) == multiset(df)
 
 
+def _single_reports(t, partner_id):
+    return {
+        "outlet_monthly_sales": reports.outlet_monthly_sales(t.sales, t.outlets, partner_id),
+        "outlet_hierarchy_sales": reports.outlet_hierarchy_sales(t.sales, t.outlets, t.catalog, partner_id),
+        "outlet_monthly_hierarchy_sales": reports.outlet_monthly_hierarchy_sales(t.sales, t.outlets, t.catalog, partner_id),
+    }
+
+
 def test_outlet_export_writes_three_reports(spark, tmp_path):
     t = Tables(spark, folder("odd"))
     counts = exports.export_outlet_reports(spark, t.sales, t.outlets, t.catalog, 101, str(tmp_path))
     got = {r["report"]: r["row_count"] for r in counts.collect()}
-    for name, df in exports.outlet_reports(t.sales, t.outlets, t.catalog, 101).items():
+    for name, df in _single_reports(t, 101).items():
         back = read_csv(spark, str(tmp_path / name), df.schema)
         assert multiset(back) == multiset(df)
         assert got[name] == df.count()
@@ -50,17 +59,25 @@ def test_outlet_export_writes_three_reports(spark, tmp_path):
 
 def test_all_outlet_export_equals_single_exports(spark, tmp_path):
     t = Tables(spark, folder("odd"))
-    counts = exports.export_all_outlet_reports(spark, t.sales, t.outlets, t.catalog, str(tmp_path))
-    ids = {r[0] for r in t.sales.select("partner_id").distinct().collect() if r[0] is not None}
-    assert {r["partner_id"] for r in counts.collect()} == ids
-    assert counts.count() == 3 * len(ids)
-    for partner_id in (101, 1000):
-        singles = exports.outlet_reports(t.sales, t.outlets, t.catalog, partner_id)
-        for name, df in singles.items():
-            back = read_csv(spark, str(tmp_path / name / f"partner_id={partner_id}"), df.schema)
-            assert multiset(back) == multiset(df)
-            row = counts.where((F.col("partner_id") == partner_id) & (F.col("report") == name)).first()
-            assert row["row_count"] == df.count()
+    # Made up: an outlet whose only line names no product, so two of its reports are empty.
+    line = (77, None, None, 2024, "May", "1", "2", dt.datetime(2024, 6, 1))
+    sales = t.sales.unionByName(spark.createDataFrame([line], SCHEMAS[OUTLET_SALES]))
+    target = tmp_path / "all outlets"
+    for _ in range(2):  # a second export replaces the first
+        counts = exports.export_all_outlet_reports(spark, sales, t.outlets, t.catalog, str(target))
+    found = {(r["partner_id"], r["report"]): r["row_count"] for r in counts.collect()}
+    ids = {r[0] for r in sales.select("partner_id").distinct().collect() if r[0] is not None}
+    assert found.keys() == {(i, name) for i in ids for name in exports.OUTLET_REPORTS}
+    assert {p.name for p in target.iterdir()} == {str(i) for i in ids}
+    for partner_id in (101, 1000, 77):
+        single = tmp_path / f"single {partner_id}"
+        exports.export_outlet_reports(spark, sales, t.outlets, t.catalog, partner_id, str(single))
+        for name in exports.OUTLET_REPORTS:
+            lines = [line for part in (single / name).glob("part-*") for line in part.read_text().splitlines()[1:]]
+            head, *rest = (target / str(partner_id) / name / "report.csv").read_text().splitlines()
+            assert head.startswith("id,name,") and sorted(rest) == sorted(lines)
+            assert found[partner_id, name] == len(rest)
+    assert found[77, "outlet_hierarchy_sales"] == 0
 
 
 def _expected(t, cut):
@@ -107,12 +124,32 @@ def test_snapshot_refresh_survives_a_stop(spark, tmp_path):
     before = snap.latest()
     snap.refresh(t.sales, t.outlets, t.catalog, cuts[2])
     _assert_snapshot(snap, t, cuts[2])
-    after = snap.latest()
-    # Lines loaded in 2025 and 2026 belong to recent sales years only, so
-    # the 2021 partitions are shared with the earlier version.
-    for table in snapshot.TABLES:
-        assert after.parts[table]["year=2021"] == before.parts[table]["year=2021"]
-    assert after.parts[snapshot.CUBE]["year=2024"] != before.parts[snapshot.CUBE]["year=2024"]
+    # Only months that lines were loaded for since the last cut are written anew.
+    loaded = t.sales.where((F.col("loaded_at") > F.lit(cuts[1])) & (F.col("loaded_at") <= F.lit(cuts[2])))
+    changed = {m for m, run in snap.latest().months.items() if before.months.get(m) != run}
+    assert changed == {r[0] for r in loaded.select(snapshot.month_key()).distinct().collect()} < before.months.keys() | changed
+
+
+def test_a_late_line_rewrites_its_month_only(spark, tmp_path):
+    sales, outlets, catalog, _ = fixtures.tables(spark)
+    snap = snapshot.SummarySnapshot(spark, str(tmp_path / "snap"))
+    first = snap.build(sales, outlets, catalog)
+    late = (1, "A", "A", 2024, "January", "2", "200", dt.datetime(2026, 1, 1))
+    more = sales.unionByName(spark.createDataFrame([late], sales.schema))
+    second = snap.refresh(more, outlets, catalog, dt.datetime(2026, 2, 1))
+    assert {m for m in second.months if second.months[m] != first.months.get(m)} == {"2024-1"}
+    want = summaries.clean_partner_tags(reports.division_summary(more, outlets, catalog))
+    assert multiset(snap.read(snapshot.CLEAN)) == multiset(want)
+
+
+def test_a_selection_is_served_without_reading_sales_lines(spark, tmp_path):
+    path = folder("odd")
+    t, root = Tables(spark, path), str(tmp_path / "snap")
+    snapshot.SummarySnapshot(spark, root).build(t.sales, t.outlets, t.catalog)
+    for job in (jobs.drill_down_selection, jobs.slice_outlet_skus, jobs.revenue_by_tag, jobs.sorted_page):
+        served = job(spark, path, snapshot=root)
+        assert served.inputFiles() and not any("outlet_sales" in f for f in served.inputFiles())
+        assert multiset(served) == multiset(job(spark, path))
 
 
 def test_snapshot_rebuilds_when_the_catalog_changes(spark, tmp_path):
@@ -121,7 +158,7 @@ def test_snapshot_rebuilds_when_the_catalog_changes(spark, tmp_path):
     snap.refresh(t.sales, t.outlets, t.catalog, dt.datetime(2024, 1, 1))
     changed = t.catalog.withColumn("division", F.upper("division"))
     commit = snap.refresh(t.sales, t.outlets, changed, dt.datetime(2025, 1, 1))
-    assert commit.version == 2
+    assert commit.version == 2 and len(set(commit.months.values())) == 1
     lines = t.sales.where(F.col("loaded_at") <= F.lit(dt.datetime(2025, 1, 1)))
     want = summaries.clean_partner_tags(reports.division_summary(lines, t.outlets, changed))
     assert multiset(snap.read(snapshot.CLEAN).select(*want.columns)) == multiset(want)

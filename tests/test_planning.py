@@ -59,23 +59,24 @@ def test_retention_keeps_the_latest_versions_whole(spark, tmp_path):
         saved.refresh(sales, outlets, catalog, cut)
     before = {(c.version, name): as_multiset(saved.read(name, c).collect())
               for c in saved.versions()[:2] for name in SUMMARIES}
-    files = lambda: sorted(os.path.join(d, f) for d, _, names in os.walk(tmp_path) for f in names if f.endswith(".parquet"))
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(tmp_path) for f in names if f.endswith(".parquet")}
     all_files = files()
     kept = saved.keep_latest(2)
     assert [c.version for c in kept] == [4, 3] == [c.version for c in saved.versions()]
-    assert not any("delta_cube" in f for f in files()) and len(files()) < len(all_files)
+    assert not any("new_lines" in f for f in files()) and files() < all_files
     again = files()
     saved.keep_latest(2)
-    assert files() == again
+    assert files() == again and saved.outdated(2) == []
     assert before == {(c.version, name): as_multiset(saved.read(name, c).collect()) for c in kept for name in SUMMARIES}
 
 
-def test_retention_leaves_folders_of_earlier_runs(spark, tmp_path):
+def test_retention_lists_what_earlier_programs_left(spark, tmp_path):
     sales, outlets, catalog, _ = fixtures.tables(spark)
     root = str(tmp_path / "versions")
-    SummarySnapshot(spark, root).build(sales, outlets, catalog)
+    first = SummarySnapshot(spark, root).build(sales, outlets, catalog)
     later = SummarySnapshot(spark, root)
     later.build(sales, outlets, catalog)
-    folders = sorted(p.name for p in (tmp_path / "versions").glob("v*/*/year=*"))
-    later.keep_latest(1)
-    assert folders == sorted(p.name for p in (tmp_path / "versions").glob("v*/*/year=*"))
+    assert [c.version for c in later.keep_latest(1)] == [2]
+    assert later.read("rollup_tag_month", first).count() > 0  # not this object's to delete
+    left = later.outdated(1)
+    assert left and all(f"run={first.months['2024-1']}/" in path for path in left)

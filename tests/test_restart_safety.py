@@ -1,27 +1,11 @@
-"""Stopped writes, cuts across clock changes, and odd text in measures and codes."""
+"""Cuts across clock changes, and odd text in measures and codes."""
 
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import functions as F
-
 from outletflow.functions.measures import counted_int
 from outletflow.operators.sketches import distinct_sketch, estimate
 from outletflow.sources.snapshot import utc_micros
-from outletflow.streaming.batch_sink import BatchDeltaSink
-
-
-def test_an_attempt_that_was_stopped_does_not_count(spark, tmp_path):
-    sink = BatchDeltaSink(str(tmp_path), lambda df: df, lambda df: df.groupBy("k").agg(F.sum("n").alias("n")))
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    # Made up: part of the files of a write that never finished, first by name.
-    rows.limit(1).write.parquet(f"{tmp_path}/batches/batch=0/attempt=a0")
-    sink.write_batch(rows, 0)
-    assert sorted(map(tuple, sink.read(spark).collect())) == [("a", 1), ("b", 2)]
-    rows.limit(1).write.parquet(f"{tmp_path}/bases/upto=0/attempt=a0")
-    assert sorted(map(tuple, sink.read(spark).collect())) == [("a", 1), ("b", 2)]
-    assert sink.compact(spark) == 0
-    assert sorted(map(tuple, sink.read(spark).collect())) == [("a", 1), ("b", 2)]
 
 
 def test_cuts_keep_their_order_when_clocks_go_back():

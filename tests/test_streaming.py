@@ -52,34 +52,22 @@ def test_replayed_batch_is_counted_once(spark, tmp_path):
     snap = SummarySnapshot(spark, str(tmp_path / "snapshot"))
     first = t.sales.where(F.year("loaded_at") == 2022)
     second = t.sales.where(F.year("loaded_at") == 2023)
-    snap.apply_batch(first, 0, t.outlets, t.catalog)
-    snap.apply_batch(second, 1, t.outlets, t.catalog)
-    snap.apply_batch(second, 1, t.outlets, t.catalog)  # batch 1 replayed after a stop
+    snap.apply_batch(first, "a", 0, t.outlets, t.catalog)
+    snap.apply_batch(first, "a", 0, t.outlets, t.catalog)  # replayed after a stop
+    snap.apply_batch(second, "b", 0, t.outlets, t.catalog)  # another stream's first batch
     got = summaries.current_division_summary(spark, str(tmp_path / "snapshot"))
     want = reports.division_summary(first.unionByName(second), t.outlets, t.catalog)
     assert multiset(got) == multiset(want)
 
 
-def test_dispatch_codes_sink_skips_replays_and_compacts(spark, tmp_path):
+def test_streaming_dispatch_totals_restart(spark, tmp_path):
     t = Tables(spark, folder("odd"))
-    path = str(tmp_path / "codes")
-    sink = summaries.dispatch_codes_sink(path)
-    parts = [t.dispatches.where(F.col("challan_no") < "DC-00-00003000"),
-             t.dispatches.where(F.col("challan_no").between("DC-00-00003000", "DC-00-00005999")),
-             t.dispatches.where(F.col("challan_no") > "DC-00-00005999")]
-    sink.write_batch(parts[0], 0)
-    sink.write_batch(parts[0], 0)  # the same batch written again after a stop
-    sink.write_batch(parts[1], 1)
-    assert sink.compact(spark) == 1
-    sink.write_batch(parts[1], 1)  # a replay of a batch already folded in
-    sink.write_batch(parts[2], 2)
-    whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    got = summaries.current_dispatch_totals(spark, path, t.outlets)
-    assert multiset(got) == multiset(reports.dispatch_totals(whole, t.outlets))
-    assert sink.compact(spark) == 2
-    assert sink.compact(spark) is None
-    got = summaries.current_dispatch_totals(spark, path, t.outlets)
-    assert multiset(got) == multiset(reports.dispatch_totals(whole, t.outlets))
+    incoming, out, ckpt = (str(tmp_path / p) for p in ("in", "lines", "ckpt"))
+    for part in (F.col("challan_no") < "DC-00-00003000", F.col("challan_no") >= "DC-00-00003000"):
+        t.dispatches.where(part).write.mode("append").parquet(incoming)
+        summaries.start_dispatch_lines(sources.dispatch_stream(spark, incoming, 1), out, ckpt, available_now=True).awaitTermination()
+    got = summaries.current_dispatch_totals(spark, out, t.outlets)
+    assert multiset(got) == multiset(reports.dispatch_totals(t.dispatches, t.outlets))
 
 
 def test_streaming_quarantine_equals_batch_validation(spark, tmp_path):
