@@ -19,8 +19,8 @@ from functools import cache
 
 import numpy as np
 
-#: Words kept by each worker process, at most about 100 MB.
-KEPT_WORDS = 450_000
+#: Words kept by each worker process, about 15 MB.
+KEPT_WORDS = 50_000
 #: Characters of text whose words are looked up together.
 BATCH_CHARS = 2_000_000
 
