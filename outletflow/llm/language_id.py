@@ -32,13 +32,13 @@ from outletflow.llm.staging import stage
 
 #: Letters in the longest sequence, the foretold one included.
 ORDER = 5
-#: Most sequences sent to the workers for each language, at most 12 MB with their hashes.
-#: If there are more, the rarest are left to the shorter sequences they contain.
-MOST_SEQUENCES = 1_000_000
+#: Most sequences sent to the workers for each language. If there are more, the
+#: rarest are left to the shorter sequences they contain.
+MOST_SEQUENCES = 60_000
 #: One labelled text in this many is kept from the counts to calibrate on.
 CALIBRATE_ONE_IN = 20
 #: Most texts to calibrate on.
-MOST_CALIBRATED = 20_000
+MOST_CALIBRATED = 5_000
 #: Share of a language's own texts that may be found unlike it.
 REJECTED_SHARE = 0.001
 
@@ -246,7 +246,8 @@ def _shares(counts: DataFrame, most: int) -> DataFrame:
     rest = weighed.groupBy("lang", F.col("context").alias("sequence")).agg((1 - F.sum("seen")).alias("rest"))
     return weighed.select("lang", "sequence", "seen", F.lit(None).cast("double").alias("rest")).unionByName(
         rest.select("lang", "sequence", F.lit(None).cast("double").alias("seen"), "rest")).groupBy("lang", "sequence").agg(
-        F.max("seen").alias("seen"), F.max("rest").alias("rest")).select("lang", _hash("sequence").alias("hash"), "seen", "rest")
+        F.max("seen").cast("float").alias("seen"), F.max("rest").cast("float").alias("rest")).select(
+        "lang", _hash("sequence").alias("hash"), "seen", "rest")
 
 
 def _as_models(shares: pd.DataFrame, letters: int) -> LanguageModels:
@@ -271,26 +272,23 @@ def learn_languages(labelled: DataFrame, most: int = MOST_SEQUENCES) -> Language
     models = _as_models(_shares(counts, most).toPandas(), letters)
     if not models.languages:
         return models
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([*shared.value.score(texts.tolist())], dtype=object)
+
     known = labelled.where((lot == 0) & F.col("lang").isin(models.languages))
     rows = (
-        known.select("lang", F.xxhash64("text").alias("lot"), _score(models)(F.col("text")).alias("scores"))
+        known.select("lang", F.xxhash64("text").alias("lot"), score("text").alias("scores"))
         .where(F.col("scores")[0] > 0).orderBy("lot").limit(MOST_CALIBRATED).collect()
     )
+    shared.destroy()
     models.calibrate(np.array([r.scores for r in rows]).reshape(len(rows), len(models.languages) + 1),
                      np.array([models.languages.index(r.lang) for r in rows], int))
     return models
 
 
-def _score(models: LanguageModels):
-    shared = SparkSession.active().sparkContext.broadcast(models)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([*shared.value.score(texts.tolist())], dtype=object)
-
-    return score
-
-
 def identify(text: Column, models: LanguageModels) -> Column:
     """A struct for each text: ``lang``, the language with the lowest
     cross-entropy; ``score``, how likely it is right, 0 to 1; and ``alike``, false
