@@ -46,10 +46,10 @@ UNKNOWN = "und"
 
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(ORDER)], np.uint64)
 _LENGTHS = np.array([k * 0xC2B2AE3D27D4EB4F % (1 << 64) for k in range(ORDER + 1)], np.uint64)
-#: Words kept by each worker process, about 60 MB.
-_KEPT_WORDS = 300_000
+#: Words kept by each worker process, about 20 MB, and different words counted at a time.
+_KEPT_WORDS = 100_000
 #: Characters of text whose words are looked up together.
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 1_000_000
 #: ASCII letters in lower case, and a space for all other ASCII characters.
 _SPELLED = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
@@ -91,20 +91,27 @@ def _sequence_hashes(sequences: list[str]) -> np.ndarray:
     return sums[ends] - sums[ends - lengths] + _LENGTHS[lengths]
 
 
+def _as_sequences(lang: str, words: Counter) -> pd.DataFrame:
+    """How often each sequence of ORDER letters occurs in counted words."""
+    letters, which, lengths = _sequences([*words])
+    n = np.bincount(which, np.repeat(np.fromiter(words.values(), float, len(words)), lengths))
+    text = letters[::-1].T.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    return pd.DataFrame({"lang": lang, "sequence": [text[k:k + ORDER] for k in range(0, len(text), ORDER)],
+                         "n": n.astype(np.int64)})
+
+
 def _longest_sequences(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each sequence of ORDER letters occurs in each part, by language."""
+    """The sequences of all texts, counted for some of the words at a time."""
+    words: dict[str, Counter] = {}
     for part in parts:
-        for lang, texts in part.groupby("lang")["text"]:
-            counts = Counter()
-            for text in texts:
-                counts.update(split_words(text))
-            if not counts:
-                continue
-            letters, which, lengths = _sequences([*counts])
-            n = np.bincount(which, np.repeat(np.fromiter(counts.values(), float, len(counts)), lengths))
-            text = letters[::-1].T.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-            yield pd.DataFrame({"lang": lang, "sequence": [text[k:k + ORDER] for k in range(0, len(text), ORDER)],
-                                "n": n.astype(np.int64)})
+        for lang, text in zip(part["lang"], part["text"]):
+            counted = words.setdefault(lang, Counter())
+            counted.update(split_words(text))
+            if len(counted) > _KEPT_WORDS:
+                yield _as_sequences(lang, words.pop(lang))
+    for lang, counted in words.items():
+        if counted:
+            yield _as_sequences(lang, counted)
 
 
 @F.pandas_udf(T.LongType())
