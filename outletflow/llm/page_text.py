@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ from outletflow.llm.staging import stage
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 20
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -98,32 +99,39 @@ def parse(page: str | None) -> Element:
     page = page or ""
     root = Element("html")
     stack, at = [root], 0
+    still_open: Counter[str] = Counter()  # by tag, so that no deep page is searched for what it lacks
+    # A tag without an end is text. Nothing behind the last end is tried as one.
+    last = page.rfind(">") + 1
 
     def close(depth: int) -> None:
         while len(stack) > depth:
-            stack.pop().close()
+            element = stack.pop()
+            still_open[element.tag] -= 1
+            element.close()
 
-    while match := _TOKEN.search(page, at):
+    while match := _TOKEN.search(page, at, last):
         if match.start() > at:
             stack[-1].parts.append(page[at:match.start()])
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            at = len(page)
         tag = (match[2] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
         if match[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if depth:
-                close(depth)
+            if still_open[tag] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
             continue
         if tag in _ENDS_P or tag in _ITEMS:
             ends = _ITEMS.get(tag, set()) | {"p"}
-            for k in range(len(stack) - 1, 0, -1):
+            for k in range(len(stack) - 1, 0, -1) if any(still_open[end] > 0 for end in ends) else ():
                 if stack[k].tag in ends:
                     close(k)
                 elif stack[k].tag in _HOLDERS:
                     break
-        named = tag not in _OTHER and bool(match[3]) and _is_named_other(
-            tag, match[3], any(x.tag == "article" for x in stack))
+        # Names of inline elements say how text looks: a comment in code, say.
+        named = tag not in _OTHER and tag not in _INLINE and bool(match[3]) and _is_named_other(
+            tag, match[3], still_open["article"] > 0)
         element = Element(tag, named or tag in _OTHER, named)
         stack[-1].parts.append(element)
         if tag in _RAW:
@@ -131,7 +139,8 @@ def parse(page: str | None) -> Element:
             at = end.end() if end else len(page)
         elif tag not in _VOID:
             stack.append(element)
-    stack[-1].parts.append(page[at:])
+            still_open[tag] += 1
+    stack[-1].parts.append(page[at:].split("<!--")[0])
     close(0)
     return root
 

@@ -1,5 +1,6 @@
 """Url verdicts, page texts and shard placement. All pages are made up here."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -109,3 +110,20 @@ def test_every_row_has_one_shard_by_its_key(spark):
     assert len({(r.key, r.shard) for r in found}) == 501
     plan = placed._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("page", ["<a '" * 250_000, "<a '" * 250_001 + ">", "<p>x" + "<b>" * 20_000 + "</i>" * 20_000,
+                                  "<!-- " * 200_000, "<script>" * 100_000])
+def test_malformed_pages_are_read_in_time(page):
+    start = time.process_time()
+    page_text.parse(page)
+    assert time.process_time() - start < 10
+
+
+def test_unfinished_markup_and_names_of_inline_elements():
+    def text(element):
+        return "".join(x if isinstance(x, str) else "" if x.other else text(x) for x in element.parts)
+
+    assert text(page_text.parse("<p>a</p>b <c")) == "ab <c"
+    assert text(page_text.parse("<p>a</p>b <!-- c > d")) == text(page_text.parse("<p>a</p>b <!-- c d")) == "ab "
+    assert text(page_text.parse('<code>x = 1 <span class="token comment"># one</span></code><div class="ad">buy</div>')) == "x = 1 # one"
