@@ -50,10 +50,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Links and group of each embedding, and whether it is the one to keep."""
-    groups = near_vectors.near_vector_groups(_read(spark, folder, "embeddings"))
+    """Links and group of each embedding, and whether it is the one to keep.
+    ``audited_recall`` is the share of all links of a random sample of vectors
+    that this run found."""
+    vectors = _read(spark, folder, "embeddings")
+    groups = stage(near_vectors.near_vector_groups(vectors), "vector-groups")
     return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id",
-                         (F.col("id") == F.col("component_id")).alias("kept"))
+                         (F.col("id") == F.col("component_id")).alias("kept"),
+                         F.lit(near_vectors.audit_recall(vectors, groups)).alias("audited_recall"))
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

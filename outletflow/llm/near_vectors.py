@@ -23,23 +23,25 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from outletflow.llm.staging import stage
 from outletflow.operators.components import label_components
 
 LEAST_COSINE = 0.98
-#: Vectors a shard should have, and most pivots: what every task gets of them is bounded.
-SHARD_VECTORS, MOST_PIVOTS = 2000, 4096
+#: Vectors for each pivot of a label, and about the most pivots of all labels, which
+#: bounds what every task gets of them. Beyond that, shards are cut into more blocks.
+SHARD_VECTORS, MOST_PIVOTS = 500, 4096
 #: Vectors in a block of a large shard.
-BLOCK_VECTORS = 1000
+BLOCK_VECTORS = 2000
 #: Neighbours a vector has in each block at most, before lists are united.
-DEGREE = 24
+DEGREE = 16
 #: Candidates for neighbours: as many of the nearest, and as many at random.
 POOL = 48
 #: How much nearer a neighbour must be to a candidate than the vector itself to prune it.
 PRUNE = 1.2
 #: The search always follows this many of the nearest, and all that are so near.
-BEAM, EXPAND_COSINE = 24, 0.95
+BEAM, EXPAND_COSINE = 4, 0.97
 
 
 def unit_rows(vectors: list) -> np.ndarray:
@@ -135,17 +137,25 @@ def _points(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
 
 
 def _pivots(points: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """By kind, numbers and vectors of the pivots: a random sample of bounded
-    size, without pivots that are near each other, which would part what
-    belongs together."""
-    wanted = min(MOST_PIVOTS, points.count() // SHARD_VECTORS)
-    rows = points.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(wanted).select("kind", "v").collect() if wanted else []
-    kept: dict[str, list] = {}
-    for k, (kind, v) in enumerate(rows):
-        v = unit_rows([v])[0]
-        if all(v @ other < 0.9 for _, other in kept.setdefault(kind, [])):
-            kept[kind].append((k, v))
-    return {kind: (np.array([k for k, _ in x]), np.stack([v for _, v in x])) for kind, x in kept.items()}
+    """By kind, numbers and vectors of the pivots: a random sample that grows with
+    the kind, without pivots that are near each other, which would part what
+    belongs together. A kind that fits one shard has none."""
+    share = max(SHARD_VECTORS, -(-points.count() // MOST_PIVOTS))
+    wanted = points.groupBy("kind").agg(F.ceil(F.count(F.lit(1)) / share).alias("wanted")).where("wanted > 1")
+    draw = F.xxhash64("id", F.lit(3))
+    # Only a few vectors for each pivot are ranked, not whole kinds.
+    drawn = points.where(F.pmod(draw, F.lit(share)) < 4).join(wanted, "kind").withColumn(
+        "place", F.row_number().over(Window.partitionBy("kind").orderBy(draw, "id")))
+    rows = drawn.where("place <= wanted").orderBy("kind", "place").select("kind", "v").collect()
+    found = pd.DataFrame(rows, columns=["kind", "v"])
+    pivots = {}
+    for kind, vectors in found.groupby("kind")["v"]:
+        units, kept = unit_rows(vectors.tolist()), []
+        for k, v in enumerate(units):
+            if (units[kept] @ v < 0.9).all():
+                kept.append(k)
+        pivots[kind] = vectors.index.to_numpy()[kept], units[kept]
+    return pivots
 
 
 def _with_shards(points: DataFrame) -> DataFrame:

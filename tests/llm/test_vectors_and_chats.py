@@ -61,6 +61,18 @@ def test_recall_with_several_shards(spark, monkeypatch):
     assert near_vectors.near_vector_groups(vectors.limit(0)).count() == 0
 
 
+def test_few_pairs_meet_in_every_label(spark):
+    rng = np.random.default_rng(9)
+    sizes = {1: 6000, 2: 3000, 3: 40}
+    rows = [(k, rng.normal(size=16).tolist(), label, "x") for label, n in sizes.items() for k in range(label * 10_000, label * 10_000 + n)]
+    points = near_vectors._points(spark.createDataFrame(rows, VECTOR), "vec_id", "embedding", "label")
+    shards = near_vectors._with_shards(points).groupBy("kind", "shard").count().collect()
+    for label, n in sizes.items():
+        met = sum(r["count"] ** 2 for r in shards if r.kind == f"{label}/16")
+        assert met <= max(3 * near_vectors.SHARD_VECTORS * 2 * n, n * n)
+    assert {r.kind for r in shards} == {"1/16", "2/16", "3/16"}
+
+
 @pytest.mark.parametrize("groups, size, others", [(2, 100, 0), (3, 300, 0), (3, 300, 90)])
 def test_search_reaches_every_large_group(groups, size, others):
     rng = np.random.default_rng(8)
