@@ -21,7 +21,9 @@ from outletflow.plans import (
     code_groups,
     curation,
     drilldown,
+    hierarchy,
     level_shifts,
+    mart,
     misspelt,
     params,
     planning,
@@ -30,9 +32,11 @@ from outletflow.plans import (
     reconcile,
     reporting,
     reports,
+    restated,
     stock,
     summaries,
     totals,
+    transfers,
     trends,
 )
 from outletflow.schemas import Tables
@@ -526,6 +530,32 @@ def sales_totals_all_levels(spark: SparkSession, folder: str) -> DataFrame:
     return totals.sales_totals_all_levels(t.sales, t.outlets)
 
 
+def partner_sales_mart(spark: SparkSession, folder: str, mart_folder: str | None = None) -> DataFrame:
+    """Curated sales per outlet, product and month with the masters' attributes,
+    written with its masters and review tables to ``mart_folder``."""
+    t = Tables(spark, folder)
+    return mart.build_sales_mart(curated_sales_table(spark, folder), t.outlets, t.catalog,
+                                 mart_folder or _new_folder(spark, "sales-mart"))
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str, year: int = params.YEAR) -> DataFrame:
+    """Unsold goods to move between outlets of one tag, by need in ``year``."""
+    t = Tables(spark, folder)
+    return transfers.stock_transfer_plan(t.dispatches, t.sales, t.outlets, year)
+
+
+def missing_product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Division and sub-division of each catalog code, stated and suggested."""
+    return hierarchy.missing_product_hierarchy(Tables(spark, folder).catalog)
+
+
+def restated_sales_figures(spark: SparkSession, folder: str, before: dt.datetime = params.RESTATED_BEFORE,
+                           after: dt.datetime = params.RESTATED_AFTER) -> DataFrame:
+    """Figures per tag, month and division that loads between two times changed."""
+    t = Tables(spark, folder)
+    return restated.restated_sales_figures(t.sales, t.outlets, t.catalog, before, after)
+
+
 # A SQL report over the tables as registered views: lines, units and value
 # per outlet listing and sales month. Any query over these views can be run
 # the same way with outletflow.sources.jdbc.run_sql.

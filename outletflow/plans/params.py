@@ -25,3 +25,5 @@ STOCK_AS_OF = dt.date(2025, 12, 31)
 PRICE_FACTOR = 3
 BASKET_SHARE = 0.01
 FIRST_MONTH, LAST_MONTH = (2021, 1), (2025, 12)  # year and month number
+RESTATED_BEFORE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+RESTATED_AFTER = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
