@@ -1,15 +1,16 @@
 """Streaming jobs fed file by file, stopped and restarted, against their
 batch versions over the same lines."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from outletflow.plans import quality, reports
 from outletflow.plans import summaries as summaries_module
-from outletflow.schemas import Tables
+from outletflow.schemas import DISPATCH_LINES, OUTLET_SALES, SCHEMAS, Tables
 from outletflow.sources.snapshot import SummarySnapshot
-from outletflow.streaming import quarantine, sources, summaries
+from outletflow.streaming import deliveries, quarantine, sources, summaries
 from tests.conftest import folder
 
 
@@ -83,3 +84,63 @@ def test_streaming_quarantine_equals_batch_validation(spark, tmp_path):
     run().awaitTermination()
     want = quality.sales_line_validation(t.sales, t.outlets)
     assert multiset(quarantine.read_quarantine(spark, out).select(*want.columns)) == multiset(want)
+
+
+def _delivered(outlet, code, units, issued):
+    return outlet, code, None, units, issued, "N"
+
+
+def _sold(outlet, code, units, loaded):
+    return outlet, None, code, 2024, "January", units, "1", dt.datetime.fromisoformat(loaded + "+00:00")
+
+
+def _arrivals(spark, folder, start, parts):
+    """The rows found after each part has arrived and a new run has read it."""
+    for dispatched, sales in parts:
+        spark.createDataFrame(dispatched, SCHEMAS[DISPATCH_LINES]).write.mode("append").parquet(f"{folder}/d")
+        spark.createDataFrame(sales, SCHEMAS[OUTLET_SALES]).write.mode("append").parquet(f"{folder}/s")
+        start(sources.dispatch_stream(spark, f"{folder}/d"), sources.sales_stream(spark, f"{folder}/s"),
+              f"{folder}/found", f"{folder}/checkpoint", available_now=True).awaitTermination()
+        yield multiset(spark.read.parquet(f"{folder}/found"))
+
+
+def test_unsold_deliveries_are_announced_once_when_due(spark, tmp_path):
+    def start(*args, **options):
+        return deliveries.start_unsold_alerts(*args, days=10, **options)
+
+    first = dt.date(2024, 1, 1)
+    parts = [
+        ([_delivered(1, "A", "3", "1/1/2024"), _delivered(1, "A", " 4 ", "01/01/2024"),
+          _delivered(1, "B", "5", "1/1/2024"), _delivered(1, "C", "n/a", "1/1/2024"),
+          _delivered(None, "A", "1", "1/1/2024"), _delivered(1, "A", "1", "31/2/2024")],
+         [_sold(1, "B", "1", "2024-01-10T23:59:59"), _sold(1, "A", "0", "2024-01-10T23:59:59")]),
+        # A line of no outlet still tells the time; a sale at the due time comes too late.
+        ([], [_sold(None, None, None, "2024-01-11T00:00:00"), _sold(1, "C", "2", "2024-01-11T00:00:00")]),
+        # Repeated goods fall due by themselves; one that arrives after its time is judged at once.
+        ([_delivered(1, "A", "6", "12/1/2024"), _delivered(2, "A", "7", "1/1/2024")],
+         [_sold(1, "B", "1", "2024-01-21T00:00:00")]),
+        ([], [_sold(1, "B", "1", "2024-01-22T00:00:00")]),
+        ([], [_sold(1, "B", "1", "2025-01-22T00:00:00")]),
+    ]
+    due = dt.date(2024, 1, 11)
+    second = {(1, "A", first, due, 7), (1, "C", first, due, 0)}
+    third = second | {(2, "A", first, due, 7)}
+    fourth = third | {(1, "A", dt.date(2024, 1, 12), dt.date(2024, 1, 22), 6)}
+    wanted = [set(), second, third, fourth, fourth]
+    assert list(_arrivals(spark, tmp_path, start, parts)) == [Counter(rows) for rows in wanted]
+
+
+def test_first_sales_are_announced_once_however_late(spark, tmp_path):
+    parts = [
+        ([_delivered(1, "A", "3", "5/1/2024"), _delivered(1, "B", "3", "5/1/2024")],
+         [_sold(1, "A", "1", "2024-01-04T23:59:59"), _sold(1, "B", "1", "2024-01-05T00:00:00"),
+          _sold(1, "B", "1", "2024-01-05T00:00:00"), _sold(1, "C", "1", "2024-01-05T00:00:00")]),
+        ([_delivered(1, "B", "3", "6/2/2024"), _delivered(1, "C", "1", "6/2/2024")],
+         [_sold(1, "A", "-1", "2024-02-07T00:00:00"), _sold(1, "B", "1", "2024-02-07T00:00:00")]),
+        ([], [_sold(1, "A", "2", "2029-01-04T12:00:00"), _sold(1, "A", "2", "2029-01-05T12:00:00")]),
+    ]
+    at_once = (1, "B", dt.date(2024, 1, 5), 0)
+    late = (1, "A", dt.date(2024, 1, 5), 1826)
+    found = [Counter((r[0], r[1], r[2], r[4]) for r in rows.elements())
+             for rows in _arrivals(spark, tmp_path, deliveries.start_first_sales, parts)]
+    assert found == [Counter([at_once]), Counter([at_once]), Counter([at_once, late])]
