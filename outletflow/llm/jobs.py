@@ -125,7 +125,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each text, learned from the labelled documents that aren't
-    held out: one in five is, by its id."""
+    held out: one in five is, by its id. Python workers get 1,000 texts at a time, as
+    Spark's default of 10,000 makes long texts a large part of a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     docs = _read(spark, folder, "documents").select(
         "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
     models = language_id.learn_languages(docs.where(~F.col("held_out")))

@@ -6,8 +6,8 @@ and so on. Only the longest sequences count by how often they occur; a shorter o
 counts by how many different letters come before it, so one frequent word doesn't
 make its letters likely everywhere.
 
-Spark counts the letter sequences of all labelled texts. What goes to the workers is two numbers for each sequence and
-language, in arrays sorted by the sequences' hashes. A text gets the language
+Spark counts the letter sequences of all labelled texts. What goes to the workers is
+two numbers for each sequence and language, in arrays sorted by the sequences' hashes. A text gets the language
 with the lowest cross-entropy for each letter. Part of the labelled texts is kept
 from the counts and tells how sure such a choice is, and beyond which
 cross-entropy a text is unlike its language.
