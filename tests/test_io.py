@@ -80,6 +80,19 @@ def test_all_outlet_export_equals_single_exports(spark, tmp_path):
     assert found[77, "outlet_hierarchy_sales"] == 0
 
 
+def test_a_later_export_replaces_reports_and_adds_new_outlets(spark, tmp_path):
+    sales, outlets, catalog, _ = fixtures.tables(spark)
+    ids = sorted(r[0] for r in sales.select("partner_id").distinct().collect() if r[0] is not None)
+    few = sales.where(F.col("partner_id") == ids[0])
+    exports.export_all_outlet_reports(spark, few.limit(1), outlets, catalog, str(tmp_path))
+    assert {p.name for p in tmp_path.iterdir()} == {str(ids[0])}
+    counts = exports.export_all_outlet_reports(spark, sales, outlets, catalog, str(tmp_path))
+    assert {p.name for p in tmp_path.iterdir()} == set(map(str, ids))
+    for partner_id, report, rows in counts.collect():
+        assert [p.name for p in (tmp_path / str(partner_id) / report).glob("[!.]*")] == ["report.csv"]
+        assert len((tmp_path / str(partner_id) / report / "report.csv").read_text().splitlines()) == rows + 1
+
+
 def _expected(t, cut):
     lines = t.sales.where(F.col("loaded_at") <= F.lit(cut))
     clean = summaries.clean_partner_tags(reports.division_summary(lines, t.outlets, t.catalog))
