@@ -1,30 +1,30 @@
 """What becomes of delivered goods, announced while lines arrive.
 
 Delivery lines and sales lines are two streams, each in time order: deliveries by
-issue date, sales by the time they were loaded. Both are grouped by outlet and
-product code, and Spark keeps a small state for each group in the query's
-checkpoint. Days are enough to compare the two, since a delivery counts from
-midnight (UTC), so a state holds at most one entry for each day, however many
-lines a product has. Announcements go through Spark's file sink, which writes
-each of them once, also if the query is stopped and started again.
+issue date, sales by the time they were loaded. Every micro-batch is first added up
+by outlet, product code and day, and then joined with what earlier batches left
+open. Days are enough to compare the two, since a delivery counts from midnight (UTC).
+
+What is left open is kept as Parquet tables beside the query's checkpoint, one folder for
+each micro-batch, so it may outgrow the memory. A batch that comes again after a stop
+starts from the same tables as before. Announcements reach their table through Spark's
+file sink, which writes each of them once. Each batch goes over all that is open, so
+batches of minutes or hours suit these streams better than batches of seconds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from outletflow.functions.measures import counted, product_code
 from outletflow.functions.text import parse_day_month_year
 
 KEYS = ["partner_id", "product_code"]
-DAY_MS = 24 * 60 * 60 * 1000
-DAY_US = DAY_MS * 1000
+DAY_US = 24 * 60 * 60 * 1_000_000
 
 
 def _deliveries_and_sales(dispatch_lines: DataFrame, sales_lines: DataFrame) -> DataFrame:
@@ -47,110 +47,138 @@ def _deliveries_and_sales(dispatch_lines: DataFrame, sales_lines: DataFrame) ->
     return delivered.unionByName(sales)
 
 
-def _start(found: DataFrame, name: str, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        found.writeStream.queryName(name).format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+class _Kept:
+    """The tables that a stream keeps in ``root``, with a folder for each micro-batch."""
+
+    def __init__(self, lines: DataFrame, root: str):
+        self.spark = lines.sparkSession
+        self.root = root
+        self._written: set[str] = set()
+
+    def write(self, table: str, batch: int, rows: DataFrame) -> DataFrame:
+        """``rows`` as the batch's part of a table, read from there."""
+        path = f"{self.root}/{table}/{batch}"
+        rows.write.mode("overwrite").parquet(path)
+        self._written.add(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def read(self, table: str, batch: int | str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{table}/{batch}")
+
+    def forget(self, table: str, batch: int) -> None:
+        """Remove a batch's part of a table, if this run of the stream wrote it."""
+        path = f"{self.root}/{table}/{batch}"
+        if path in self._written:
+            self._written.remove(path)
+            self._files(path).delete(self._path(path), True)
+
+    def is_whole(self, table: str, batch: int) -> bool:
+        path = f"{self.root}/{table}/{batch}/_SUCCESS"
+        return self._files(path).exists(self._path(path))
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path: str):
+        return self._path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _start(lines: DataFrame, name: str, path: str, checkpoint: str, available_now: bool,
+           find: Callable[[_Kept, DataFrame, int], DataFrame]) -> StreamingQuery:
+    """Append what ``find`` makes of each micro-batch of ``lines`` to the table at ``path``."""
+    kept = _Kept(lines, f"{checkpoint}/kept")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # Rows that were found before a stop may have been announced: they stay as they are.
+        if not kept.is_whole("found", number):
+            kept.write("found", number, find(kept, batch, number))
+        found = kept.read("found", number)
+        (kept.spark.readStream.schema(found.schema).parquet(f"{kept.root}/found/*")
+         .writeStream.format("parquet").option("checkpointLocation", f"{kept.root}/announced")
+         .trigger(availableNow=True).start(path).awaitTermination())
+
+    writer = lines.writeStream.queryName(name).foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(path)
+    return writer.start()
 
 
-def unsold_deliveries(dispatch_lines: DataFrame, sales_lines: DataFrame, days: int) -> DataFrame:
-    """A stream of the deliveries of which the outlet reported no sale within
-    ``days`` days of the issue date.
+def start_unsold_alerts(dispatch_lines: DataFrame, sales_lines: DataFrame, path: str, checkpoint: str,
+                        days: int = 180, available_now: bool = False) -> StreamingQuery:
+    """Append to the Parquet table at ``path``, once, each delivery of which the outlet
+    reported no sale within ``days`` days of the issue date.
 
     A delivery is all lines of one outlet, product code and issue date. It falls due
     once sales lines loaded ``days`` days after its issue date arrive, and is then
     given out, unless a sale of its product was loaded in between. A delivery that
     arrives after it fell due is judged at once."""
-    # Sales alone move the clock. Delivery lines have no time on it, so they are never too
-    # late. The watermark stays 1 ms behind, which lets in sales of equal times.
-    timed = _deliveries_and_sales(dispatch_lines, sales_lines).withWatermark("loaded_at", "1 millisecond")
-    # A condition on the clock's column is applied after the clock has seen the row.
-    lines = timed.where("loaded_at IS NULL OR (sold AND loaded_at IS NOT NULL)").withColumn(
-        "sale_day", F.floor(F.unix_micros("loaded_at") / DAY_US).cast("int"))
-
-    def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        issued, units, sale_days = state.get if state.exists else ([], [], [])
-        waiting, sale_days = dict(zip(issued, units)), set(sale_days)
-        for lines in batches:
-            delivered = lines[lines["issued"].notna()]
-            for day, number in delivered.groupby("issued")["units"].sum().items():
-                waiting[int(day)] = waiting.get(int(day), 0) + int(number)
-            sale_days.update(int(day) for day in lines["sale_day"].dropna().unique())
-
-        now = state.getCurrentWatermarkMs() + 1
-        due = sorted(day for day in waiting if (day + days) * DAY_MS <= now)
-        unsold = [day for day in due if not any(day <= sale < day + days for sale in sale_days)]
-        found = pd.DataFrame({
-            "partner_id": key[0], "product_code": key[1], "issued": unsold,
-            "units": [waiting[day] for day in unsold]})
-        for day in due:
-            del waiting[day]
-        state.update((list(waiting), list(waiting.values()), sorted(sale_days)))
-        if waiting:
-            # The time-out comes when the watermark is past it: once now reaches the due time.
-            state.setTimeoutTimestamp((min(waiting) + days) * DAY_MS - 2)
-        if unsold:
-            yield found
-
-    return lines.groupBy(*KEYS).applyInPandasWithState(
-        judge, "partner_id long, product_code string, issued int, units long",
-        "issued array<int>, units array<long>, sale_days array<int>", "append",
-        GroupStateTimeout.EventTimeTimeout,
-    ).select(*KEYS, F.date_from_unix_date("issued").alias("issued_on"),
-             F.date_from_unix_date(F.col("issued") + days).alias("due_on"), "units")
-
 
-def start_unsold_alerts(dispatch_lines: DataFrame, sales_lines: DataFrame, path: str, checkpoint: str,
-                        days: int = 180, available_now: bool = False) -> StreamingQuery:
-    """Append each of unsold_deliveries to the Parquet table at ``path``, once."""
-    return _start(unsold_deliveries(dispatch_lines, sales_lines, days), "unsold_deliveries",
-                  path, checkpoint, available_now)
-
-
-def first_sales(dispatch_lines: DataFrame, sales_lines: DataFrame) -> DataFrame:
-    """A stream of the first sale that an outlet reports of each product delivered to
-    it, however long that takes. Sales loaded before the first delivery don't
-    count, nor do lines without positive units."""
-    lines = _deliveries_and_sales(dispatch_lines, sales_lines).where("sold OR issued IS NOT NULL").select(
-        *KEYS, "issued", F.unix_micros("loaded_at").alias("loaded"))
-
-    def announce(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        announced, first, days, times = state.get if state.exists else (False, None, [], [])
-        if announced:
-            return
-        earliest = dict(zip(days, times))  # the first sale of each day
-        for lines in batches:
-            delivered = lines["issued"].dropna()
-            if len(delivered):
-                first = int(delivered.min()) if first is None else min(first, int(delivered.min()))
-            loaded = lines["loaded"].dropna().astype("int64")
-            for day, time in loaded.groupby(loaded // DAY_US).min().items():
-                earliest[int(day)] = min(int(time), earliest.get(int(day), int(time)))
-        since = [] if first is None else [time for day, time in earliest.items() if day >= first]
-        if since:
-            state.update((True, first, [], []))
-            yield pd.DataFrame({"partner_id": [key[0]], "product_code": [key[1]],
-                                "issued": [first], "loaded": [min(since)]})
-        elif first is None:
-            state.update((False, None, list(earliest), list(earliest.values())))
-        else:
-            state.update((False, first, [], []))  # sales before the delivery never count
-
-    reported = F.timestamp_micros("loaded")
-    return lines.groupBy(*KEYS).applyInPandasWithState(
-        announce, "partner_id long, product_code string, issued int, loaded long",
-        "announced boolean, first int, days array<int>, times array<long>", "append",
-        GroupStateTimeout.NoTimeout,
-    ).select(*KEYS, F.date_from_unix_date("issued").alias("first_issued_on"),
-             reported.alias("first_reported_at"),
-             F.floor(F.col("loaded") / DAY_US - F.col("issued")).cast("long").alias("days_waited"))
+    def find(kept: _Kept, batch: DataFrame, number: int) -> DataFrame:
+        # Every sales line tells how late it is; those that are no sales are one group a day.
+        usable = F.col("sold") | F.col("issued").isNotNull()
+        lines = kept.write("lines", number, batch.groupBy(
+            *[F.when(usable, F.col(key)).alias(key) for key in KEYS], "issued", "sold",
+            F.floor(F.unix_micros("loaded_at") / DAY_US).cast("int").alias("sale_day"),
+        ).agg(F.sum("units").alias("units"), F.max(F.unix_micros("loaded_at")).alias("loaded")))
+        clock = lines.select("loaded")
+        waiting = lines.where("issued IS NOT NULL").select(*KEYS, "issued", "units")
+        if number:
+            clock = clock.unionByName(kept.read("clock", number - 1))
+            waiting = waiting.unionByName(kept.read("waiting", number - 1))
+        now = kept.write("clock", number, clock.agg(F.max("loaded").alias("loaded"))).first()[0]
+        is_due = F.lit(False) if now is None else (F.col("issued").cast("long") + days) * DAY_US <= now
+        waiting = waiting.groupBy(*KEYS, "issued").agg(F.sum("units").alias("units"))
+        kept.write("waiting", number, waiting.where(~is_due))
+        due = kept.write("due", number, waiting.where(is_due))
+        kept.forget("waiting", number - 2)
+        kept.forget("due", number - 1)
+
+        # Sales of other days than these can't matter; Parquet's statistics skip their files.
+        since, until = due.agg(F.min("issued"), F.max("issued") + days).first()
+        sales = kept.read("lines", "*").where(
+            F.col("sold") & (F.col("sale_day") >= F.lit(since)) & (F.col("sale_day") < F.lit(until)))
+        sold = sales.select(*[F.col(key).alias(f"sold_{key}") for key in KEYS], "sale_day")
+        in_time = (F.col("sale_day") >= F.col("issued")) & (F.col("sale_day") < F.col("issued") + days)
+        same = [F.col(key) == F.col(f"sold_{key}") for key in KEYS]
+        return due.join(sold, [*same, in_time], "left_anti").select(
+            *KEYS, F.date_from_unix_date("issued").alias("issued_on"),
+            F.date_from_unix_date(F.col("issued") + days).alias("due_on"), "units")
+
+    return _start(_deliveries_and_sales(dispatch_lines, sales_lines), "unsold_deliveries",
+                  path, checkpoint, available_now, find)
 
 
 def start_first_sales(dispatch_lines: DataFrame, sales_lines: DataFrame, path: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
-    """Append each of first_sales to the Parquet table at ``path``, once."""
-    return _start(first_sales(dispatch_lines, sales_lines), "first_sales", path, checkpoint, available_now)
+    """Append to the Parquet table at ``path``, once, the first sale that an outlet
+    reports of each product delivered to it, however long that takes. Sales loaded
+    before the first delivery don't count, nor do lines without positive units."""
+
+    def find(kept: _Kept, batch: DataFrame, number: int) -> DataFrame:
+        loaded = F.unix_micros("loaded_at")
+        lines = kept.write("lines", number, batch.where("sold OR issued IS NOT NULL").groupBy(
+            *KEYS, F.floor(loaded / DAY_US).alias("sale_day"),
+        ).agg(F.min("issued").alias("issued"), F.min(loaded).alias("loaded")))
+        products = lines.select(*KEYS, "issued", F.array_compact(F.array("loaded")).alias("times"),
+                                F.lit(None).cast("int").alias("announced"))
+        if number:
+            products = products.unionByName(kept.read("products", number - 1).select(*products.columns))
+        products = products.groupBy(*KEYS).agg(
+            F.min("issued").alias("issued"), F.flatten(F.collect_list("times")).alias("times"),
+            F.min("announced").alias("announced"))
+        since = F.array_min(F.filter("times", lambda time: time >= F.col("issued").cast("long") * DAY_US))
+        products = products.withColumn("loaded", F.when(F.col("announced").isNull(), since))
+        # Sales wait for a delivery only; those before the first one never count.
+        products = kept.write("products", number, products.select(
+            *KEYS, "issued", "loaded",
+            F.when(F.col("issued").isNull(), F.col("times")).otherwise(F.array().cast("array<bigint>")).alias("times"),
+            F.coalesce("announced", F.when(F.col("loaded").isNotNull(), F.lit(number))).alias("announced")))
+        kept.forget("products", number - 2)
+        kept.forget("lines", number)
+        return products.where("loaded IS NOT NULL").select(
+            *KEYS, F.date_from_unix_date("issued").alias("first_issued_on"),
+            F.timestamp_micros("loaded").alias("first_reported_at"),
+            F.floor(F.col("loaded") / DAY_US - F.col("issued")).cast("long").alias("days_waited"))
+
+    return _start(_deliveries_and_sales(dispatch_lines, sales_lines), "first_sales",
+                  path, checkpoint, available_now, find)
