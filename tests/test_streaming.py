@@ -144,3 +144,15 @@ def test_first_sales_are_announced_once_however_late(spark, tmp_path):
     found = [Counter((r[0], r[1], r[2], r[4]) for r in rows.elements())
              for rows in _arrivals(spark, tmp_path, deliveries.start_first_sales, parts)]
     assert found == [Counter([at_once]), Counter([at_once]), Counter([at_once, late])]
+
+
+def test_a_batch_that_comes_again_announces_nothing_twice(spark, tmp_path):
+    part = ([_delivered(1, "A", "3", "5/1/2024")], [_sold(1, "A", "1", "2024-01-20T00:00:00")])
+    for name, start in (("first", deliveries.start_first_sales),
+                        ("unsold", lambda *a, **o: deliveries.start_unsold_alerts(*a, days=10, **o))):
+        [once] = _arrivals(spark, tmp_path / name, start, [part])
+        assert sum(once.values()) == 1
+        for commit in (tmp_path / name / "checkpoint" / "commits").glob("*0*"):
+            commit.unlink()  # as if the query had been stopped just before the batch's end
+        [again] = _arrivals(spark, tmp_path / name, start, [([], [])])
+        assert again == once
