@@ -13,12 +13,22 @@ from outletflow.functions.text import is_month_name, strip_white_space
 RANGE_SKETCH_SIZE = 12
 
 
+#: Outlets of one place meet in blocks of about this many.
+BLOCK = 32
+
+
+def _places(outlets: DataFrame) -> DataFrame:
+    """The partner tags and towns that each outlet is listed with, white space around
+    them aside."""
+    return outlets.select(
+        "partner_id", strip_white_space("partner").alias("tag"), strip_white_space("location").alias("town"),
+    ).where("partner_id IS NOT NULL AND tag <> '' AND town <> ''").distinct()
+
+
 def neighbours(outlets: DataFrame) -> DataFrame:
     """Pairs of outlet ids (the smaller first) with a listing of the same partner
     tag and town each, white space around them aside."""
-    places = outlets.select(
-        "partner_id", strip_white_space("partner").alias("tag"), strip_white_space("location").alias("town"),
-    ).where("partner_id IS NOT NULL AND tag <> '' AND town <> ''").distinct()
+    places = _places(outlets)
     others = places.withColumnRenamed("partner_id", "other_partner_id")
     return places.join(others, ["tag", "town"]).where("partner_id < other_partner_id").select(
         "partner_id", "other_partner_id").distinct()
@@ -26,18 +36,38 @@ def neighbours(outlets: DataFrame) -> DataFrame:
 
 def assortment_overlap(sales: DataFrame, outlets: DataFrame) -> DataFrame:
     """How many product codes two neighbouring outlets both sell, and which share
-    that is of all they sell; both are estimates.
+    that is of all they sell; both are estimates. Neighbours have a listing of the same
+    partner tag and town each.
 
-    Each outlet's lines are read once, into a sketch of bounded size. Pairs only
-    ever meet as sketches, however long the outlets' ranges are."""
+    Each outlet's lines are read once, into a sketch of bounded size. Sketches are
+    moved once for each pair of blocks, not for each pair of outlets, and only the
+    estimates leave the place where two blocks meet."""
     # Sketches skip empty text, so every code gets a character before it.
     ranges = sales.where(F.col("partner_id").isNotNull() & product_code().isNotNull()).groupBy("partner_id").agg(
         F.theta_sketch_agg(F.concat(F.lit("="), product_code()), RANGE_SKETCH_SIZE).alias("range"))
-    others = ranges.select(F.col("partner_id").alias("other_partner_id"), F.col("range").alias("other_range"))
-    common = F.theta_sketch_estimate(F.theta_intersection("range", "other_range"))
-    either = F.theta_sketch_estimate(F.theta_union("range", "other_range", RANGE_SKETCH_SIZE))
-    return neighbours(outlets).join(ranges, "partner_id").join(others, "other_partner_id").select(
-        "partner_id", "other_partner_id", common.alias("approx_common_skus"), (common / either).alias("approx_overlap"))
+    places = _places(outlets)
+    blocks = places.groupBy("tag", "town").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("partner_id"), F.col("blocks")).cast("int").alias("block")
+    # Every outlet goes to each pair of blocks that its own is one of.
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    met = (
+        places.join(blocks, ["tag", "town"]).select("partner_id", "tag", "town", block, other).join(ranges, "partner_id")
+        .groupBy("tag", "town", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .agg(F.collect_list(F.struct("partner_id", "block", "range")).alias("met"))
+    )
+    pairs = (
+        met.select("low", "high", "met", F.explode("met").alias("a"))
+        .select("low", "high", "a", F.explode("met").alias("b"))
+        .where("a.partner_id < b.partner_id AND (low = high OR a.block <> b.block)")
+    )
+    common = F.theta_sketch_estimate(F.theta_intersection("a.range", "b.range"))
+    either = F.theta_sketch_estimate(F.theta_union("a.range", "b.range", RANGE_SKETCH_SIZE))
+    return (
+        pairs.select(F.col("a.partner_id").alias("partner_id"), F.col("b.partner_id").alias("other_partner_id"),
+                     common.alias("approx_common_skus"), (common / either).alias("approx_overlap"))
+        # Neighbours in several places have the same estimates in each.
+        .dropDuplicates(["partner_id", "other_partner_id"])
+    )
 
 
 def products_sold_together(sales: DataFrame, share: float) -> DataFrame:

@@ -122,3 +122,14 @@ def test_misspelt_codes_count_each_line_once(spark):
     found = {tuple(r) for r in misspelt.misspelt_product_codes(sales_table(spark, sold), catalog).collect()}
     assert found == {("rg-10", "RG-10 ", 0, 2), ("rg-10", "RG-11", 1, 2), ("RG-1", "RG-10 ", 1, 1), ("RG-1", "RG-11", 1, 1)}
     assert misspelt.misspelt_product_codes(sales_table(spark, sold), catalog.limit(0)).count() == 0
+
+
+def test_every_pair_of_a_large_place_is_compared_once(spark):
+    # Made up: 70 outlets of one town, more than meet at once; each sells its own code and a common one.
+    ids = spark.range(70).select(F.col("id").alias("partner_id"))
+    outlets = ids.select("partner_id", F.lit("T").alias("location"), F.explode(F.array(F.lit("P"), F.lit(" P "))).alias("partner"))
+    sales = ids.select("partner_id", F.explode(F.array(F.lit("all"), F.col("partner_id").cast("string"))).alias("sku"),
+                       F.lit(None).cast("string").alias("partner_sku"))
+    found = assortment.assortment_overlap(sales, outlets).collect()
+    assert sorted((r[0], r[1]) for r in found) == [(a, b) for a in range(70) for b in range(a + 1, 70)]
+    assert {(r[2], round(r[3], 3)) for r in found} == {(1.0, 0.333)}
