@@ -12,6 +12,7 @@ SALES_MEASURES = {"total_quantity": "quantity_sold", "total_value": "total_value
 # The same measures in a code cube, where they are already summed.
 CUBE_MEASURES = {"total_quantity": "total_quantity", "total_value": "total_value"}
 DISPATCH_MEASURES = {"total_quantity": "total_quantity"}
+CUBE_KEYS = ["partner_id", "year", "month", "sku", "partner_sku"]
 MEASURE_COLUMNS = ["sku_unique_count", "total_quantity", "total_value"]
 
 
@@ -65,18 +66,18 @@ def code_cube(sales: DataFrame) -> DataFrame:
     Every either-code report is a function of this cube, and cubes of
     disjoint sets of lines merge by adding, so it is the state an
     incremental refresh keeps."""
-    return sales.groupBy("partner_id", "year", "month", "sku", "partner_sku").agg(
+    return sales.groupBy(*CUBE_KEYS).agg(
         F.count(F.lit(1)).alias("lines"), *measure_sums(sales, SALES_MEASURES)
     )
 
 
-def merge_cubes(*cubes: DataFrame) -> DataFrame:
-    """Cubes of disjoint sets of lines added together."""
-    merged = cubes[0]
-    for cube in cubes[1:]:
-        merged = merged.unionByName(cube)
-    return merged.groupBy("partner_id", "year", "month", "sku", "partner_sku").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.sum("total_value").alias("total_value"),
-    )
+def cube_rows(sales: DataFrame) -> DataFrame:
+    """Each sales line as a code cube of its own, for add_up_cubes."""
+    return sales.select(*CUBE_KEYS, F.lit(1).cast("bigint").alias("lines"),
+                        *[counted(sales, column).alias(name) for name, column in SALES_MEASURES.items()])
+
+
+def add_up_cubes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of code cubes of disjoint sets of lines added together. ``keys`` are
+    further columns that follow from the cube's keys."""
+    return rows.groupBy(*keys, *CUBE_KEYS).agg(*[F.sum(c).alias(c) for c in ("lines", *SALES_MEASURES)])

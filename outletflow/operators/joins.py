@@ -163,6 +163,34 @@ def match_either_code_division(lines: DataFrame, catalog: DataFrame,
     )
 
 
+def with_divisions(lines: DataFrame, catalog: DataFrame,
+                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Each line once, with what match_either_code_division finds for it as
+    ``matches: array<struct<division, copies>>``, one element per division in a fixed
+    order; empty if neither code is in the catalog."""
+    by_code = broadcast_if_bounded(catalog_divisions_by_code(catalog), catalog, max_rows).select(
+        "sku", F.sort_array("entries").alias("entries"))
+    on_partner_code = by_code.select(F.col("sku").alias("_code1"), F.col("entries").alias("_match1"))
+    on_own_code = by_code.select(F.col("sku").alias("_code2"), F.col("entries").alias("_match2"))
+    joined = lines.join(on_partner_code, F.col("partner_sku") == F.col("_code1"), "left").join(
+        on_own_code, (F.col("sku") == F.col("_code2")) & ~F.col("sku").eqNullSafe(F.col("partner_sku")), "left")
+    both = F.concat("_match1", "_match2")
+    added_up = F.transform(
+        F.array_distinct(F.transform(both, lambda match: match["division"])),
+        lambda division: F.struct(division.alias("division"), F.aggregate(
+            F.filter(both, lambda match: match["division"].eqNullSafe(division)),
+            F.lit(0).cast("bigint"), lambda copies, match: copies + match["copies"]).alias("copies")))
+    matches = F.when(both.isNotNull(), added_up).otherwise(
+        F.coalesce("_match1", "_match2", F.array().cast("array<struct<division:string,copies:bigint>>")))
+    return joined.select(*[F.col(c) for c in lines.columns], matches.alias("matches"))
+
+
+def each_division(lines: DataFrame) -> DataFrame:
+    """Lines of with_divisions as match_either_code_division gives them."""
+    rest = [c for c in lines.columns if c != "matches"]
+    return lines.select(*rest, F.inline_outer("matches")).withColumn("copies", F.coalesce("copies", F.lit(1)))
+
+
 def classified_catalog(catalog: DataFrame) -> DataFrame:
     """Catalog rows that place a product in the hierarchy (division or
     sub-division known), one per distinct (sku, division, sub_division) with

@@ -14,6 +14,7 @@ the catalog, matched on the code each report names:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -199,9 +200,14 @@ def division_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
 
     ``sales`` holds raw lines, or with ``presummed`` a code cube
     (operators.aggregates.code_cube) whose measures are already summed."""
-    measures = _measures(presummed)
-    matched = match_either_code_division(sales, catalog)
-    per_outlet = per_outlet_measures(matched, ["year", "month", "division"], measures,
+    return division_totals(match_either_code_division(sales, catalog), outlets, presummed)
+
+
+def division_totals(matched: DataFrame, outlets: DataFrame, presummed: bool = False,
+                    placed_by: Sequence[str] = ()) -> DataFrame:
+    """division_summary of lines that have their divisions. ``placed_by`` names columns
+    that follow from outlet and month and by which the lines are partitioned already."""
+    per_outlet = per_outlet_measures(matched, [*placed_by, "year", "month", "division"], _measures(presummed),
                                      presummed=presummed, weight="copies")
     outlet_columns = {"partner_tag": "partner", "name": "partner_name_location"}
     return attach_outlets(per_outlet, outlets, outlet_columns, SALES_SUMS).select(
@@ -229,6 +235,17 @@ def sku_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
     ).select("id", "name", "year", "month", "partner_sku", "sku", "division", *MEASURE_COLUMNS)
 
 
+def sku_totals(matched: DataFrame, outlets: DataFrame) -> DataFrame:
+    """sku_summary of a code cube in which each row has its divisions, each of them
+    once. Its rows are totals already, so they aren't grouped again."""
+    totals = matched.select(
+        "partner_id", "year", "month", "partner_sku", "sku", "division",
+        product_code().isNotNull().cast("bigint").alias("sku_unique_count"),
+        *[(F.col(m) * F.col("copies")).alias(m) for m in SALES_SUMS])
+    return attach_outlets(totals, outlets, {"name": "partner_name_location"}, SALES_SUMS).select(
+        "id", "name", "year", "month", "partner_sku", "sku", "division", *MEASURE_COLUMNS)
+
+
 # Presentation order of each report: (column, descending) pairs, as the
 # dashboard lists them. NULLs sort last ascending and first descending, as in
 # PostgreSQL. Ties are broken by the remaining columns, ascending.

@@ -13,7 +13,8 @@ at a time is assumed.
 
 Beside the summaries, the lines are kept added up by outlet, month and codes: a
 late line is merged into its month there, and a change of the outlet master or the
-catalog needs no second look at old lines.
+catalog needs no second look at old lines. Each row keeps the divisions that the catalog
+gives it, so lines are matched once for all summaries.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outletflow.functions.measures import product_code
 from outletflow.functions.text import MONTH_NAMES, month_number
-from outletflow.operators.aggregates import code_cube, merge_cubes
+from outletflow.operators.aggregates import add_up_cubes, cube_rows
+from outletflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, each_division, fits_in_rows, with_divisions
 from outletflow.plans import reports, summaries
 from outletflow.schemas import OUTLET_SALES, OUTLETS, PRODUCT_CATALOG, check_columns
 
@@ -43,7 +46,8 @@ SUMMARIES = (CLEAN, FILLED, OUTLET_MONTH, TAG_MONTH, TAG_MONTH_DIVISION)
 _MEASURES = "sku_unique_count long, total_quantity long, total_value long"
 _DIVISION_ROWS = f"id long, partner_tag string, name string, year int, month string, division string, {_MEASURES}"
 COLUMNS = {
-    CUBE: "partner_id long, year int, month string, sku string, partner_sku string, lines long, total_quantity long, total_value long",
+    CUBE: "partner_id long, year int, month string, sku string, partner_sku string, matches array<struct<division:string,copies:bigint>>, "
+          "lines long, total_quantity long, total_value long",
     DIVISION: _DIVISION_ROWS,
     CLEAN: _DIVISION_ROWS,
     FILLED: f"id string, name string, year int, month string, partner_sku string, sku string, division string, {_MEASURES}",
@@ -51,6 +55,9 @@ COLUMNS = {
     TAG_MONTH: f"partner_tag string, year int, month string, {_MEASURES}",
     TAG_MONTH_DIVISION: f"partner_tag string, year int, month string, division string, {_MEASURES}",
 }
+#: Lines of a month that are added up in one task and stored in one file.
+LINES_A_PART = 500_000
+_PLACE = ["month_key", "part"]
 _VERSION = "version long, cut long, master string, months map<string,string>, batches map<string,long>"
 
 
@@ -66,6 +73,13 @@ def month_key() -> Column:
                     F.coalesce(month_number("month"), F.lit(0)).cast("string"))
 
 
+def _by_month(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` partitioned by month, and each month by outlet into ``parts``: they can be
+    added up and written from there without being moved again."""
+    return rows.withColumns({
+        "month_key": month_key(), "part": F.pmod(F.xxhash64("partner_id"), F.lit(parts))}).repartition(*_PLACE)
+
+
 @dataclass(frozen=True)
 class Version:
     """One row of the table of versions. ``cut`` is the load time that the lines
@@ -153,18 +167,25 @@ class SummarySnapshot:
 
     # -- writing -----------------------------------------------------------
 
-    def _write(self, table: str, run: str, df: DataFrame) -> DataFrame:
+    def _write(self, table: str, run: str, df: DataFrame, in_place: bool = False) -> DataFrame:
         """``df`` written as the run's part of a table, and read from there. Each
-        month goes to as many files as its size needs."""
+        month goes to as many files as its size needs; rows that are ``in_place``, with
+        few months in a task, are not moved for it."""
         path = f"{self.root}/{table}/run={run}"
-        df.withColumn("month_key", month_key()).hint("rebalance", F.col("month_key")).write.mode(
+        rows = df.withColumn("month_key", month_key())
+        (rows if in_place else rows.hint("rebalance", F.col("month_key"))).write.mode(
             "errorifexists").partitionBy("month_key").parquet(path)
         return self.spark.read.schema(COLUMNS[table]).parquet(path).drop("month_key")
 
-    def _write_summaries(self, run: str, cube: DataFrame, outlets: DataFrame, catalog: DataFrame) -> None:
-        division = self._write(DIVISION, run, reports.division_summary(cube, outlets, catalog, presummed=True))
-        clean = self._write(CLEAN, run, summaries.clean_partner_tags(division))
-        self._write(FILLED, run, summaries.fill_missing(reports.sku_summary(cube, outlets, catalog, presummed=True)))
+    def _write_summaries(self, run: str, cube: DataFrame, outlets: DataFrame, parts: int) -> None:
+        # Attaching a broadcast outlet master leaves rows where they are.
+        stay = fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS)
+        matched = each_division(cube)
+        one_code = matched.withColumns({"sku": product_code(), "partner_sku": F.lit(None).cast("string")})
+        division = self._write(DIVISION, run, reports.division_totals(
+            _by_month(one_code, parts), outlets, presummed=True, placed_by=_PLACE), stay)
+        clean = self._write(CLEAN, run, summaries.clean_partner_tags(division), True)
+        self._write(FILLED, run, summaries.fill_missing(reports.sku_totals(matched, outlets)), stay)
         self._write(OUTLET_MONTH, run, summaries.rollup_outlet_month(clean))
         self._write(TAG_MONTH, run, summaries.rollup_tag_month(clean))
         self._write(TAG_MONTH_DIVISION, run, summaries.rollup_tag_month_division(clean))
@@ -174,25 +195,29 @@ class SummarySnapshot:
         """A new version: ``base`` (None for nothing) and ``lines``. All summaries of
         a month follow from that month's lines alone, so only the months of the new
         lines are written; or all, if the outlets or the catalog have changed."""
-        run, master = f"r{uuid.uuid4().hex}", _fingerprint(outlets, catalog)
+        run, master = f"r{uuid.uuid4().hex}", f"matched:{_fingerprint(outlets, catalog)}"
         months = dict(base.months) if base else {}
-        cube = code_cube(lines)
-        added = f"{self.root}/new_lines/run={run}"
+        new = cube_rows(lines)
+        sizes = {row[0]: row[1] for row in new.groupBy(month_key()).count().collect()}
         if base:
-            cube.write.mode("errorifexists").parquet(added)  # the lines are read once
-            cube = self.spark.read.schema(COLUMNS[CUBE]).parquet(added)
-            touched = {row[0] for row in cube.select(month_key()).distinct().collect()}
-            cube = merge_cubes(self.read(CUBE, base, None if base.master != master else touched), cube)
-        cube = self._write(CUBE, run, cube)
-        self._write_summaries(run, cube, outlets, catalog)
-        months.update((row[0], run) for row in cube.select(month_key()).distinct().collect())
+            changed = base.master != master
+            old = self.read(CUBE, base, None if changed else sizes)
+            for key, rows in old.groupBy(month_key()).count().collect():
+                sizes[key] = sizes.get(key, 0) + rows
+        if base and changed:
+            rows = with_divisions(old.drop("matches").unionByName(new), catalog)
+        else:
+            rows = with_divisions(new, catalog)
+            rows = old.unionByName(rows) if base else rows
+        parts = -(-max(sizes.values(), default=1) // LINES_A_PART)
+        cube = self._write(CUBE, run, add_up_cubes(_by_month(rows, parts), [*_PLACE, "matches"]).drop("part"), True)
+        self._write_summaries(run, cube, outlets, parts)
+        months.update(dict.fromkeys(sizes, run))
         version = Version(base.version + 1 if base else self._next(), cut, master, months, batches)
         row = (version.version, cut, master, months, batches)
         self.spark.createDataFrame([row], _VERSION).coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/versions/run={run}")
         self._written[version.version] = run
-        if base:
-            self._delete(added)
         return version
 
     def _next(self) -> int:
