@@ -12,6 +12,7 @@ SALES_MEASURES = {"total_quantity": "quantity_sold", "total_value": "total_value
 # The same measures in a code cube, where they are already summed.
 CUBE_MEASURES = {"total_quantity": "total_quantity", "total_value": "total_value"}
 DISPATCH_MEASURES = {"total_quantity": "total_quantity"}
+LINES_A_TASK = 250_000
 CUBE_KEYS = ["partner_id", "year", "month", "sku", "partner_sku"]
 MEASURE_COLUMNS = ["sku_unique_count", "total_quantity", "total_value"]
 
@@ -31,6 +32,14 @@ def measure_sums(lines: DataFrame, measures: dict[str, str], presummed: bool = F
     return [F.sum(v).alias(out) for out, v in values.items()]
 
 
+def dealt_out(lines: DataFrame, *keys: str) -> DataFrame:
+    """``lines`` partitioned by ``keys``, with so many partitions that a task's share of them
+    doesn't grow with the table. Groups that ``keys`` are part of can then be added up
+    without moving lines again. It pays where few lines are alike, as adding them up
+    before they are moved would then only fill the memory."""
+    return lines.repartition(-(-lines.count() // LINES_A_TASK) or 1, *keys)
+
+
 def per_outlet_measures(lines: DataFrame, keys: list[str], measures: dict[str, str],
                         count_codes: bool = True, presummed: bool = False,
                         weight: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from outletflow.functions.text import (
     parse_day_month_year,
     strip_white_space,
 )
+from outletflow.operators.aggregates import dealt_out
 from outletflow.operators.joins import attach_outlets
 from outletflow.operators.sketches import distinct_sketch, estimate, merged_sketch
 
@@ -54,16 +55,15 @@ def distinct_skus_by_tag_month(sales: DataFrame, outlets: DataFrame) -> DataFram
     """Exact number of different products each partner tag (stripped) sold
     per sales month across all its outlets, and the joined line count.
 
-    Lines are reduced to one row per (outlet, month, code) before the outlet
-    join, so the join and the distinct count see far fewer rows."""
-    per_code = sales.groupBy("partner_id", "year", "month", product_code().alias("code")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    Lines are dealt out by month and code, so that each tag's lines of a code are added up
+    where they are, and a tag's products are then counted without listing them."""
+    lines = dealt_out(sales.select("partner_id", "year", "month", product_code().alias("code"),
+                                   F.lit(1).cast("bigint").alias("lines")), "year", "month", "code")
     return (
-        _tagged(per_code, outlets, ["lines"])
+        _tagged(lines, outlets, ["lines"])
+        .groupBy("partner_tag", "year", "month", "code").agg(F.sum("lines").alias("lines"))
         .groupBy("partner_tag", "year", "month")
-        .agg(F.count_distinct("code").alias("distinct_skus"),
-             F.sum("lines").alias("lines"))
+        .agg(F.count("code").alias("distinct_skus"), F.sum("lines").alias("lines"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from outletflow.operators import aggregates
 from outletflow.operators.joins import each_division, with_divisions
-from outletflow.plans import reports
+from outletflow.plans import reconcile, reports
 from outletflow.sources.snapshot import SummarySnapshot, _by_month
 from tests import fixtures
 from tests.conftest import as_multiset
@@ -38,3 +38,12 @@ def test_a_changed_catalog_gives_saved_lines_their_new_divisions(spark, tmp_path
     saved.apply_batch(sales.limit(1), "lines", 1, outlets, catalog)
     want = reports.division_summary(sales.unionByName(sales.limit(1)), outlets, catalog)
     assert as_multiset(saved.read("division_summary").collect()) == as_multiset(want.collect())
+
+
+def test_distinct_products_of_tags_give_each_task_few_lines(spark, monkeypatch):
+    sales, outlets, _, _ = fixtures.tables(spark)
+    want = as_multiset(reconcile.distinct_skus_by_tag_month(sales, outlets).collect())
+    monkeypatch.setattr(aggregates, "LINES_A_TASK", 2)
+    found = reconcile.distinct_skus_by_tag_month(sales, outlets)
+    assert ", 4), REPARTITION_BY_NUM" in _plan(found)  # of 8 lines
+    assert as_multiset(found.collect()) == want
