@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from outletflow.operators import aggregates
 from outletflow.operators.joins import each_division, with_divisions
-from outletflow.plans import reconcile, reports
+from outletflow.plans import reconcile, reports, totals
 from outletflow.sources.snapshot import SummarySnapshot, _by_month
 from tests import fixtures
 from tests.conftest import as_multiset
@@ -47,3 +47,12 @@ def test_distinct_products_of_tags_give_each_task_few_lines(spark, monkeypatch):
     found = reconcile.distinct_skus_by_tag_month(sales, outlets)
     assert ", 4), REPARTITION_BY_NUM" in _plan(found)  # of 8 lines
     assert as_multiset(found.collect()) == want
+
+
+def test_totals_of_all_levels_give_each_task_few_lines(spark, monkeypatch):
+    sales, outlets, _, _ = fixtures.tables(spark)
+    want = as_multiset(totals.sales_totals_all_levels(sales, outlets).collect())
+    monkeypatch.setattr(aggregates, "LINES_A_TASK", 2)
+    found = totals.sales_totals_all_levels(sales, outlets)
+    assert ", 4), REPARTITION_BY_NUM" in _plan(found)  # of 8 lines
+    assert as_multiset(found.collect()) == want
