@@ -13,6 +13,7 @@ MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
+_MONTH_SPELLINGS = {name[:n].lower(): name for name in MONTH_NAMES for n in range(3, len(name) + 1)}
 
 # Leading or trailing white space in the Unicode sense, plus the four
 # information separators (U+001C to U+001F) that Python's str.strip also
@@ -65,10 +66,9 @@ def readable_month(c: str | Column) -> Column:
     """The month name that text stands for, else NULL. The text may be the name
     or its first three or more letters, in either case, with white space around."""
     lower = F.translate(F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r\u00a0")), ascii_uppercase, ascii_lowercase)
-    return F.coalesce(*[
-        F.when((F.length(lower) >= 3) & F.lit(name.lower()).startswith(lower), F.lit(name))
-        for name in MONTH_NAMES
-    ])
+    names = F.create_map(*[F.lit(text) for pair in _MONTH_SPELLINGS.items() for text in pair])
+    # Most lines hold an exact name, which needs no look-up.
+    return F.when(_col(c).isin(*MONTH_NAMES), _col(c)).otherwise(F.try_element_at(names, lower))
 
 
 def month_name_of(date: Column) -> Column:

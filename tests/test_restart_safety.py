@@ -1,9 +1,10 @@
-"""Cuts across clock changes, and odd text in measures and codes."""
+"""Cuts across clock changes, and odd text in measures, codes and months."""
 
 import datetime as dt
 from zoneinfo import ZoneInfo
 
 from outletflow.functions.measures import counted_int
+from outletflow.functions.text import readable_month
 from outletflow.operators.sketches import distinct_sketch, estimate
 from outletflow.sources.snapshot import utc_micros
 
@@ -26,3 +27,12 @@ def test_control_characters_spoil_a_measure_and_white_space_does_not(spark):
 def test_empty_text_is_a_value_to_sketches(spark):
     rows = spark.createDataFrame([("",), ("A",), (None,), ("A",)], "c string")
     assert rows.select(estimate(distinct_sketch("c"))).first()[0] == 2
+
+
+def test_months_are_read_from_short_names_and_each_text_once(spark):
+    texts = ["May", "january", " SEPT\t", "Jun", "ju", "Julyy", "Ma", "\u00a0dec", "", "5", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    months = rows.orderBy("k").select(readable_month("t").alias("month"))
+    assert [r[0] for r in months.collect()] == [
+        "May", "January", "September", "June", None, None, None, "December", None, None, None]
+    assert months._jdf.queryExecution().analyzed().toString().count("translate(") == 1
