@@ -18,6 +18,9 @@ from outletflow.functions.measures import product_code
 # it is normally broadcast. The outlet master grows with the business and is
 # broadcast only while it stays under this many rows (a few tens of MB).
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
+# What a code is looked up for, one narrow row a code, takes some 200 bytes each in every
+# executor. A shuffle join would move each sales line twice more, once for either code.
+MAX_BROADCAST_CODES = 4_000_000
 
 
 def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
@@ -138,7 +141,7 @@ def catalog_divisions_by_code(catalog: DataFrame) -> DataFrame:
 
 
 def match_either_code_division(lines: DataFrame, catalog: DataFrame,
-                               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                               max_rows: int = MAX_BROADCAST_CODES) -> DataFrame:
     """match_either_code reduced to what the division reports use: each line
     with ``division`` and ``copies``, the number of catalog rows behind it.
 
@@ -164,7 +167,7 @@ def match_either_code_division(lines: DataFrame, catalog: DataFrame,
 
 
 def with_divisions(lines: DataFrame, catalog: DataFrame,
-                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_rows: int = MAX_BROADCAST_CODES) -> DataFrame:
     """Each line once, with what match_either_code_division finds for it as
     ``matches: array<struct<division, copies>>``, one element per division in a fixed
     order; empty if neither code is in the catalog."""

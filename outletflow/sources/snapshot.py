@@ -30,7 +30,13 @@ from pyspark.sql import functions as F
 from outletflow.functions.measures import product_code
 from outletflow.functions.text import MONTH_NAMES, month_number
 from outletflow.operators.aggregates import add_up_cubes, cube_rows
-from outletflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, each_division, fits_in_rows, with_divisions
+from outletflow.operators.joins import (
+    DEFAULT_MAX_BROADCAST_ROWS,
+    MAX_BROADCAST_CODES,
+    each_division,
+    fits_in_rows,
+    with_divisions,
+)
 from outletflow.plans import reports, summaries
 from outletflow.schemas import OUTLET_SALES, OUTLETS, PRODUCT_CATALOG, check_columns
 
@@ -200,17 +206,14 @@ class SummarySnapshot:
         new = cube_rows(lines)
         sizes = {row[0]: row[1] for row in new.groupBy(month_key()).count().collect()}
         if base:
-            changed = base.master != master
-            old = self.read(CUBE, base, None if changed else sizes)
+            old = self.read(CUBE, base, None if base.master != master else sizes)
             for key, rows in old.groupBy(month_key()).count().collect():
                 sizes[key] = sizes.get(key, 0) + rows
-        if base and changed:
-            rows = with_divisions(old.drop("matches").unionByName(new), catalog)
-        else:
-            rows = with_divisions(new, catalog)
-            rows = old.unionByName(rows) if base else rows
+        rows = old.drop("matches").unionByName(new) if base else new
         parts = -(-max(sizes.values(), default=1) // LINES_A_PART)
-        cube = self._write(CUBE, run, add_up_cubes(_by_month(rows, parts), [*_PLACE, "matches"]).drop("part"), True)
+        # Matched when added up: there are fewer rows then, and no divisions to move with them.
+        cube = add_up_cubes(_by_month(rows, parts), _PLACE).drop(*_PLACE)
+        cube = self._write(CUBE, run, with_divisions(cube, catalog), fits_in_rows(catalog, MAX_BROADCAST_CODES))
         self._write_summaries(run, cube, outlets, parts)
         months.update(dict.fromkeys(sizes, run))
         version = Version(base.version + 1 if base else self._next(), cut, master, months, batches)

@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from outletflow.operators import aggregates
-from outletflow.operators.joins import each_division, with_divisions
+from outletflow.operators.joins import each_division, match_either_code_division, with_divisions
 from outletflow.plans import reconcile, reports, totals
+from outletflow.sources import snapshot
 from outletflow.sources.snapshot import SummarySnapshot, _by_month
 from tests import fixtures
 from tests.conftest import as_multiset
@@ -30,6 +31,25 @@ def test_saved_summaries_move_lines_once_at_most(spark):
     assert as_multiset(divisions.collect()) == as_multiset(reports.division_summary(sales, outlets, catalog).collect())
 
 
+def test_saved_lines_are_added_up_before_they_are_matched(spark, tmp_path, monkeypatch):
+    sales, outlets, catalog, _ = fixtures.tables(spark)
+    matched = []
+    monkeypatch.setattr(snapshot, "with_divisions", lambda rows, codes: matched.append(rows.count()) or with_divisions(rows, codes))
+    saved = SummarySnapshot(spark, str(tmp_path / "saved"))
+    saved.apply_batch(sales.union(sales), "lines", 0, outlets, catalog)
+    saved.apply_batch(sales, "lines", 1, outlets, catalog)
+    assert matched == [aggregates.code_cube(sales).count()] * 2
+    want = reports.division_summary(sales.union(sales).union(sales), outlets, catalog)
+    assert as_multiset(saved.read("division_summary").collect()) == as_multiset(want.collect())
+
+
+def test_a_catalog_of_half_a_million_codes_moves_no_sales_line(spark):
+    sales, _, _, _ = fixtures.tables(spark)
+    catalog = spark.range(500_001).selectExpr("concat('C', id) AS sku", "'Rings' AS division", "'Gold' AS sub_division")
+    assert "SortMergeJoin" not in _plan(with_divisions(sales, catalog))
+    assert "SortMergeJoin" not in _plan(match_either_code_division(sales, catalog))
+
+
 def test_a_changed_catalog_gives_saved_lines_their_new_divisions(spark, tmp_path):
     sales, outlets, catalog, _ = fixtures.tables(spark)
     saved = SummarySnapshot(spark, str(tmp_path / "saved"))
