@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outletflow.functions.text import strip_white_space
+from outletflow.operators.joins import MAX_BROADCAST_CODES, broadcast_if_bounded
 
 GRAIN = ["partner_id", "product_code", "year", "month"]
 OUTLET_ATTRIBUTES = {"partner_name_location": "outlet_name", "location": "location", "partner": "partner_tag"}
@@ -37,6 +38,7 @@ def sales_facts(curated: DataFrame, catalog: DataFrame) -> DataFrame:
     line's seller code if that is catalogued, else its outlet code if that is,
     else the first of them that is there."""
     listed = catalog.where("sku IS NOT NULL").select("sku").distinct()
+    listed = broadcast_if_bounded(listed, catalog, MAX_BROADCAST_CODES)
     by_sku = listed.select(F.col("sku"), F.col("sku").alias("catalogued"))
     by_partner_sku = listed.select(F.col("sku").alias("partner_sku"), F.col("sku").alias("partner_catalogued"))
     return (
@@ -65,6 +67,8 @@ def build_sales_mart(curated: DataFrame, outlets: DataFrame, catalog: DataFrame,
     write(conflicting_listings(outlets, "partner_id", OUTLET_ATTRIBUTES), "outlet_conflicts")
     write(conflicting_listings(catalog, "sku", PRODUCT_ATTRIBUTES), "product_conflicts")
 
+    outlet_master = broadcast_if_bounded(outlet_master)
+    product_master = broadcast_if_bounded(product_master, max_rows=MAX_BROADCAST_CODES)
     mart = facts.join(outlet_master, "partner_id", "left").join(product_master, "product_code", "left").select(
         "partner_id", "outlet_name", "location", "partner_tag", "product_code", "division", "sub_division",
         "year", "month", "total_quantity", "total_value")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from outletflow.operators import aggregates
 from outletflow.operators.joins import each_division, match_either_code_division, with_divisions
-from outletflow.plans import reconcile, reports, totals
+from outletflow.plans import curation, mart, reconcile, reports, totals
 from outletflow.sources import snapshot
 from outletflow.sources.snapshot import SummarySnapshot, _by_month
 from tests import fixtures
@@ -48,6 +48,7 @@ def test_a_catalog_of_half_a_million_codes_moves_no_sales_line(spark):
     catalog = spark.range(500_001).selectExpr("concat('C', id) AS sku", "'Rings' AS division", "'Gold' AS sub_division")
     assert "SortMergeJoin" not in _plan(with_divisions(sales, catalog))
     assert "SortMergeJoin" not in _plan(match_either_code_division(sales, catalog))
+    assert "SortMergeJoin" not in _plan(mart.sales_facts(curation.curated_sales(sales), catalog))
 
 
 def test_a_changed_catalog_gives_saved_lines_their_new_divisions(spark, tmp_path):
