@@ -9,7 +9,7 @@ one product code or the NULL key can hold a large share of all lines).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletflow.functions.measures import product_code
@@ -60,6 +60,21 @@ def outlet_listings(outlets: DataFrame, columns: dict[str, str | Column],
     return broadcast_if_bounded(listings, outlets, max_rows)
 
 
+def with_outlet_names(lines: DataFrame, outlets: DataFrame,
+                      max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Each line once for every distinct name of its outlet, or once with a NULL ``name``.
+    ``listings`` is the number of outlet rows behind the name; ``first_name`` is true for
+    one name of each line."""
+    by_name = Window.partitionBy("_outlet_id").orderBy("name")
+    names = outlets.where(F.col("partner_id").isNotNull()).groupBy(
+        F.col("partner_id").alias("_outlet_id"), F.col("partner_name_location").alias("name"),
+    ).agg(F.count(F.lit(1)).alias("_listings")).withColumn("_first", F.row_number().over(by_name) == 1)
+    names = broadcast_if_bounded(names, outlets, max_rows)
+    return lines.join(names, F.col("partner_id") == F.col("_outlet_id"), "left").select(
+        *[F.col(c) for c in lines.columns], "name", F.coalesce("_listings", F.lit(1)).alias("listings"),
+        F.coalesce("_first", F.lit(True)).alias("first_name"))
+
+
 def attach_outlets(per_outlet: DataFrame, outlets: DataFrame, columns: dict[str, str | Column],
                    sums: list[str], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join rows keyed by ``partner_id`` to outlet attributes.

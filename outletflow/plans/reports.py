@@ -35,6 +35,7 @@ from outletflow.operators.joins import (
     match_either_code,
     match_either_code_division,
     not_in_catalog,
+    with_outlet_names,
     without_catalog_code,
 )
 
@@ -238,12 +239,15 @@ def sku_summary(sales: DataFrame, outlets: DataFrame, catalog: DataFrame,
 def sku_totals(matched: DataFrame, outlets: DataFrame) -> DataFrame:
     """sku_summary of a code cube in which each row has its divisions, each of them
     once. Its rows are totals already, so they aren't grouped again."""
-    totals = matched.select(
-        "partner_id", "year", "month", "partner_sku", "sku", "division",
+    return sku_rows(with_outlet_names(matched, outlets))
+
+
+def sku_rows(named: DataFrame) -> DataFrame:
+    """sku_totals of rows that have their outlet names (operators.joins.with_outlet_names)."""
+    return named.select(
+        F.col("partner_id").alias("id"), "name", "year", "month", "partner_sku", "sku", "division",
         product_code().isNotNull().cast("bigint").alias("sku_unique_count"),
-        *[(F.col(m) * F.col("copies")).alias(m) for m in SALES_SUMS])
-    return attach_outlets(totals, outlets, {"name": "partner_name_location"}, SALES_SUMS).select(
-        "id", "name", "year", "month", "partner_sku", "sku", "division", *MEASURE_COLUMNS)
+        *[(F.col(m) * F.col("copies") * F.col("listings")).alias(m) for m in SALES_SUMS])
 
 
 # Presentation order of each report: (column, descending) pairs, as the

@@ -11,17 +11,18 @@ holds each month; a version without its row doesn't exist for readers. So a
 stopped refresh changes nothing, and repeating it counts no line twice. One writer
 at a time is assumed.
 
-Beside the summaries, the lines are kept added up by outlet, month and codes: a
+The product-code summary is nearly as long as the sales lines, so it is stored once, in
+``code_rows``, with what refreshes need: the lines added up by outlet, month and codes. A
 late line is merged into its month there, and a change of the outlet master or the
-catalog needs no second look at old lines. Each row keeps the divisions that the catalog
-gives it, so lines are matched once for all summaries.
+catalog needs no second look at old lines. The division summary likewise keeps its tags
+as listed and clean, side by side. ``read`` gives each summary its own columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,18 +30,20 @@ from pyspark.sql import functions as F
 
 from outletflow.functions.measures import product_code
 from outletflow.functions.text import MONTH_NAMES, month_number
-from outletflow.operators.aggregates import add_up_cubes, cube_rows
+from outletflow.operators.aggregates import CUBE_KEYS, SALES_MEASURES, add_up_cubes, cube_rows
 from outletflow.operators.joins import (
     DEFAULT_MAX_BROADCAST_ROWS,
     MAX_BROADCAST_CODES,
     each_division,
     fits_in_rows,
     with_divisions,
+    with_outlet_names,
 )
 from outletflow.plans import reports, summaries
 from outletflow.schemas import OUTLET_SALES, OUTLETS, PRODUCT_CATALOG, check_columns
 
 CUBE = "code_cube"
+CODE_ROWS = "code_rows"
 DIVISION = "division_summary"
 CLEAN = "division_summary_clean_tags"
 FILLED = "sku_summary_filled"
@@ -50,20 +53,40 @@ TAG_MONTH_DIVISION = "rollup_tag_month_division"
 SUMMARIES = (CLEAN, FILLED, OUTLET_MONTH, TAG_MONTH, TAG_MONTH_DIVISION)
 
 _MEASURES = "sku_unique_count long, total_quantity long, total_value long"
-_DIVISION_ROWS = f"id long, partner_tag string, name string, year int, month string, division string, {_MEASURES}"
+#: The stored tables. A row of CODE_ROWS is one division and one outlet name of a cube's row;
+#: ``first_division`` and ``first_name`` tell which of them stand for the whole.
 COLUMNS = {
-    CUBE: "partner_id long, year int, month string, sku string, partner_sku string, matches array<struct<division:string,copies:bigint>>, "
-          "lines long, total_quantity long, total_value long",
-    DIVISION: _DIVISION_ROWS,
-    CLEAN: _DIVISION_ROWS,
-    FILLED: f"id string, name string, year int, month string, partner_sku string, sku string, division string, {_MEASURES}",
+    CODE_ROWS: "partner_id long, name string, year int, month string, sku string, partner_sku string, division string, "
+               "copies long, listings long, first_division boolean, first_name boolean, "
+               "lines long, total_quantity long, total_value long",
+    DIVISION: f"id long, partner_tag string, clean_tag string, name string, year int, month string, division string, {_MEASURES}",
     OUTLET_MONTH: f"name string, year int, month string, {_MEASURES}",
     TAG_MONTH: f"partner_tag string, year int, month string, {_MEASURES}",
     TAG_MONTH_DIVISION: f"partner_tag string, year int, month string, division string, {_MEASURES}",
 }
+
+
+def _cube(rows: DataFrame) -> DataFrame:
+    return rows.where("first_division AND first_name").select(*CUBE_KEYS, "lines", *SALES_MEASURES)
+
+
+def _with_clean_tag(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("partner_tag", F.col("clean_tag")).drop("clean_tag")
+
+
+#: Tables that are columns and rows of a stored one.
+VIEWS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    CUBE: (CODE_ROWS, _cube),
+    FILLED: (CODE_ROWS, lambda rows: summaries.fill_missing(reports.sku_rows(rows))),
+    DIVISION: (DIVISION, lambda rows: rows.drop("clean_tag")),
+    CLEAN: (DIVISION, _with_clean_tag),
+}
 #: Lines of a month that are added up in one task and stored in one file.
 LINES_A_PART = 500_000
 _PLACE = ["month_key", "part"]
+#: A task writes the files of so many months side by side. With more, Spark sorts the rest by month first.
+MONTHS_A_TASK = 100
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 _VERSION = "version long, cut long, master string, months map<string,string>, batches map<string,long>"
 
 
@@ -86,6 +109,12 @@ def _by_month(rows: DataFrame, parts: int) -> DataFrame:
         "month_key": month_key(), "part": F.pmod(F.xxhash64("partner_id"), F.lit(parts))}).repartition(*_PLACE)
 
 
+def _rows_by_month(rows: DataFrame) -> dict[str, int]:
+    """The number of rows of each month_key."""
+    counts = rows.groupBy("year", "month").count().groupBy(month_key()).agg(F.sum("count"))
+    return {row[0]: row[1] for row in counts.collect()}
+
+
 @dataclass(frozen=True)
 class Version:
     """One row of the table of versions. ``cut`` is the load time that the lines
@@ -135,6 +164,10 @@ class SummarySnapshot:
     def read(self, table: str, version: Version | None = None, months: Iterable[str] | None = None) -> DataFrame:
         """A table of the latest (or the given) version, or only some of its months
         (by month_key). Other months' files aren't opened."""
+        stored, view = VIEWS.get(table, (table, lambda rows: rows))
+        return view(self._stored(stored, version, months))
+
+    def _stored(self, table: str, version: Version | None, months: Iterable[str] | None) -> DataFrame:
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"no summaries are saved under {self.root}")
@@ -179,19 +212,26 @@ class SummarySnapshot:
         few months in a task, are not moved for it."""
         path = f"{self.root}/{table}/run={run}"
         rows = df.withColumn("month_key", month_key())
-        (rows if in_place else rows.hint("rebalance", F.col("month_key"))).write.mode(
-            "errorifexists").partitionBy("month_key").parquet(path)
+        rows = rows if in_place else rows.hint("rebalance", F.col("month_key"))
+        conf = rows.sparkSession.conf
+        before = conf.get(_WRITERS)
+        conf.set(_WRITERS, MONTHS_A_TASK)  # one open file a month, instead of sorting the rows by month
+        try:
+            rows.write.mode("errorifexists").partitionBy("month_key").parquet(path)
+        finally:
+            conf.set(_WRITERS, before)
         return self.spark.read.schema(COLUMNS[table]).parquet(path).drop("month_key")
 
-    def _write_summaries(self, run: str, cube: DataFrame, outlets: DataFrame, parts: int) -> None:
+    def _write_summaries(self, run: str, code_rows: DataFrame, outlets: DataFrame, parts: int) -> None:
         # Attaching a broadcast outlet master leaves rows where they are.
         stay = fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS)
-        matched = each_division(cube)
-        one_code = matched.withColumns({"sku": product_code(), "partner_sku": F.lit(None).cast("string")})
-        division = self._write(DIVISION, run, reports.division_totals(
-            _by_month(one_code, parts), outlets, presummed=True, placed_by=_PLACE), stay)
-        clean = self._write(CLEAN, run, summaries.clean_partner_tags(division), True)
-        self._write(FILLED, run, summaries.fill_missing(reports.sku_totals(matched, outlets)), stay)
+        one_code = code_rows.where("first_name").withColumns(
+            {"sku": product_code(), "partner_sku": F.lit(None).cast("string")})
+        totals = reports.division_totals(_by_month(one_code, parts), outlets, presummed=True, placed_by=_PLACE)
+        tags = summaries.clean_partner_tags(totals.select(F.col("partner_tag").alias("listed_tag"), "*"))
+        division = self._write(DIVISION, run, tags.withColumnsRenamed(
+            {"partner_tag": "clean_tag", "listed_tag": "partner_tag"}), stay)
+        clean = _with_clean_tag(division)
         self._write(OUTLET_MONTH, run, summaries.rollup_outlet_month(clean))
         self._write(TAG_MONTH, run, summaries.rollup_tag_month(clean))
         self._write(TAG_MONTH_DIVISION, run, summaries.rollup_tag_month_division(clean))
@@ -204,17 +244,19 @@ class SummarySnapshot:
         run, master = f"r{uuid.uuid4().hex}", f"matched:{_fingerprint(outlets, catalog)}"
         months = dict(base.months) if base else {}
         new = cube_rows(lines)
-        sizes = {row[0]: row[1] for row in new.groupBy(month_key()).count().collect()}
+        sizes = _rows_by_month(new)
         if base:
             old = self.read(CUBE, base, None if base.master != master else sizes)
-            for key, rows in old.groupBy(month_key()).count().collect():
+            for key, rows in _rows_by_month(old).items():
                 sizes[key] = sizes.get(key, 0) + rows
-        rows = old.drop("matches").unionByName(new) if base else new
+        rows = old.unionByName(new) if base else new
         parts = -(-max(sizes.values(), default=1) // LINES_A_PART)
         # Matched when added up: there are fewer rows then, and no divisions to move with them.
         cube = add_up_cubes(_by_month(rows, parts), _PLACE).drop(*_PLACE)
-        cube = self._write(CUBE, run, with_divisions(cube, catalog), fits_in_rows(catalog, MAX_BROADCAST_CODES))
-        self._write_summaries(run, cube, outlets, parts)
+        matched = each_division(with_divisions(cube, catalog).withColumn("first", F.get("matches", F.lit(0))["division"]))
+        code_rows = with_outlet_names(matched.withColumn("first_division", F.col("division").eqNullSafe(F.col("first"))), outlets)
+        stay = fits_in_rows(catalog, MAX_BROADCAST_CODES) and fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS)
+        self._write_summaries(run, self._write(CODE_ROWS, run, code_rows.drop("first"), stay), outlets, parts)
         months.update(dict.fromkeys(sizes, run))
         version = Version(base.version + 1 if base else self._next(), cut, master, months, batches)
         row = (version.version, cut, master, months, batches)

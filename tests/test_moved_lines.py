@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from outletflow.operators import aggregates
 from outletflow.operators.joins import each_division, match_either_code_division, with_divisions
-from outletflow.plans import curation, mart, reconcile, reports, totals
+from outletflow.plans import curation, mart, reconcile, reports, summaries, totals
 from outletflow.sources import snapshot
 from outletflow.sources.snapshot import SummarySnapshot, _by_month
 from tests import fixtures
@@ -43,6 +43,20 @@ def test_saved_lines_are_added_up_before_they_are_matched(spark, tmp_path, monke
     assert as_multiset(saved.read("division_summary").collect()) == as_multiset(want.collect())
 
 
+def test_saved_summaries_store_lines_once(spark, tmp_path):
+    sales, outlets, catalog, _ = fixtures.tables(spark)
+    outlets = outlets.unionByName(outlets.withColumn("partner_name_location", F.lit("Renamed")))
+    saved = SummarySnapshot(spark, str(tmp_path / "saved"))
+    for batch in (0, 1):
+        saved.apply_batch(sales, "lines", batch, outlets, catalog)
+    assert {path.name for path in (tmp_path / "saved").iterdir()} == {"versions", *snapshot.COLUMNS}
+    assert [table for table, columns in snapshot.COLUMNS.items() if " sku string" in columns] == ["code_rows"]
+    lines = sales.unionByName(sales)
+    assert as_multiset(saved.read("code_cube").collect()) == as_multiset(aggregates.code_cube(lines).collect())
+    want = summaries.fill_missing(reports.sku_summary(lines, outlets, catalog))
+    assert as_multiset(saved.read("sku_summary_filled").collect()) == as_multiset(want.collect())
+
+
 def test_a_catalog_of_half_a_million_codes_moves_no_sales_line(spark):
     sales, _, _, _ = fixtures.tables(spark)
     catalog = spark.range(500_001).selectExpr("concat('C', id) AS sku", "'Rings' AS division", "'Gold' AS sub_division")
