@@ -37,8 +37,10 @@ def counted_int(col: str | Column, data_type: T.DataType | None = None) -> Colum
     """
     c = F.col(col) if isinstance(col, str) else col
     if data_type is None or isinstance(data_type, T.StringType):
-        text = F.btrim(c, F.lit(WHITE_SPACE))
-        return F.when(text == F.btrim(text, F.lit(CONTROLS)), text.try_cast("int")).cast("bigint")
+        value, text = c.try_cast("int"), F.btrim(c, F.lit(WHITE_SPACE))
+        # Most measures are plain digits, which need no trimming; that takes far longer than the cast.
+        return F.when(c == value.cast("string"), value).when(
+            text == F.btrim(text, F.lit(CONTROLS)), text.try_cast("int")).cast("bigint")
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return _in_int32(c.cast("bigint"))
     if isinstance(data_type, T.DecimalType):

@@ -24,6 +24,15 @@ def test_control_characters_spoil_a_measure_and_white_space_does_not(spark):
         12, 12, 5, None, None, None, None, None, None]
 
 
+def test_plain_measures_are_read_without_trimming(spark):
+    texts = ["0", "-7", "2147483647", "2147483648", "-0", "007", "+5", " 5", "5.0", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    values = rows.orderBy("k").select(counted_int("t").alias("value"))
+    assert [r[0] for r in values.collect()] == [0, -7, 2147483647, None, 0, 7, 5, 5, None, None]
+    plan = values._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.index("CASE WHEN (t#") < plan.index("trim(")
+
+
 def test_empty_text_is_a_value_to_sketches(spark):
     rows = spark.createDataFrame([("",), ("A",), (None,), ("A",)], "c string")
     assert rows.select(estimate(distinct_sketch("c"))).first()[0] == 2
