snapshot_retention: skip stored sales lines outside a refresh's load times

Symptom: Each refresh of the saved summaries read the whole sales table twice, however few lines were new.
Evidence: The load time was turned into a number before it was compared, so Parquet could not skip any row group. Over 5.1 million sales lines in load order and four cuts, the query read 75.0 million rows.
Fix: Compare the load time as it is stored. The filter now reaches the files, and row groups that hold other times only are left unread. Incremental refreshes use the same filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2228 -> 2192 s, shuffle 6.71 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 4.84 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 775 -> 775 MB; at 6 GB of input CPU 9291 -> 9515 s, shuffle 38.69 -> 38.69 GB, spill 0.00 -> 0.00 GB, read 51.31 -> 28.53 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 1360 -> 1360 MB; with hot keys, at 1 GB of input CPU 2214 -> 2268 s, shuffle 6.33 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 4.63 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 775 -> 775 MB.

@@ -95,6 +95,15 @@ def utc_micros(time: dt.datetime) -> int:
     return (time.astimezone(dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
 
 
+def _loaded(upto: int, after: int | None = None) -> Column:
+    """True for lines loaded at or before ``upto`` and later than ``after``, in UTC
+    microseconds. The column is compared as it is stored, so that files and row groups
+    which hold other times only are skipped."""
+    loaded = F.col("loaded_at")
+    in_time = loaded <= F.timestamp_micros(F.lit(upto))
+    return in_time if after is None else in_time & (loaded > F.timestamp_micros(F.lit(after)))
+
+
 def month_key() -> Column:
     """The partition of a row: its year and month number, 0 for text that is no
     month's exact name. The month itself stays a column, as reported."""
@@ -280,7 +289,7 @@ class SummarySnapshot:
             lines, upto = sales, sales.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
         else:
             upto = utc_micros(cut)
-            lines = sales.where(F.unix_micros("loaded_at") <= upto)
+            lines = sales.where(_loaded(upto))
         return self._save(None, lines, outlets, catalog, upto, {})
 
     def refresh(self, sales: DataFrame, outlets: DataFrame, catalog: DataFrame, cut: dt.datetime) -> Version:
@@ -291,11 +300,10 @@ class SummarySnapshot:
             return self.build(sales, outlets, catalog, cut)
         if latest.cut is None:
             raise ValueError("a stream keeps these summaries; a refresh would add its lines again")
-        upto, loaded = utc_micros(cut), F.unix_micros("loaded_at")
+        upto = utc_micros(cut)
         if upto <= latest.cut:
             return latest
-        lines = sales.where((loaded > latest.cut) & (loaded <= upto))
-        return self._save(latest, lines, outlets, catalog, upto, {})
+        return self._save(latest, sales.where(_loaded(upto, latest.cut)), outlets, catalog, upto, {})
 
     def apply_batch(self, lines: DataFrame, stream: str, batch: int, outlets: DataFrame, catalog: DataFrame) -> Version:
         """Add one micro-batch of ``stream``. Its number is saved with the version, so

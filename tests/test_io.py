@@ -155,6 +155,26 @@ def test_a_late_line_rewrites_its_month_only(spark, tmp_path):
     assert multiset(snap.read(snapshot.CLEAN)) == multiset(want)
 
 
+def test_a_refresh_leaves_row_groups_of_earlier_loads_unread(spark, tmp_path, monkeypatch):
+    sales, outlets, catalog, _ = fixtures.tables(spark)
+    cut = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    # Made up: loads at the cut itself and a microsecond on either side of it.
+    times = [cut + dt.timedelta(microseconds=k) for k in (-1, 0, 1)]
+    for k, time in enumerate(times):
+        sales.limit(2).withColumn("loaded_at", F.lit(time)).coalesce(1).write.parquet(str(tmp_path / f"sales/load={k}"))
+    stored = spark.read.parquet(str(tmp_path / "sales"))
+    snap, taken = snapshot.SummarySnapshot(spark, str(tmp_path / "snap")), []
+    save = snap._save
+    monkeypatch.setattr(snap, "_save", lambda base, lines, *rest: taken.append(lines) or save(base, lines, *rest))
+    for until in (cut, cut + dt.timedelta(days=1)):
+        snap.refresh(stored, outlets, catalog, until)
+    assert [sorted(r["load"] for r in lines.collect()) for lines in taken] == [[0, 0, 1, 1], [2, 2]]
+    plans = [lines._jdf.queryExecution().executedPlan().toString() for lines in taken]
+    assert all("LessThanOrEqual(loaded_at," in plan for plan in plans) and "GreaterThan(loaded_at," in plans[1]
+    want = summaries.clean_partner_tags(reports.division_summary(stored, outlets, catalog))
+    assert multiset(snap.read(snapshot.CLEAN)) == multiset(want)
+
+
 def test_a_selection_is_served_without_reading_sales_lines(spark, tmp_path):
     path = folder("odd")
     t, root = Tables(spark, path), str(tmp_path / "snap")
