snapshot_incremental_refresh: count outlets and catalog once when summaries are saved

Symptom: Each refresh of the saved summaries ran many small jobs over the outlet master and the catalog, on top of reading old sales lines again.
Evidence: The step that finds out whether these two tables have changed counts their rows. They were then counted up to six more times to choose joins. A run of the query scanned files 94 times in 246 jobs.
Fix: Use the known row counts when deciding whether rows must be moved before they are written. Only the joins themselves still count their table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2810 -> 2587 s, shuffle 7.88 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 10.15 -> 5.59 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 926 -> 926 MB; at 6 GB of input CPU 11024 -> 11328 s, shuffle 45.60 -> 45.60 GB, spill 0.00 -> 0.00 GB, read 60.35 -> 32.98 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 1460 -> 1460 MB; with hot keys, at 1 GB of input CPU 2527 -> 2235 s, shuffle 7.47 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 5.39 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 825 -> 825 MB.

@@ -35,7 +35,6 @@ from outletflow.operators.joins import (
     DEFAULT_MAX_BROADCAST_ROWS,
     MAX_BROADCAST_CODES,
     each_division,
-    fits_in_rows,
     with_divisions,
     with_outlet_names,
 )
@@ -138,13 +137,10 @@ class Version:
     batches: dict[str, int]
 
 
-def _fingerprint(*tables: DataFrame) -> str:
-    """The same for the same rows, in whatever order."""
-    parts = []
-    for df in tables:
-        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
-        parts.append(f"{row[0]}:{row[1]}")
-    return "/".join(parts)
+def _fingerprint(df: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a text that is the same for the same rows in whatever order."""
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return rows, f"{rows}:{total}"
 
 
 class SummarySnapshot:
@@ -231,9 +227,7 @@ class SummarySnapshot:
             conf.set(_WRITERS, before)
         return self.spark.read.schema(COLUMNS[table]).parquet(path).drop("month_key")
 
-    def _write_summaries(self, run: str, code_rows: DataFrame, outlets: DataFrame, parts: int) -> None:
-        # Attaching a broadcast outlet master leaves rows where they are.
-        stay = fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS)
+    def _write_summaries(self, run: str, code_rows: DataFrame, outlets: DataFrame, parts: int, stay: bool) -> None:
         one_code = code_rows.where("first_name").withColumns(
             {"sku": product_code(), "partner_sku": F.lit(None).cast("string")})
         totals = reports.division_totals(_by_month(one_code, parts), outlets, presummed=True, placed_by=_PLACE)
@@ -250,7 +244,8 @@ class SummarySnapshot:
         """A new version: ``base`` (None for nothing) and ``lines``. All summaries of
         a month follow from that month's lines alone, so only the months of the new
         lines are written; or all, if the outlets or the catalog have changed."""
-        run, master = f"r{uuid.uuid4().hex}", f"matched:{_fingerprint(outlets, catalog)}"
+        (outlet_rows, outlet_mark), (catalog_rows, catalog_mark) = _fingerprint(outlets), _fingerprint(catalog)
+        run, master = f"r{uuid.uuid4().hex}", f"matched:{outlet_mark}/{catalog_mark}"
         months = dict(base.months) if base else {}
         new = cube_rows(lines)
         sizes = _rows_by_month(new)
@@ -264,8 +259,10 @@ class SummarySnapshot:
         cube = add_up_cubes(_by_month(rows, parts), _PLACE).drop(*_PLACE)
         matched = each_division(with_divisions(cube, catalog).withColumn("first", F.get("matches", F.lit(0))["division"]))
         code_rows = with_outlet_names(matched.withColumn("first_division", F.col("division").eqNullSafe(F.col("first"))), outlets)
-        stay = fits_in_rows(catalog, MAX_BROADCAST_CODES) and fits_in_rows(outlets, DEFAULT_MAX_BROADCAST_ROWS)
-        self._write_summaries(run, self._write(CODE_ROWS, run, code_rows.drop("first"), stay), outlets, parts)
+        # Attaching a broadcast table leaves rows where they are.
+        few_outlets, few_codes = outlet_rows <= DEFAULT_MAX_BROADCAST_ROWS, catalog_rows <= MAX_BROADCAST_CODES
+        saved = self._write(CODE_ROWS, run, code_rows.drop("first"), few_outlets and few_codes)
+        self._write_summaries(run, saved, outlets, parts, few_outlets)
         months.update(dict.fromkeys(sizes, run))
         version = Version(base.version + 1 if base else self._next(), cut, master, months, batches)
         row = (version.version, cut, master, months, batches)

@@ -57,6 +57,14 @@ def test_saved_summaries_store_lines_once(spark, tmp_path):
     assert as_multiset(saved.read("sku_summary_filled").collect()) == as_multiset(want.collect())
 
 
+def test_saving_summaries_counts_a_master_once_for_each_join(spark, tmp_path, monkeypatch):
+    sales, outlets, catalog, _ = fixtures.tables(spark)
+    counted, limit = [], type(sales).limit
+    monkeypatch.setattr(type(sales), "limit", lambda df, rows: counted.append(df) or limit(df, rows))
+    SummarySnapshot(spark, str(tmp_path / "saved")).apply_batch(sales, "lines", 0, outlets, catalog)
+    assert [sum(df is master for df in counted) for master in (outlets, catalog)] == [2, 1]
+
+
 def test_a_catalog_of_half_a_million_codes_moves_no_sales_line(spark):
     sales, _, _, _ = fixtures.tables(spark)
     catalog = spark.range(500_001).selectExpr("concat('C', id) AS sku", "'Rings' AS division", "'Gold' AS sub_division")
